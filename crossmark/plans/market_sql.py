@@ -273,3 +273,5 @@ bars AS (SELECT * FROM all_bars WHERE ticker IN (SELECT ticker FROM members)),""
     + signal_rule_cte("bars")
     + f"\nSELECT {_SIG_COLS} FROM signals"
 )
+
+TICK_UPSERT_SQL = "WITH" + _latest_ticks_cte() + "\nSELECT trade_id, ticker, ts, price, size, received_at FROM latest"

@@ -36,18 +36,24 @@ def classify(payloads: DataFrame, array_key: str = "historicalData") -> DataFram
     """
     status = F.col("http_status")
     failed = F.col("error").isNotNull() | status.isNull() | (status < 200) | (status > 299)
+    parsed = payloads.select(
+        "*", F.from_json("body", _array_schema(array_key, PAYLOAD_BAR_SCHEMA))[array_key].alias("_parsed")
+    )
+    has_bars = F.coalesce(F.size("_parsed"), F.lit(0)) > 0
+    # Only payloads without bars need the second, cheaper look at the body.
     is_object = F.col("body").isNotNull() & F.json_object_keys("body").isNotNull()
-    bars = F.from_json("body", _array_schema(array_key, PAYLOAD_BAR_SCHEMA))[array_key]
     reason = (
         F.when(failed, F.lit(REQUEST_FAILED))
+        .when(has_bars, F.lit(None).cast("string"))
         .when(~is_object, F.lit(NOT_JSON))
-        .when(F.coalesce(F.size(bars), F.lit(0)) <= 0, F.lit(NO_HISTORY))
+        .otherwise(F.lit(NO_HISTORY))
+    )
+    return (
+        parsed.withColumn("reason", reason)
+        .withColumn("_bars", F.when(F.col("reason").isNull(), F.col("_parsed")))
+        .drop("_parsed")
+        .withColumn("error", mask_tokens("error"))
     )
-    return payloads.select(
-        "*",
-        F.when(reason.isNull(), bars).alias("_bars"),
-        reason.alias("reason"),
-    ).withColumn("error", mask_tokens("error"))
 
 
 def skipped(classified: DataFrame) -> DataFrame:
@@ -63,8 +69,10 @@ def flatten(classified: DataFrame) -> DataFrame:
     ``datetime`` is the UTC wall time of ``date`` (epoch seconds); numbers that
     are missing, null or quoted give null; ``volume`` becomes an integer.
     """
-    exploded = classified.filter(F.col("reason").isNull()).select(
-        *PAYLOAD_KEYS, F.posexplode("_bars").alias("pos", "b")
+    # posexplode_outer keeps Spark from inferring a size filter on the array
+    # and pushing it (and the JSON parse inside it) below the projection.
+    exploded = classified.select(*PAYLOAD_KEYS, F.posexplode_outer("_bars").alias("pos", "b")).filter(
+        F.col("pos").isNotNull()
     )
     return exploded.select(
         *PAYLOAD_KEYS,
