@@ -29,12 +29,15 @@ def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     )
 
 
-def stream_payload_signals(
-    spark: SparkSession, base: str, path: str | None = None, period: int = 20
-) -> DataFrame:
-    """Label payload bars incrementally; the appended output table read back."""
-    path = path or fresh_dir(spark, "payload-stream")
-    stream = PS.stream_signals(PS.payload_bar_stream(table_stream(spark, base, "quote_payloads")), period)
+def run_payload_stream(payloads: DataFrame, path: str, period: int = 20) -> DataFrame:
+    """Run the payload signal stream over ``payloads`` until the input is consumed.
+
+    Output is appended to ``<path>/signals`` with its checkpoint in
+    ``<path>/checkpoint``; running again with the same ``path`` resumes.
+    Returns the output table.
+    """
+    spark = payloads.sparkSession
+    stream = PS.stream_signals(PS.payload_bar_stream(payloads), period)
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{path}/checkpoint")
@@ -46,6 +49,14 @@ def stream_payload_signals(
     return spark.read.parquet(f"{path}/signals")
 
 
+def stream_payload_signals(
+    spark: SparkSession, base: str, path: str | None = None, period: int = 20
+) -> DataFrame:
+    """Label payload bars incrementally; the appended output table read back."""
+    path = path or fresh_dir(spark, "payload-stream")
+    return run_payload_stream(table_stream(spark, base, "quote_payloads"), path, period)
+
+
 def stream_tick_bars(
     spark: SparkSession, base: str, path: str | None = None, lateness: dt.timedelta | None = dt.timedelta(hours=1)
 ) -> DataFrame:

@@ -26,11 +26,32 @@ from crossmark.functions import bucket_start, epoch_ntz
 from crossmark.operators import bars as B
 from crossmark.operators import signals as S
 from crossmark.operators import ticks as TK
-from crossmark.schemas import BAR_COLUMNS, HOLD, SIGNAL_COLUMNS
+from pyspark.sql import types as T
+
+from crossmark.schemas import BAR_COLUMNS, BAR_SCHEMA, HOLD, SIGNAL_COLUMNS, SNAPSHOT_SCHEMA
 from crossmark.session import path_exists
 
 _US = 1_000_000
 
+_EPOCH_FIELD = T.StructField("epoch", T.IntegerType())
+_STAGED_SCHEMA = T.StructType(
+    [
+        T.StructField("trade_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("_deadline", T.LongType()),
+        _EPOCH_FIELD,
+    ]
+)
+_SCHEMAS = {
+    "staged": _STAGED_SCHEMA,
+    "bars": T.StructType(BAR_SCHEMA.fields + [_EPOCH_FIELD]),
+    "signals": T.StructType(SNAPSHOT_SCHEMA.fields + [_EPOCH_FIELD]),
+}
+
 
 def deadline_micros(lateness: dt.timedelta | None, minutes: int = 30) -> F.Column:
     """Epoch microseconds of a print's bucket end plus ``lateness`` (None: never)."""
@@ -64,8 +85,9 @@ class TickBarSink:
         self.period = period
 
     def _write(self, df: DataFrame, name: str, epoch: int) -> None:
+        cols = [f.name for f in _SCHEMAS[name].fields if f.name != "epoch"]
         (
-            df.withColumn("epoch", F.lit(epoch))
+            df.select(*cols).withColumn("epoch", F.lit(epoch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
@@ -76,7 +98,7 @@ class TickBarSink:
         p = f"{self.path}/{name}"
         if not path_exists(self.spark, p):
             return None
-        df = self.spark.read.parquet(p)
+        df = self.spark.read.schema(_SCHEMAS[name]).parquet(p)
         return df if before is None else df.filter(F.col("epoch") < before)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
