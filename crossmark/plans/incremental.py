@@ -49,6 +49,32 @@ def _first_after(df: DataFrame, column: str, after: dt.datetime | None) -> dt.da
     return _EPOCH + dt.timedelta(microseconds=row["m"])
 
 
+def _batch_cells(
+    df: DataFrame, column: str, after: dt.datetime | None, width: dt.timedelta
+) -> list[tuple[dt.datetime, dt.datetime]]:
+    """The non-empty grid cells of ``column`` after ``after``, as ``(cell end, latest value)``.
+
+    One aggregate over the column gives every batch boundary of the run; the
+    list has one entry per cell of ``width`` in the time span, not per row.
+    """
+    pending = df if after is None else df.filter(F.col(column) > utc_instant(after))
+    width_us = int(width / dt.timedelta(microseconds=1))
+    us = F.unix_micros(column)
+    cells = (
+        pending.groupBy(F.floor(us / width_us).alias("cell"))
+        .agg(F.max(us).alias("high"))
+        .orderBy("cell")
+        .collect()
+    )
+    return [
+        (
+            _EPOCH + dt.timedelta(microseconds=(r["cell"] + 1) * width_us),
+            _EPOCH + dt.timedelta(microseconds=r["high"]),
+        )
+        for r in cells
+    ]
+
+
 # --- raw payload store ---------------------------------------------------------------
 
 
@@ -150,22 +176,18 @@ def _apply_tick_batch(table: KeyedTable, batch_rows: DataFrame) -> list:
 
 def _tick_batches(spark, base, table: KeyedTable, batch: dt.timedelta, on_batch=None):
     ticks = tables.ticks(spark, base)
-    while True:
-        saved = table.progress()
-        hwm = _parse_instant(saved) if saved else None
-        start = _first_after(ticks, "received_at", hwm)
-        if start is None:
-            break
-        end = _grid_end(start, batch)
+    saved = table.progress()
+    hwm = _parse_instant(saved) if saved else None
+    for end, high in _batch_cells(ticks, "received_at", hwm, batch):
         rows = ticks.filter(F.col("received_at") < utc_instant(end))
         if hwm is not None:
             rows = rows.filter(F.col("received_at") > utc_instant(hwm))
-        high = rows.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
         if on_batch is not None:
             on_batch(rows)
         else:
             _apply_tick_batch(table, rows)
-        table.set_progress((_EPOCH + dt.timedelta(microseconds=high)).isoformat())
+        table.set_progress(high.isoformat())
+        hwm = high
 
 
 def tick_upsert(

@@ -85,5 +85,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself (a staging copy), recursively."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:12]

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossmark.session import path_exists, read_text, unique_name, write_text
+from crossmark.session import delete_own, path_exists, read_text, unique_name, write_text
 
 SENTINEL = "_sentinel"
 
@@ -83,14 +83,17 @@ class KeyedTable:
         sentinels = self.spark.createDataFrame(sentinel_rows, schema)
         staging = f"{self.path}/_staging/{unique_name()}"
         kept.unionByName(sentinels).write.parquet(staging)
+        # No shuffle by partition value: a hot partition is written by many
+        # tasks in parallel, each task writing its partitions one at a time.
         (
             self.spark.read.parquet(staging)
-            .repartition(part)
+            .sortWithinPartitions(part)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.data_path)
         )
+        delete_own(self.spark, staging)
 
     def progress(self, name: str = "progress") -> str | None:
         return read_text(self.spark, f"{self.path}/_{name}")

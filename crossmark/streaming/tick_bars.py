@@ -6,20 +6,25 @@ report). A bar is final, and emitted once, when the stream has seen a print
 received at or after that deadline: no counted print can follow.
 
 Each micro-batch is handled with ``foreachBatch`` as distributed DataFrame
-work: counted prints are staged in a table partitioned by micro-batch, newly
-final bars are built from every staged print of their buckets (latest
-version per trade, valid prints only) and written to the output partition of
-that micro-batch. Replaying a micro-batch after a failure overwrites the same
-partitions with the same rows, so the output is exactly-once. No ticker or
-bucket is ever held in one task's state, so a hot ticker costs no more than
-its partial aggregates.
+work. Counted prints are staged in a table partitioned by their bucket's
+deadline and by micro-batch. The latest receive time seen so far is recorded
+per micro-batch; the bars made final by micro-batch ``n`` are exactly those
+whose deadline lies between the record of the micro-batch before it and its
+own, so they are built (latest version per trade, valid prints only) from
+the staged partitions of those deadlines alone: partition pruning keeps the
+work of one micro-batch proportional to the prints of the bars it closes,
+not to the whole history. Replaying a micro-batch after a failure overwrites
+the same partitions with the same rows, so the output is exactly-once. No
+ticker or bucket is ever held in one task's state, so a hot ticker costs no
+more than its partial aggregates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crossmark.functions import bucket_start, epoch_ntz
@@ -48,6 +53,7 @@ _STAGED_SCHEMA = T.StructType(
 )
 _SCHEMAS = {
     "staged": _STAGED_SCHEMA,
+    "marks": T.StructType([T.StructField("low", T.LongType()), _EPOCH_FIELD]),
     "bars": T.StructType(BAR_SCHEMA.fields + [_EPOCH_FIELD]),
     "signals": T.StructType(SNAPSHOT_SCHEMA.fields + [_EPOCH_FIELD]),
 }
@@ -73,9 +79,11 @@ def counted(prints: DataFrame, lateness: dt.timedelta | None) -> DataFrame:
 class TickBarSink:
     """``foreachBatch`` handler that stages counted prints and emits final bars.
 
-    Folder layout under ``path``: ``staged/epoch=<n>`` (counted prints),
-    ``bars/epoch=<n>`` (bars made final by micro-batch ``n``) and, with
-    ``period`` set, ``signals/epoch=<n>`` (their labels).
+    Folder layout under ``path``: ``staged/_deadline=<d>/epoch=<n>`` (counted
+    prints), ``marks/epoch=<n>`` (the receive time below which every bar is
+    closed after micro-batch ``n``, in epoch microseconds), ``bars/epoch=<n>``
+    (bars made final by micro-batch ``n``) and, with ``period`` set,
+    ``signals/epoch=<n>`` (their labels).
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: dt.timedelta | None, period: int | None = None):
@@ -84,13 +92,13 @@ class TickBarSink:
         self.lateness = lateness
         self.period = period
 
-    def _write(self, df: DataFrame, name: str, epoch: int) -> None:
+    def _write(self, df: DataFrame, name: str, epoch: int, by: tuple[str, ...] = ("epoch",)) -> None:
         cols = [f.name for f in _SCHEMAS[name].fields if f.name != "epoch"]
         (
             df.select(*cols).withColumn("epoch", F.lit(epoch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
+            .partitionBy(*by)
             .parquet(f"{self.path}/{name}")
         )
 
@@ -101,28 +109,59 @@ class TickBarSink:
         df = self.spark.read.schema(_SCHEMAS[name]).parquet(p)
         return df if before is None else df.filter(F.col("epoch") < before)
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        self._write(counted(batch, self.lateness), "staged", epoch)
-        self.emit(epoch, final=False)
+    def _low_before(self, epoch: int) -> int | None:
+        """The closing mark left by the micro-batches before ``epoch`` (None: nothing closed)."""
+        marks = self._read("marks", before=epoch)
+        return None if marks is None else marks.agg(F.max("low")).first()[0]
 
-    def emit(self, epoch: int, final: bool) -> None:
-        """Emit bars that became final by ``epoch`` (all remaining ones when ``final``)."""
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        seen = Observation(f"seen-{uuid.uuid4().hex}")
+        observed = batch.observe(seen, F.max(F.unix_micros("received_at")).alias("m"))
+        self._write(counted(observed, self.lateness), "staged", epoch, by=("_deadline", "epoch"))
+        low = self._low_before(epoch)
+        high = seen.get.get("m")
+        mark = high if low is None else (low if high is None else max(low, high))
+        self._write_mark(mark, epoch)
+        self._emit(epoch, low, mark)
+
+    def _write_mark(self, mark: int | None, epoch: int) -> None:
+        row = self.spark.createDataFrame([(mark,)], "low long")
+        self._write(row, "marks", epoch)
+
+    def _emit(self, epoch: int, low: int | None, high: int | None, final: bool = False) -> None:
+        """Write the bars whose deadline is in ``(low, high]`` (after ``low`` when ``final``)."""
         staged = self._read("staged")
-        staged = staged.filter(F.col("epoch") <= epoch)
-        buckets = staged.select("ticker", bucket_start("ts", 30).alias("datetime"), "_deadline")
-        if not final:
-            seen = staged.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
-            buckets = buckets.filter(F.col("_deadline") <= F.lit(seen))
-        ready = buckets.select("ticker", "datetime").distinct()
-        done = self._read("bars", before=epoch)
-        if done is not None:
-            ready = ready.join(done.select("ticker", "datetime"), ["ticker", "datetime"], "left_anti")
-        trades = TK.clean_trades(staged.select(*TK.TICK_COLUMNS))
-        bars = B.to_bars(trades).join(ready, ["ticker", "datetime"], "left_semi")
+        if staged is None:
+            return
+        d = F.col("_deadline")
+        ready = F.lit(True) if low is None else d > F.lit(low)
+        if final:
+            ready = ready | d.isNull()
+        elif high is None:
+            ready = F.lit(False)
+        else:
+            ready = ready & (d <= F.lit(high))
+        prints = staged.filter((F.col("epoch") <= epoch) & ready)
+        bars = B.to_bars(TK.clean_trades(prints.select(*TK.TICK_COLUMNS)))
         self._write(bars, "bars", epoch)
         if self.period is not None:
             self._label(epoch)
 
+    def close(self, epoch: int) -> None:
+        """Emit every bar still open after micro-batch ``epoch``, as when the feed closes.
+
+        The mark of ``epoch`` moves past the last staged deadline, so a later
+        restart with new prints never emits these bars again.
+        """
+        low = self._low_before(epoch)
+        self._emit(epoch, low, None, final=True)
+        staged = self._read("staged").filter(F.col("epoch") <= epoch)
+        last = staged.agg(F.max("_deadline")).first()[0]
+        marks = self._read("marks")
+        own = None if marks is None else marks.filter(F.col("epoch") == epoch).agg(F.max("low")).first()[0]
+        values = [v for v in (low, own, last) if v is not None]
+        self._write_mark(max(values) if values else None, epoch)
+
     def _label(self, epoch: int) -> None:
         new = self._read("bars").filter(F.col("epoch") == epoch).drop("epoch")
         earlier = self._read("signals", before=epoch)
@@ -152,7 +191,7 @@ class TickBarSink:
         return None if df is None else df.select(*SIGNAL_COLUMNS)
 
     def last_epoch(self) -> int:
-        df = self._read("staged")
+        df = self._read("marks")
         if df is None:
             return -1
         return df.agg(F.max("epoch")).first()[0]
@@ -183,5 +222,5 @@ def run_tick_stream(
     )
     query.awaitTermination()
     if close_feed and sink.last_epoch() >= 0:
-        sink.emit(sink.last_epoch(), final=True)
+        sink.close(sink.last_epoch())
     return sink

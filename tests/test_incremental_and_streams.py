@@ -131,3 +131,29 @@ def test_tick_stream_bars_and_signals_equal_batch(spark, sf0001, tmp_path, laten
     _same_rows(sink.signals(), expected_signals)
     if lateness is None:
         _same_rows(sink.bars(), M.ohlcv_bars(spark, sf0001))
+
+
+def test_tick_stream_resumes_from_checkpoint(spark, sf0001, tmp_path):
+    src = os.path.join(sf0001, "ticks.parquet")
+    chunks = tmp_path / "ticks"
+    _chunks(src, chunks, "received_at", 5, "ticks")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    names = sorted(os.listdir(chunks))
+    for name in names[:2]:
+        os.link(chunks / name, feed / name)
+    schema_df = spark.read.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    lateness = dt.timedelta(hours=1)
+    first = TB.run_tick_stream(
+        _stream(spark, feed, schema_df, "ticks-*.parquet"), out, ck, lateness, period=20, close_feed=False
+    )
+    emitted_early = first.bars().count()
+    for name in names[2:]:
+        os.link(chunks / name, feed / name)
+    sink = TB.run_tick_stream(_stream(spark, feed, schema_df, "ticks-*.parquet"), out, ck, lateness, period=20)
+    counted = TB.counted(tables.ticks(spark, sf0001), lateness).drop("_deadline")
+    expected_bars = B.to_bars(TK.clean_trades(counted))
+    assert 0 < emitted_early < expected_bars.count()
+    _same_rows(sink.bars(), expected_bars)
+    _same_rows(sink.signals(), S.label(expected_bars, last_label="HOLD"))
