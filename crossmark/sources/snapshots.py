@@ -85,13 +85,21 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_history(
-    spark: SparkSession, base_path: str, prefix: str = DEFAULT_PREFIX, zone: str = DEFAULT_ZONE
+    spark: SparkSession,
+    base_path: str,
+    prefix: str = DEFAULT_PREFIX,
+    zone: str = DEFAULT_ZONE,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Every snapshot row under ``base_path`` with ``run_ts`` from its snapshot name.
 
     ``run_ts`` is the stamp read as ``zone`` local time, as a zone-less UTC wall
     time. ``run_id`` is filled when the layout names it, else null. Rows are
-    not deduplicated: overlapping runs disagree by design.
+    not deduplicated: overlapping runs disagree by design. With
+    ``latest_only`` each ``(ticker, datetime)`` keeps one row, from the newest
+    ``(run_ts, run_id)``; repeated rows of one bar inside a run are told apart
+    by their values, greatest first, so the choice is deterministic. That is a
+    grouped aggregate by bar key, combined map-side before the shuffle.
     """
     rows = (
         spark.read.schema(SNAPSHOT_SCHEMA)
@@ -105,11 +113,18 @@ def read_history(
     path = F.col("_metadata.file_path")
     stamp = F.regexp_extract(path, _re_escape(prefix) + _STAMP, 1)
     run_id = F.regexp_extract(path, r"/run_id=(-?\d+)/", 1)
-    return rows.select(
+    out = rows.select(
         stamp_to_utc_wall(stamp, zone).alias("run_ts"),
         F.when(run_id != "", run_id.cast("long")).alias("run_id"),
         *SIGNAL_COLUMNS,
     )
+    if latest_only:
+        from crossmark.operators.history import latest_per_key
+
+        columns = ["run_ts", "run_id", *SIGNAL_COLUMNS]
+        order = ["run_ts", "run_id"] + [c for c in SIGNAL_COLUMNS if c not in ("ticker", "datetime")]
+        out = latest_per_key(out.filter(F.col("datetime").isNotNull()), order, columns)
+    return out
 
 
 def _re_escape(text: str) -> str:

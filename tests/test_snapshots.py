@@ -65,6 +65,22 @@ def test_history_reads_both_layouts(spark, tmp_path):
     assert hist[0]["high"] is None and hist[0]["volume"] == 100 and hist[0]["status"] == "NEUTRO"
 
 
+def test_history_latest_only_keeps_the_newest_run(spark, tmp_path):
+    # made-up snapshot rows for the test: the second run revises the 13:00 bar
+    head = "ticker,datetime,open,high,low,close,volume,mms,status\n"
+    first = head + "AAA3,2026-03-02 13:00:00,1.0,1.0,1.0,1.5,100,1.5,HOLD\nAAA3,2026-03-02 13:30:00,1,1,1,2.0,5,1.75,NEUTRO\n"
+    second = head + "AAA3,2026-03-02 13:00:00,1.0,1.0,1.0,1.6,120,1.6,NEUTRO\nBBB4,2026-03-02 13:00:00,,,,3.0,,3.0,NEUTRO\n"
+    (tmp_path / "analise_b3_2026-03-02_10-00-05.csv").write_text(first)
+    (tmp_path / "analise_b3_2026-03-02_11-00-07.csv").write_text(second)
+    latest = SN.read_history(spark, str(tmp_path), latest_only=True).orderBy("ticker", "datetime").collect()
+    assert [(r["ticker"], str(r["datetime"]), r["close"]) for r in latest] == [
+        ("AAA3", "2026-03-02 13:00:00", 1.6),
+        ("AAA3", "2026-03-02 13:30:00", 2.0),
+        ("BBB4", "2026-03-02 13:00:00", 3.0),
+    ]
+    assert latest[0]["run_ts"] == dt.datetime(2026, 3, 2, 14, 0, 7) and latest[2]["open"] is None
+
+
 def test_backfill_and_history_agree(spark, odd, tmp_path):
     base_path = str(tmp_path / "runs")
     backfill = FJ.snapshot_backfill(spark, odd, base_path)
