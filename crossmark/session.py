@@ -13,7 +13,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs write their tables and snapshots under it, so the data survives the
     loss of any executor. When the setting is absent on a local session (as in
-    tests), a fresh folder is created and set; on a cluster an absent setting
+    tests), a fresh folder is created and made the context's checkpoint folder,
+    which later calls find again; on a cluster an absent setting
     is an error, because a machine-local folder would not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,8 +25,8 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="crossmark-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
+        # the session setting is fixed at start-up; the context's folder is settable
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -53,6 +54,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (a metadata listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a progress marker) through Hadoop, replacing it."""
     jvm = spark.sparkContext._jvm

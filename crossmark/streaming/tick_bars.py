@@ -6,14 +6,15 @@ report). A bar is final, and emitted once, when the stream has seen a print
 received at or after that deadline: no counted print can follow.
 
 Each micro-batch is handled with ``foreachBatch`` as distributed DataFrame
-work. Counted prints are staged in a table partitioned by their bucket's
-deadline and by micro-batch. The latest receive time seen so far is recorded
-per micro-batch; the bars made final by micro-batch ``n`` are exactly those
-whose deadline lies between the record of the micro-batch before it and its
-own, so they are built (latest version per trade, valid prints only) from
-the staged partitions of those deadlines alone: partition pruning keeps the
-work of one micro-batch proportional to the prints of the bars it closes,
-not to the whole history. Replaying a micro-batch after a failure overwrites
+work. Counted prints are staged in a table partitioned by the day of their
+bucket's deadline and by micro-batch, each file sorted by deadline. The
+latest receive time seen so far is recorded per micro-batch; the bars made
+final by micro-batch ``n`` are exactly those whose deadline lies between the
+record of the micro-batch before it and its own, so they are built (latest
+version per trade, valid prints only) from the staged prints of those
+deadlines alone: partition pruning on the day and row-group pruning on the
+deadline keep the work of one micro-batch proportional to the prints of the
+bars it closes, not to the whole history. Replaying a micro-batch after a failure overwrites
 the same partitions with the same rows, so the output is exactly-once. No
 ticker or bucket is ever held in one task's state, so a hot ticker costs no
 more than its partial aggregates.
@@ -34,9 +35,11 @@ from crossmark.operators import ticks as TK
 from pyspark.sql import types as T
 
 from crossmark.schemas import BAR_COLUMNS, BAR_SCHEMA, HOLD, SIGNAL_COLUMNS, SNAPSHOT_SCHEMA
-from crossmark.session import path_exists
+from crossmark.session import list_names, path_exists, read_text, write_text
 
 _US = 1_000_000
+#: Width of the staging partitions, in deadline microseconds (one day).
+_CELL_US = 86_400 * _US
 
 _EPOCH_FIELD = T.StructField("epoch", T.IntegerType())
 _STAGED_SCHEMA = T.StructType(
@@ -48,14 +51,16 @@ _STAGED_SCHEMA = T.StructType(
         T.StructField("size", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("_deadline", T.LongType()),
+        T.StructField("_cell", T.LongType()),
         _EPOCH_FIELD,
     ]
 )
+#: ``step`` 0 holds the bars a micro-batch closed, 1 those its feed close emitted.
+_STEP_FIELD = T.StructField("step", T.IntegerType())
 _SCHEMAS = {
     "staged": _STAGED_SCHEMA,
-    "marks": T.StructType([T.StructField("low", T.LongType()), _EPOCH_FIELD]),
-    "bars": T.StructType(BAR_SCHEMA.fields + [_EPOCH_FIELD]),
-    "signals": T.StructType(SNAPSHOT_SCHEMA.fields + [_EPOCH_FIELD]),
+    "bars": T.StructType(BAR_SCHEMA.fields + [_EPOCH_FIELD, _STEP_FIELD]),
+    "signals": T.StructType(SNAPSHOT_SCHEMA.fields + [_EPOCH_FIELD, _STEP_FIELD]),
 }
 
 
@@ -79,11 +84,12 @@ def counted(prints: DataFrame, lateness: dt.timedelta | None) -> DataFrame:
 class TickBarSink:
     """``foreachBatch`` handler that stages counted prints and emits final bars.
 
-    Folder layout under ``path``: ``staged/_deadline=<d>/epoch=<n>`` (counted
-    prints), ``marks/epoch=<n>`` (the receive time below which every bar is
-    closed after micro-batch ``n``, in epoch microseconds), ``bars/epoch=<n>``
-    (bars made final by micro-batch ``n``) and, with ``period`` set,
-    ``signals/epoch=<n>`` (their labels).
+    Folder layout under ``path``: ``staged/_cell=<day>/epoch=<n>`` (counted
+    prints), ``marks/<n>`` (the deadline up to which every bar is closed after
+    micro-batch ``n``, in epoch microseconds), ``bars/epoch=<n>``
+    (bars made final by micro-batch ``n``; ``step=1`` for those its feed
+    close emitted, with the close mark in ``closes/<n>``) and, with ``period``
+    set, ``signals/epoch=<n>`` (their labels).
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: dt.timedelta | None, period: int | None = None):
@@ -92,8 +98,13 @@ class TickBarSink:
         self.lateness = lateness
         self.period = period
 
-    def _write(self, df: DataFrame, name: str, epoch: int, by: tuple[str, ...] = ("epoch",)) -> None:
-        cols = [f.name for f in _SCHEMAS[name].fields if f.name != "epoch"]
+    def _write(
+        self, df: DataFrame, name: str, epoch: int, by: tuple[str, ...] = ("epoch", "step"), step: int = 0
+    ) -> None:
+        cols = [f.name for f in _SCHEMAS[name].fields if f.name not in ("epoch", "step")]
+        if "step" in by:
+            df = df.withColumn("step", F.lit(step))
+            cols.append("step")
         (
             df.select(*cols).withColumn("epoch", F.lit(epoch))
             .write.mode("overwrite")
@@ -109,62 +120,102 @@ class TickBarSink:
         df = self.spark.read.schema(_SCHEMAS[name]).parquet(p)
         return df if before is None else df.filter(F.col("epoch") < before)
 
+    def _mark_path(self, epoch: int) -> str:
+        return f"{self.path}/marks/{epoch:012d}"
+
+    def _mark(self, epoch: int) -> int | None:
+        text = read_text(self.spark, self._mark_path(epoch))
+        return int(text) if text else None
+
+    def _marked_epochs(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/marks") if n.isdigit())
+
+    def _close_path(self, epoch: int) -> str:
+        return f"{self.path}/closes/{epoch:012d}"
+
+    def _closed(self, epoch: int) -> int | None:
+        text = read_text(self.spark, self._close_path(epoch))
+        return int(text) if text else None
+
     def _low_before(self, epoch: int) -> int | None:
         """The closing mark left by the micro-batches before ``epoch`` (None: nothing closed)."""
-        marks = self._read("marks", before=epoch)
-        return None if marks is None else marks.agg(F.max("low")).first()[0]
+        if epoch == 0:
+            return None
+        if path_exists(self.spark, self._mark_path(epoch - 1)):
+            prev = epoch - 1
+        else:
+            earlier = [e for e in self._marked_epochs() if e < epoch]
+            if not earlier:
+                return None
+            prev = earlier[-1]
+        values = [v for v in (self._mark(prev), self._closed(prev)) if v is not None]
+        return max(values) if values else None
+
+    def _write_mark(self, mark: int | None, epoch: int) -> None:
+        # a small file per micro-batch, written through the file system without a Spark job
+        write_text(self.spark, self._mark_path(epoch), "" if mark is None else str(mark))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         seen = Observation(f"seen-{uuid.uuid4().hex}")
         observed = batch.observe(seen, F.max(F.unix_micros("received_at")).alias("m"))
-        self._write(counted(observed, self.lateness), "staged", epoch, by=("_deadline", "epoch"))
+        staged = counted(observed, self.lateness).withColumn("_cell", F.floor(F.col("_deadline") / _CELL_US))
+        self._write(staged.sortWithinPartitions("_cell", "_deadline"), "staged", epoch, by=("_cell", "epoch"))
         low = self._low_before(epoch)
         high = seen.get.get("m")
         mark = high if low is None else (low if high is None else max(low, high))
         self._write_mark(mark, epoch)
         self._emit(epoch, low, mark)
 
-    def _write_mark(self, mark: int | None, epoch: int) -> None:
-        row = self.spark.createDataFrame([(mark,)], "low long")
-        self._write(row, "marks", epoch)
+    def _emit(self, epoch: int, low: int | None, high: int | None, final: bool = False) -> int | None:
+        """Write the bars whose deadline is in ``(low, high]`` (after ``low`` when ``final``).
 
-    def _emit(self, epoch: int, low: int | None, high: int | None, final: bool = False) -> None:
-        """Write the bars whose deadline is in ``(low, high]`` (after ``low`` when ``final``)."""
+        Returns the greatest deadline among the prints read when ``final``.
+        """
         staged = self._read("staged")
         if staged is None:
-            return
-        d = F.col("_deadline")
-        ready = F.lit(True) if low is None else d > F.lit(low)
+            return None
+        d, cell = F.col("_deadline"), F.col("_cell")
+        ready = F.lit(True) if low is None else (cell >= low // _CELL_US) & (d > F.lit(low))
         if final:
             ready = ready | d.isNull()
         elif high is None:
             ready = F.lit(False)
         else:
-            ready = ready & (d <= F.lit(high))
+            ready = ready & (cell <= high // _CELL_US) & (d <= F.lit(high))
         prints = staged.filter((F.col("epoch") <= epoch) & ready)
+        last = None
+        if final:
+            last = Observation(f"last-{uuid.uuid4().hex}")
+            prints = prints.observe(last, F.max("_deadline").alias("d"))
+        step = 1 if final else 0
         bars = B.to_bars(TK.clean_trades(prints.select(*TK.TICK_COLUMNS)))
-        self._write(bars, "bars", epoch)
+        self._write(bars, "bars", epoch, step=step)
         if self.period is not None:
-            self._label(epoch)
+            self._label(epoch, step)
+        return None if last is None else last.get.get("d")
 
     def close(self, epoch: int) -> None:
         """Emit every bar still open after micro-batch ``epoch``, as when the feed closes.
 
-        The mark of ``epoch`` moves past the last staged deadline, so a later
-        restart with new prints never emits these bars again.
+        Only bars after the micro-batch's own mark are read and written, into
+        their own ``step``. A close mark past the last staged deadline is kept
+        beside the micro-batch's mark, so closing again does nothing and a
+        later restart with new prints never emits these bars again.
         """
-        low = self._low_before(epoch)
-        self._emit(epoch, low, None, final=True)
-        staged = self._read("staged").filter(F.col("epoch") <= epoch)
-        last = staged.agg(F.max("_deadline")).first()[0]
-        marks = self._read("marks")
-        own = None if marks is None else marks.filter(F.col("epoch") == epoch).agg(F.max("low")).first()[0]
-        values = [v for v in (low, own, last) if v is not None]
-        self._write_mark(max(values) if values else None, epoch)
-
-    def _label(self, epoch: int) -> None:
-        new = self._read("bars").filter(F.col("epoch") == epoch).drop("epoch")
-        earlier = self._read("signals", before=epoch)
+        if path_exists(self.spark, self._close_path(epoch)):
+            return
+        own = self._mark(epoch)
+        last = self._emit(epoch, own, None, final=True)
+        values = [v for v in (own, last) if v is not None]
+        write_text(self.spark, self._close_path(epoch), str(max(values)) if values else "")
+
+    def _label(self, epoch: int, step: int) -> None:
+        new = self._read("bars").filter((F.col("epoch") == epoch) & (F.col("step") == step)).drop("epoch", "step")
+        earlier = self._read("signals")
+        if earlier is not None:
+            earlier = earlier.filter(
+                (F.col("epoch") < epoch) | ((F.col("epoch") == epoch) & (F.col("step") < step))
+            )
         if earlier is None:
             pool = new.withColumn("_new", F.lit(True))
         else:
@@ -180,7 +231,7 @@ class TickBarSink:
             )
             pool = tail.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
         labelled = S.label(pool, self.period, last_label=HOLD).filter(F.col("_new")).select(*SIGNAL_COLUMNS)
-        self._write(labelled, "signals", epoch)
+        self._write(labelled, "signals", epoch, step=step)
 
     def bars(self) -> DataFrame | None:
         df = self._read("bars")
@@ -191,10 +242,8 @@ class TickBarSink:
         return None if df is None else df.select(*SIGNAL_COLUMNS)
 
     def last_epoch(self) -> int:
-        df = self._read("marks")
-        if df is None:
-            return -1
-        return df.agg(F.max("epoch")).first()[0]
+        epochs = self._marked_epochs()
+        return epochs[-1] if epochs else -1
 
 
 def run_tick_stream(
