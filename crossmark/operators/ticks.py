@@ -7,11 +7,14 @@ the latest ``received_at``; ties are broken by the greatest
 NaN is above every number.
 
 All grouping is by ``trade_id``, which holds only a few rows per key, so the
-shuffle is even however skewed the tickers are; the aggregate is a ``max`` over
-a struct, which Spark combines map-side before the shuffle.
+shuffle is even however skewed the tickers are. The valid version is picked
+with a window over ``trade_id`` (``row_number`` in version order, plus the
+partition's row count): one shuffle and one sort. A grouped aggregate would
+add a map-side sort of the whole feed for a partial aggregation that saves
+nothing, since almost every key is unique.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossmark.functions import is_finite
@@ -19,20 +22,26 @@ from crossmark.functions import is_finite
 TICK_COLUMNS = ["trade_id", "ticker", "ts", "price", "size", "received_at"]
 
 
+def version_order() -> list:
+    """Version order, newest first: greatest ``(received_at, ticker, ts, price, size)``, nulls lowest."""
+    return [F.col(c).desc_nulls_last() for c in ("received_at", "ticker", "ts", "price", "size")]
+
+
 def latest_versions(ticks: DataFrame) -> DataFrame:
     """One row per ``trade_id``: its valid version, plus ``versions``, its row count.
 
     Invalid prices and sizes are kept; see :func:`valid_trades`.
     """
-    best = F.max(F.struct("received_at", "ticker", "ts", "price", "size")).alias("v")
-    return ticks.groupBy("trade_id").agg(best, F.count(F.lit(1)).alias("versions")).select(
-        "trade_id",
-        F.col("v.ticker").alias("ticker"),
-        F.col("v.ts").alias("ts"),
-        F.col("v.price").alias("price"),
-        F.col("v.size").alias("size"),
-        F.col("v.received_at").alias("received_at"),
-        F.col("versions").cast("int").alias("versions"),
+    by_trade = Window.partitionBy("trade_id")
+    newest_first = by_trade.orderBy(*version_order())
+    return (
+        ticks.select(
+            *TICK_COLUMNS,
+            F.row_number().over(newest_first).alias("_rank"),
+            F.count(F.lit(1)).over(by_trade).cast("int").alias("versions"),
+        )
+        .filter(F.col("_rank") == 1)
+        .select(*TICK_COLUMNS, "versions")
     )
 
 

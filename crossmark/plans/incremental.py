@@ -155,10 +155,7 @@ def _tick_day(ts: str = "ts") -> F.Column:
 
 
 def _resolve_trades(pool: DataFrame) -> DataFrame:
-    best = F.max(F.struct("received_at", "ticker", "ts", "price", "size", "trade_id")).alias("v")
-    return pool.groupBy("trade_id").agg(best).select(
-        "v.trade_id", "v.ticker", "v.ts", "v.price", "v.size", "v.received_at"
-    ).withColumn("day", _tick_day())
+    return TK.latest_versions(pool.select(*TK.TICK_COLUMNS)).drop("versions").withColumn("day", _tick_day())
 
 
 def _apply_tick_batch(table: KeyedTable, batch_rows: DataFrame) -> list:
