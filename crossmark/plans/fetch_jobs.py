@@ -276,8 +276,8 @@ def snapshot_backfill(
     rows = all_run_signals(spark, base, period)
     done = _written_runs(spark, base_path)
     pending = rows if done is None else rows.join(done, "run_id", "left_anti")
-    if not pending.isEmpty():
-        SN.write_run_snapshots(pending, base_path)
+    # one pass: an empty result writes no run folder
+    SN.write_run_snapshots(pending, base_path)
     return backfill_rows(spark, base, base_path)
 
 
