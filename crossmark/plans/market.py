@@ -182,20 +182,21 @@ def approx_trade_counts(spark: SparkSession, base: str, rsd: float = 0.02) -> Da
 
 
 def approx_heavy_tickers(spark: SparkSession, base: str, min_share: float = 0.05) -> DataFrame:
-    """Tickers holding at least ``min_share`` of all rows, with their share.
+    """Tickers holding at least ``min_share`` of all rows, with their exact share.
 
     Row counts per ticker are combined map-side, so the shuffle carries one
-    row per ticker per task; the total comes from the same aggregate through a
-    window over the small per-ticker table.
+    row per ticker per task. The table's row count is one scalar, which a
+    Parquet scan answers from its file footers; it is applied as a literal,
+    so the per-ticker table is never gathered into one task, however many
+    tickers the feed holds.
     """
-    from pyspark.sql import Window
-
-    counts = tables.ticks(spark, base).groupBy("ticker").agg(F.count(F.lit(1)).alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy())
-    return (
-        counts.select("ticker", (F.col("_rows") / total).alias("share"))
-        .filter(F.col("share") >= min_share)
-    )
+    ticks = tables.ticks(spark, base)
+    total = ticks.count()
+    counts = ticks.groupBy("ticker").agg(F.count(F.lit(1)).alias("_rows"))
+    if total == 0:
+        return counts.select("ticker", F.lit(None).cast("double").alias("share")).limit(0)
+    share = F.col("_rows") / F.lit(total)
+    return counts.select("ticker", share.alias("share")).filter(F.col("share") >= min_share)
 
 
 def watchlist_members(spark: SparkSession, base: str, at: dt.datetime = DEFAULT_WATCH_AT) -> DataFrame:
