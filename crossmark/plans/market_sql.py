@@ -10,15 +10,15 @@ run.
 from __future__ import annotations
 
 
-def _latest_ticks_cte() -> str:
-    return """
+def _latest_ticks_cte(source: str = "ticks") -> str:
+    return f"""
 latest AS (
   SELECT trade_id, ticker, ts, price, size, received_at, versions FROM (
     SELECT *, count(*) OVER (PARTITION BY trade_id) AS versions,
            row_number() OVER (PARTITION BY trade_id ORDER BY received_at DESC,
              ticker DESC NULLS LAST, ts DESC NULLS LAST, price DESC NULLS LAST,
              size DESC NULLS LAST) AS rn
-    FROM ticks) WHERE rn = 1
+    FROM {source}) WHERE rn = 1
 ),
 valid AS (
   SELECT * FROM latest WHERE price IS NOT NULL AND isfinite(price) AND price > 0 AND size > 0
@@ -275,3 +275,23 @@ bars AS (SELECT * FROM all_bars WHERE ticker IN (SELECT ticker FROM members)),""
 )
 
 TICK_UPSERT_SQL = "WITH" + _latest_ticks_cte() + "\nSELECT trade_id, ticker, ts, price, size, received_at FROM latest"
+
+#: The run at 2026-03-20 17:00 UTC on the first watchlist: trades received before then, the
+#: list's members at that instant, bars of the five days before it, labelled.
+WATCHLIST_SNAPSHOT_RUN_SQL = (
+    """WITH
+arrived AS (SELECT * FROM ticks WHERE received_at < TIMESTAMPTZ '2026-03-20 17:00:00+00'),"""
+    + _latest_ticks_cte("arrived")
+    + ","
+    + _bars_cte("all_bars")
+    + f""",
+members AS (
+  SELECT DISTINCT {_NORM} AS ticker FROM watchlist_entries
+  WHERE list_name = (SELECT min(list_name) FROM watchlist_entries)
+    AND added_at <= TIMESTAMPTZ '2026-03-20 17:00:00+00'
+    AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-20 17:00:00+00')),
+bars AS (SELECT * FROM all_bars WHERE ticker IN (SELECT ticker FROM members)
+         AND datetime >= TIMESTAMP '2026-03-15 17:00:00' AND datetime < TIMESTAMP '2026-03-20 17:00:00'),"""
+    + signal_rule_cte("bars")
+    + f"\nSELECT {_SIG_COLS} FROM signals"
+)

@@ -41,6 +41,23 @@ def test_job_matches_sql(spark, request, folder, name, job, sql):
     assert_same(job(spark, base), duck(base, sql))
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_watchlist_snapshot_run_matches_sql_and_is_written(spark, request, folder, tmp_path):
+    from crossmark.plans import tick_runs as TR
+    from crossmark.sources import snapshots as SN
+
+    base = request.getfixturevalue(folder)
+    base_path = str(tmp_path / "run")
+    got = TR.watchlist_snapshot_run(spark, base, base_path=base_path)
+    expected = duck(base, Q.WATCHLIST_SNAPSHOT_RUN_SQL)
+    assert_same(got, expected)
+    written = SN.read_history(spark, base_path)
+    assert written.select("run_ts").distinct().collect()[0][0] is not None
+    assert_same(written.drop("run_ts", "run_id"), expected.assign(
+        **{c: expected[c].where(expected[c].notna(), None) for c in ["open", "high", "low", "close", "mms"]}
+    ))
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_approx_trade_counts_within_ten_percent(spark, request, folder):
     base = request.getfixturevalue(folder)
