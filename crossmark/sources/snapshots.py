@@ -60,7 +60,10 @@ def write_run_snapshots(signals: DataFrame, base_path: str) -> None:
     so a rerun of one run leaves the others untouched.
     """
     rows = _nan_to_null(signals.select("snapshot", "run_id", *SIGNAL_COLUMNS))
-    rows = rows.repartition("snapshot", "run_id").sortWithinPartitions(
+    # An explicit count keeps adaptive execution from coalescing a small result into one
+    # task that would then write every run's folder in turn; each run stays in one task.
+    n = int(signals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(n, "snapshot", "run_id").sortWithinPartitions(
         "snapshot", "run_id", F.col("ticker").asc_nulls_last(), F.col("datetime").asc_nulls_last()
     )
     (
