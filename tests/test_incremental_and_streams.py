@@ -157,3 +157,33 @@ def test_tick_stream_resumes_from_checkpoint(spark, sf0001, tmp_path):
     assert 0 < emitted_early < expected_bars.count()
     _same_rows(sink.bars(), expected_bars)
     _same_rows(sink.signals(), S.label(expected_bars, last_label="HOLD"))
+
+
+def test_tick_stream_close_then_restart_emits_each_bar_once(spark, sf0001, tmp_path):
+    src = os.path.join(sf0001, "ticks.parquet")
+    chunks = tmp_path / "ticks"
+    _chunks(src, chunks, "received_at", 5, "ticks")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    names = sorted(os.listdir(chunks))
+    for name in names[:2]:
+        os.link(chunks / name, feed / name)
+    schema_df = spark.read.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    lateness = dt.timedelta(hours=1)
+    TB.run_tick_stream(_stream(spark, feed, schema_df, "ticks-*.parquet"), out, ck, lateness, period=20)
+    early = TB.counted(spark.read.parquet(*[str(chunks / n) for n in names[:2]]), lateness)
+    close_mark = early.agg(F.max("_deadline")).first()[0]
+    for name in names[2:]:
+        os.link(chunks / name, feed / name)
+    sink = TB.run_tick_stream(_stream(spark, feed, schema_df, "ticks-*.parquet"), out, ck, lateness, period=20)
+    late = TB.counted(spark.read.parquet(*[str(chunks / n) for n in names[2:]]), lateness).filter(
+        F.col("_deadline") > close_mark
+    )
+    expected = B.to_bars(TK.clean_trades(early.drop("_deadline"))).unionByName(
+        B.to_bars(TK.clean_trades(late.drop("_deadline")))
+    )
+    assert early.count() > 0 and late.count() > 0
+    got = sink.bars()
+    assert got.count() == got.select("ticker", "datetime").distinct().count()
+    _same_rows(got, expected)
