@@ -76,7 +76,10 @@ def _chunks(src: str, dest, sort_col: str, n: int, prefix: str):
     os.makedirs(dest, exist_ok=True)
     step = math.ceil(table.num_rows / n)
     for i in range(n):
-        pq.write_table(table.slice(i * step, step), os.path.join(dest, f"{prefix}-{i:03d}.parquet"))
+        path = os.path.join(dest, f"{prefix}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        # a file stream takes new files in modification-time order: make it the chunk order
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     return table.schema
 
 
