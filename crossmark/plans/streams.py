@@ -12,21 +12,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossmark.session import fresh_dir
+from crossmark.session import fresh_dir, is_dir
 from crossmark.sources import tables
 from crossmark.streaming import payload_signals as PS
 from crossmark.streaming import tick_bars as TB
 
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` under ``base``, oldest first."""
+    """Stream the files of table ``name`` under ``base``, oldest first.
+
+    A table stored as a folder of part files is streamed from that folder, so
+    part files added later arrive as new micro-batches; a table stored as one
+    file is picked out of ``base`` by its name.
+    """
     schema = tables.read_table(spark, base, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base)
-    )
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def run_payload_stream(payloads: DataFrame, path: str, period: int = 20) -> DataFrame:

@@ -190,3 +190,10 @@ def test_tick_stream_close_then_restart_emits_each_bar_once(spark, sf0001, tmp_p
     got = sink.bars()
     assert got.count() == got.select("ticker", "datetime").distinct().count()
     _same_rows(got, expected)
+
+
+def test_table_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    base = tmp_path / "tables"
+    _chunks(os.path.join(sf0001, "ticks.parquet"), base / "ticks.parquet", "received_at", 3, "part")
+    got = ST.stream_tick_bars(spark, str(base), str(tmp_path / "run"), lateness=None)
+    _same_rows(got, M.ohlcv_bars(spark, sf0001))
