@@ -14,10 +14,10 @@ record of the micro-batch before it and its own, so they are built (latest
 version per trade, valid prints only) from the staged prints of those
 deadlines alone: partition pruning on the day and row-group pruning on the
 deadline keep the work of one micro-batch proportional to the prints of the
-bars it closes, not to the whole history. Replaying a micro-batch after a failure overwrites
-the same partitions with the same rows, so the output is exactly-once. No
-ticker or bucket is ever held in one task's state, so a hot ticker costs no
-more than its partial aggregates.
+bars it closes, not to the whole history. Replaying a micro-batch after a
+failure overwrites the same partitions with the same rows, so the output is
+exactly-once. No ticker or bucket is ever held in one task's state, so a hot
+ticker costs no more than its partial aggregates.
 """
 
 from __future__ import annotations
@@ -85,11 +85,12 @@ class TickBarSink:
     """``foreachBatch`` handler that stages counted prints and emits final bars.
 
     Folder layout under ``path``: ``staged/_cell=<day>/epoch=<n>`` (counted
-    prints), ``marks/<n>`` (the deadline up to which every bar is closed after
-    micro-batch ``n``, in epoch microseconds), ``bars/epoch=<n>``
-    (bars made final by micro-batch ``n``; ``step=1`` for those its feed
-    close emitted, with the close mark in ``closes/<n>``) and, with ``period``
-    set, ``signals/epoch=<n>`` (their labels).
+    prints), ``marks/<n>`` (the latest receive time seen after micro-batch
+    ``n``, in epoch microseconds: every bar whose deadline is at or before it
+    is closed), ``bars/epoch=<n>/step=0`` (bars made final by micro-batch
+    ``n``), ``bars/epoch=<n>/step=1`` (bars its feed close emitted, with the
+    close mark in ``closes/<n>``) and, with ``period`` set, ``signals/...`` in
+    the same layout (their labels).
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: dt.timedelta | None, period: int | None = None):
