@@ -197,3 +197,14 @@ def test_table_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     _chunks(os.path.join(sf0001, "ticks.parquet"), base / "ticks.parquet", "received_at", 3, "part")
     got = ST.stream_tick_bars(spark, str(base), str(tmp_path / "run"), lateness=None)
     _same_rows(got, M.ohlcv_bars(spark, sf0001))
+
+
+def test_tick_upsert_replays_batches_recorded_as_unfinished(spark, sf0001, tmp_path):
+    from crossmark.sources.keyed_table import KeyedTable
+
+    path = str(tmp_path / "ticks")
+    INC.tick_upsert(spark, sf0001, path, batch=dt.timedelta(days=2))
+    # as if the job had stopped after writing its later batches but before recording them
+    KeyedTable(spark, path, "day").set_progress("2026-03-10T00:00:00+00:00")
+    replayed = INC.tick_upsert(spark, sf0001, path, batch=dt.timedelta(days=2))
+    _same_rows(replayed, M.tick_dedup(spark, sf0001).drop("versions"))
