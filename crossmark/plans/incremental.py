@@ -110,19 +110,20 @@ def csv_incremental_ingest(
     Each batch appends its good lines to ``bars`` and its rejected lines to
     ``quarantine``, both partitioned by batch number, and then records the
     last file key it took. A restarted batch overwrites its own partition, so
-    every file lands exactly once. Returns the bar table.
+    every file lands exactly once. The progress is ``batch|uploaded_at in epoch
+    microseconds|file_id``. Returns the bar table.
     """
     if table_path is None:
         table_path = fresh_dir(spark, "csv-ingest")
     marker = KeyedTable(spark, table_path, "batch")
     files = tables.bar_csv_files(spark, base)
-    key = F.struct("uploaded_at", "file_id")
+    # the file key in epoch microseconds, so the recorded progress does not depend on time zones
+    key = F.struct(F.unix_micros("uploaded_at").alias("us"), F.col("file_id").alias("id"))
     while True:
         saved = marker.progress()
         if saved:
-            n, at_text, last_id = saved.split("|")
-            n, last_at, last_id = int(n), _parse_instant(at_text), int(last_id)
-            pending = files.filter(key > F.struct(utc_instant(last_at).alias("uploaded_at"), F.lit(last_id).alias("file_id")))
+            n, last_us, last_id = (int(v) for v in saved.split("|"))
+            pending = files.filter(key > F.struct(F.lit(last_us).alias("us"), F.lit(last_id).alias("id")))
         else:
             n, pending = 0, files
         start = _first_after(pending, "uploaded_at", None)
@@ -140,7 +141,7 @@ def csv_incremental_ingest(
                 .parquet(f"{table_path}/{name}")
             )
         last = chunk.agg(F.max(key).alias("k")).first()["k"]
-        marker.set_progress(f"{n + 1}|{last['uploaded_at'].isoformat()}|{last['file_id']}")
+        marker.set_progress(f"{n + 1}|{last['us']}|{last['id']}")
     bars_path = f"{table_path}/bars"
     if not path_exists(spark, bars_path):
         return C.good_bars(C.parse(files.limit(0)))

@@ -208,3 +208,23 @@ def test_tick_upsert_replays_batches_recorded_as_unfinished(spark, sf0001, tmp_p
     KeyedTable(spark, path, "day").set_progress("2026-03-10T00:00:00+00:00")
     replayed = INC.tick_upsert(spark, sf0001, path, batch=dt.timedelta(days=2))
     _same_rows(replayed, M.tick_dedup(spark, sf0001).drop("versions"))
+
+
+def test_csv_ingest_replays_batches_recorded_as_unfinished(spark, odd, tmp_path):
+    from crossmark.sources.keyed_table import KeyedTable
+
+    path = str(tmp_path / "csv")
+    width = dt.timedelta(days=2)
+    INC.csv_incremental_ingest(spark, odd, path, batch=width)
+    files = tables.bar_csv_files(spark, odd)
+    start = files.agg(F.min("uploaded_at")).first()[0]
+    end = INC._grid_end(start, width)
+    first = (
+        files.filter(F.col("uploaded_at") < end)
+        .agg(F.max(F.struct(F.unix_micros("uploaded_at").alias("us"), "file_id")).alias("k"))
+        .first()["k"]
+    )
+    # as if the job had stopped after writing later batches but before recording them
+    KeyedTable(spark, path, "batch").set_progress(f"1|{first['us']}|{first['file_id']}")
+    replayed = INC.csv_incremental_ingest(spark, odd, path, batch=width)
+    _same_rows(replayed, V.csv_bars(spark, odd))
