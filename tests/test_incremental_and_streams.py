@@ -228,3 +228,14 @@ def test_csv_ingest_replays_batches_recorded_as_unfinished(spark, odd, tmp_path)
     KeyedTable(spark, path, "batch").set_progress(f"1|{first['us']}|{first['file_id']}")
     replayed = INC.csv_incremental_ingest(spark, odd, path, batch=width)
     _same_rows(replayed, V.csv_bars(spark, odd))
+
+
+def test_history_upsert_replays_runs_recorded_as_unfinished(spark, odd, tmp_path):
+    from crossmark.sources.keyed_table import KeyedTable
+
+    path = str(tmp_path / "history")
+    INC.history_upsert(spark, odd, path, batch=dt.timedelta(days=3))
+    # as if the job had stopped after merging later runs but before recording them
+    KeyedTable(spark, path, "day").set_progress("2026-03-09T00:00:00+00:00")
+    replayed = INC.history_upsert(spark, odd, path, batch=dt.timedelta(days=3))
+    _same_rows(replayed, FJ.history_latest(spark, odd))
