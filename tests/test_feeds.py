@@ -1,7 +1,7 @@
 """Jobs that combine or inspect the two vendor feeds, against direct readings of the inputs.
 
 The payload side comes from the DuckDB statement of the clean payload bars;
-the CSV side from the line-by-line reader in ``tests.csv_reference``; the
+the CSV side from the line-by-line reader in ``tests.csv_plain``; the
 schema report from parsing every body with Python's ``json`` module.
 """
 
@@ -19,7 +19,7 @@ from crossmark.schemas import BAR_COLUMNS
 from crossmark.sources import snapshots as SN
 from crossmark.sources import tables
 from tests.compare import assert_same, duck
-from tests.csv_reference import read_file
+from tests.csv_plain import read_file
 
 DECLARED = ["date", "open", "high", "low", "close", "volume"]
 

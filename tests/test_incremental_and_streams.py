@@ -19,7 +19,7 @@ from crossmark.plans import vendor_files as V
 from crossmark.sources import tables
 from crossmark.streaming import tick_bars as TB
 from tests.compare import assert_same
-from tests.stream_reference import accepted_payload_bars
+from tests.stream_plain import accepted_payload_bars
 
 
 def _same_rows(a, b):
