@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crossmark.llm.hashing import mix, small_batches, word_hashes
+from crossmark.llm.hashing import mix, small_batches, utf8, word_hashes
 from crossmark.llm.linking import IdFilter, linked_groups, with_texts
 from crossmark.llm.storage import Workspace
 
@@ -50,8 +50,12 @@ def simhash_blocks(lines: list[bytes]) -> np.ndarray:
     words, first = word_hashes(np.frombuffer(b"".join(lines), np.uint8), at)
     both = np.stack([words, mix(words ^ np.uint64(0xC2B2AE3D27D4EB4F))], axis=1)
     bits = np.unpackbits(both.view(np.uint8), axis=1)
-    ones = np.add.reduceat(bits, first[:-1], axis=0, dtype=np.int32)
-    bits = 2 * ones > np.diff(first)[:, None]
+    # runs of at most 255 words are summed as bytes, eight at a time
+    runs = -(-np.diff(first) // 255)
+    begin = np.cumsum(runs) - runs
+    nth = np.arange(runs.sum()) - np.repeat(begin, runs)
+    sums = np.add.reduceat(bits.view(np.uint64), np.repeat(first[:-1], runs) + 255 * nth, axis=0).view(np.uint8)
+    bits = 2 * np.add.reduceat(sums.astype(np.int32), begin, axis=0) > np.diff(first)[:, None]
     out = np.zeros((len(lines), BLOCKS), np.uint64)
     for k, block in enumerate(np.array_split(bits, BLOCKS, axis=1)):
         weights = np.uint64(1) << np.arange(block.shape[1], dtype=np.uint64)
@@ -126,15 +130,35 @@ def _scan_lines(least_words: int):
     return scan
 
 
+def trigram_table(texts: pa.Array) -> np.ndarray:
+    """Counts of each text's byte trigrams in 1,024 hashed places."""
+    raw, at = utf8(texts)
+    wide = raw.astype(np.uint32)
+    place = (((wide[:-2] << 16) | (wide[1:-1] << 8) | wide[2:]) * np.uint32(2654435761)) >> np.uint32(22)
+    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    whole = row[:-2] == row[2:]
+    cells = row[:-2][whole] * 1024 + place[whole]
+    return np.bincount(cells, minlength=1024 * (len(at) - 1)).reshape(-1, 1024)
+
+
 def _alike(percent: int):
+    """Those pairs of lines with enough edit similarity.
+
+    One edited character, of up to four bytes, changes at most six trigrams on
+    either side. Pairs with too many different trigrams are out without a closer look.
+    """
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                longest = max(len(a), len(b))
-                near = 100 * abs(len(a) - len(b)) <= (100 - percent) * longest
-                keep.append(near and 100 * edit_distance(a, b) <= (100 - percent) * longest)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                a, b = part.column("text_a"), part.column("text_b")
+                changed = np.abs(trigram_table(a) - trigram_table(b)).sum(axis=1).tolist()
+                keep = []
+                for x, y, grams in zip(a.to_pylist(), b.to_pylist(), changed):
+                    edits = (100 - percent) * max(len(x), len(y)) // 100
+                    keep.append(abs(len(x) - len(y)) <= edits and grams <= 12 * edits and edit_distance(x, y) <= edits)
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return scan
 
