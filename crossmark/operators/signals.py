@@ -11,7 +11,9 @@ Per ticker, take the bars with a finite close in time order as ``c[1..N]``::
 The frame counts rows, not time. Comparisons are exact: the close is read as a
 decimal, and the sign of ``close - mean`` is taken as the sign of
 ``close * n - sum`` on decimals, so a tie is a tie whatever a float mean gives.
-``mms`` is reported as ``double(sum) / n``.
+``mms`` is reported as ``double(sum) / n``. Closes of up to 15 digits before and
+12 after the point are exact. A frame that holds any other close is compared with
+its mean in double precision, without rounding the closes first.
 
 The plan is one shuffle by ticker and one sort: the frame sum, the frame count,
 ``lag`` and ``lead`` all share one window specification. A ticker's bar count is
@@ -41,6 +43,11 @@ def _order(order: Sequence[str | Column]) -> list[Column]:
     return cols
 
 
+def finite_bars(bars: DataFrame) -> DataFrame:
+    """The bars that take part in the rule: those with a finite close."""
+    return bars.filter(is_finite("close"))
+
+
 def _label_wide(
     bars: DataFrame,
     periods: Sequence[int],
@@ -48,8 +55,6 @@ def _label_wide(
     keys: Sequence[str],
     order: Sequence[str | Column],
     last_label: str,
-    precision: int,
-    scale: int,
 ) -> DataFrame:
     """Label every bar for each period in ``periods`` with one shared window spec.
 
@@ -58,19 +63,25 @@ def _label_wide(
     if not periods or min(periods) < 1 or min_periods < 1:
         raise ValueError("periods and min_periods must be at least 1")
     w = Window.partitionBy(*keys).orderBy(*_order(order))
-    p = F.col("close").cast(f"decimal({precision},{scale})")
+    p = F.col("close").try_cast("decimal(27,12)")
+    inexact = ~F.coalesce(p.cast("double") == F.col("close"), F.lit(False))
     framed_cols = [F.lead(F.lit(1)).over(w).isNull().alias("_last")]
     for k in periods:
         frame = w.rowsBetween(-(k - 1), Window.currentRow)
         framed_cols.append(F.sum(p).over(frame).alias(f"{SUM_COL}_{k}"))
-        framed_cols.append(F.count(p).over(frame).cast("int").alias(f"{COUNT_COL}_{k}"))
-    framed = bars.filter(is_finite("close")).select("*", *framed_cols)
+        framed_cols.append(F.count(F.lit(1)).over(frame).cast("int").alias(f"{COUNT_COL}_{k}"))
+        framed_cols.append(F.max(inexact).over(frame).alias(f"_inexact_{k}"))
+        framed_cols.append(F.avg("close").over(frame).alias(f"_mean_{k}"))
+    framed = finite_bars(bars).select("*", *framed_cols)
     sided_cols = []
     for k in periods:
         s, n = F.col(f"{SUM_COL}_{k}"), F.col(f"{COUNT_COL}_{k}")
         full = n >= min_periods
-        sided_cols.append(F.when(full, F.signum(p * n - s)).alias(f"_side_{k}"))
-        sided_cols.append(F.when(full, s.cast("double") / n).alias(f"mms_{k}"))
+        rough, mean = F.col(f"_inexact_{k}"), F.col(f"_mean_{k}")
+        exact_side = F.signum(p * n.cast("decimal(5,0)") - s)
+        side = F.when(rough, F.signum(F.col("close") - mean)).otherwise(exact_side)
+        sided_cols.append(F.when(full, side).alias(f"_side_{k}"))
+        sided_cols.append(F.when(full, F.when(rough, mean).otherwise(s.cast("double") / n)).alias(f"mms_{k}"))
     sided = framed.select("*", *sided_cols)
     status_cols = []
     for k in periods:
@@ -83,7 +94,9 @@ def _label_wide(
             .otherwise(F.lit(HOLD))
             .alias(f"status_{k}")
         )
-    return sided.select("*", *status_cols).drop("_last", *[f"_side_{k}" for k in periods])
+    return sided.select("*", *status_cols).drop(
+        "_last", *[f"{name}_{k}" for k in periods for name in ("_side", "_inexact", "_mean")]
+    )
 
 
 def label(
@@ -93,8 +106,6 @@ def label(
     keys: Sequence[str] = ("ticker",),
     order: Sequence[str | Column] = ("datetime",),
     last_label: str = NEUTRO,
-    precision: int = 18,
-    scale: int = 6,
     keep_exact: bool = False,
 ) -> DataFrame:
     """Add ``mms`` and ``status`` to ``bars`` by the crossover rule.
@@ -106,12 +117,11 @@ def label(
     ``min_periods > 1`` the mean and the side are null until that many bars
     exist, and a cross needs both bars to have a mean. ``last_label`` is the
     label of a series' last bar when it is not a cross (``HOLD`` for outputs
-    that are appended while the series grows). Prices must have at most
-    ``scale`` decimals and fewer than ``precision - scale`` integer digits.
+    that are appended while the series grows).
     With ``keep_exact`` the exact frame sum and count stay as ``_frame_sum``
     and ``_frame_n`` (see :func:`exact_mean`).
     """
-    wide = _label_wide(bars, [period], min_periods, keys, order, last_label, precision, scale)
+    wide = _label_wide(bars, [period], min_periods, keys, order, last_label)
     k = period
     out = wide.withColumnsRenamed(
         {f"mms_{k}": "mms", f"status_{k}": "status", f"{SUM_COL}_{k}": SUM_COL, f"{COUNT_COL}_{k}": COUNT_COL}
@@ -150,7 +160,7 @@ def multi_period(
     All periods are framed over one window specification, so the plan keeps a
     single shuffle and sort; the wide result is then unpivoted by ``period``.
     """
-    wide = _label_wide(bars, list(periods), min_periods, ("ticker",), ("datetime",), NEUTRO, 18, 6)
+    wide = _label_wide(bars, list(periods), min_periods, ("ticker",), ("datetime",), NEUTRO)
     rows = F.explode(
         F.array(
             *[

@@ -36,21 +36,20 @@ def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
 def run_payload_stream(payloads: DataFrame, path: str, period: int = 20) -> DataFrame:
     """Run the payload signal stream over ``payloads`` until the input is consumed.
 
-    Output is appended to ``<path>/signals`` with its checkpoint in
+    Output is appended to a table under ``path``, with the checkpoint in
     ``<path>/checkpoint``; running again with the same ``path`` resumes.
     Returns the output table.
     """
-    spark = payloads.sparkSession
-    stream = PS.stream_signals(PS.payload_bar_stream(payloads), period)
+    sink = PS.PayloadSignalSink(payloads.sparkSession, path, period)
     query = (
-        stream.writeStream.format("parquet")
+        payloads.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{path}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(f"{path}/signals")
+        .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{path}/signals")
+    sink.settle()
+    return sink.signals.read()
 
 
 def stream_payload_signals(

@@ -1,112 +1,66 @@
 """Crossover labels computed incrementally as quote payloads arrive.
 
-The stream is grouped by ticker and kept in ``applyInPandasWithState``. The
-state of a ticker is bounded: the time of its last accepted bar, the last
-``period - 1`` closes as integers in millionths, and the previous side. A
-payload's bars are accepted in ``(datetime, pos)`` order only when they are
-later than every bar already accepted, so overlapping refetches, repeats and
-revisions of accepted bars are ignored. Each accepted bar is emitted once, as
-BUY, SELL or HOLD; a reader marks a ticker's last row NEUTRO. Sums are exact
-integers, so labels agree with the batch rule.
+Micro-batches only store the clean bars they bring. When the available input has
+been read, the new bars take effect in the order of their payloads
+``(fetched_at, payload_id)``, whatever files and micro-batches they came in: a
+bar is accepted when it is later than every bar before it of its ticker, so
+overlapping refetches, repeats and revisions are ignored. Accepted bars are
+labelled and appended once, as BUY, SELL or HOLD; a reader marks a ticker's last
+row NEUTRO.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from crossmark.schemas import BUY, HOLD, NEUTRO, SELL, SNAPSHOT_SCHEMA
+from crossmark.schemas import HOLD, NEUTRO
+from crossmark.session import list_names, write_text
 from crossmark.sources import payloads as P
+from crossmark.streaming.appended import AppendedSignals
+
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_micros", T.LongType()),
-        T.StructField("closes", T.ArrayType(T.LongType())),
-        T.StructField("prev_side", T.IntegerType()),
-    ]
-)
+class PayloadSignalSink:
+    """``foreachBatch`` handler that stores bars, and :meth:`settle`, which labels them.
 
-_UNIT = Decimal("0.000001")
-_EPOCH = pd.Timestamp("1970-01-01")
+    ``staged/epoch=<n>`` holds the bars of micro-batch ``n``, ``marks`` names the
+    finished micro-batches, and ``settled`` those whose bars have taken effect.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, period: int):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.signals = AppendedSignals(spark, path, period)
 
-def _scaled(close: float) -> int:
-    return int(Decimal(repr(float(close))).quantize(_UNIT, rounding=ROUND_HALF_UP).scaleb(6))
+    def _numbers(self, folder: str) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/{folder}") if n.isdigit())
 
+    def __call__(self, payloads: DataFrame, epoch: int) -> None:
+        payload_bars(payloads).write.mode("overwrite").parquet(f"{self.path}/staged/epoch={epoch}")
+        write_text(self.spark, f"{self.path}/marks/{epoch:012d}", "")
 
-def _labeller(period: int):
-    def step(key, batches: Iterator[pd.DataFrame], state):
-        (ticker,) = key
-        frames = [b for b in batches if len(b)]
-        if state.exists:
-            last_micros, closes, prev_side = state.get
-            closes = list(closes or [])
-        else:
-            last_micros, closes, prev_side = None, [], None
-        if not frames:
+    def settle(self) -> None:
+        """Let all stored bars take effect that haven't yet; doing it again changes nothing."""
+        settled = max(self._numbers("settled"), default=-1)
+        fresh = [n for n in self._numbers("marks") if n > settled]
+        if not fresh:
             return
-        rows = pd.concat(frames, ignore_index=True)
-        rows["micros"] = (rows["datetime"] - _EPOCH) // pd.Timedelta(microseconds=1)
-        rows = rows.sort_values(["fetched_at", "payload_id", "micros", "pos"], kind="mergesort")
-        out = []
-        for r in rows.itertuples(index=False):
-            if last_micros is not None and r.micros <= last_micros:
-                continue
-            p = _scaled(r.close)
-            frame = (closes + [p])[-period:]
-            s, n = sum(frame), len(frame)
-            side = (p * n > s) - (p * n < s)
-            mms = float(Decimal(s).scaleb(-6)) / n
-            if prev_side is not None and side > 0 and prev_side <= 0:
-                status = BUY
-            elif prev_side is not None and side < 0 and prev_side >= 0:
-                status = SELL
-            else:
-                status = HOLD
-            out.append((ticker, r.datetime, r.open, r.high, r.low, r.close, r.volume, mms, status))
-            closes = frame[-(period - 1):] if period > 1 else []
-            prev_side, last_micros = side, r.micros
-        state.update((last_micros, closes, prev_side))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in SNAPSHOT_SCHEMA.fields])
-
-    return step
-
-
-def stream_signals(bars: DataFrame, period: int = 20) -> DataFrame:
-    """Label a stream of clean payload bars incrementally, per ticker.
-
-    ``bars`` has the columns of clean payload bars (``payload_id, fetched_at,
-    pos, ticker, datetime`` and the bar values). Rows without a time are
-    ignored. Output is append-only, one row per accepted bar.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    # The state function travels to the Python workers by value, so executors
-    # need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cols = ["payload_id", "fetched_at", "pos", "ticker", "datetime", "open", "high", "low", "close", "volume"]
-    return (
-        bars.filter(F.col("datetime").isNotNull())
-        .select(*cols)
-        .groupBy("ticker")
-        .applyInPandasWithState(
-            _labeller(period), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        last = fresh[-1]
+        bars = self.spark.read.parquet(*(f"{self.path}/staged/epoch={n}" for n in fresh))
+        known = self.signals.tail(last).groupBy("ticker").agg(F.max("datetime").alias("_known"))
+        in_turn = Window.partitionBy("ticker").orderBy("fetched_at", "payload_id", "datetime", "pos")
+        before = F.max("datetime").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        accepted = (
+            bars.withColumn("_before", before)
+            .join(known, "ticker", "left")
+            .filter(F.coalesce(F.col("datetime") > F.greatest("_before", "_known"), F.lit(True)))
         )
-    )
+        self.signals.append(accepted, last)
+        write_text(self.spark, f"{self.path}/settled/{last:012d}", "")
 
 
-def payload_bar_stream(payloads: DataFrame) -> DataFrame:
-    """Clean bars of a stream of raw payloads (parse, skip, flatten, drop bad closes)."""
-    return P.clean(P.flatten(P.classify(payloads)))
+def payload_bars(payloads: DataFrame) -> DataFrame:
+    """Clean bars with a time (parse, skip, flatten, drop bad closes)."""
+    return P.clean(P.flatten(P.classify(payloads))).filter(F.col("datetime").isNotNull())
 
 
 def with_last_marked(signals: DataFrame) -> DataFrame:

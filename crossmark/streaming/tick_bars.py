@@ -6,18 +6,18 @@ report). A bar is final, and emitted once, when the stream has seen a print
 received at or after that deadline: no counted print can follow.
 
 Each micro-batch is handled with ``foreachBatch`` as distributed DataFrame
-work. Counted prints are staged in a table partitioned by the day of their
-bucket's deadline and by micro-batch, each file sorted by deadline. The
-latest receive time seen so far is recorded per micro-batch; the bars made
-final by micro-batch ``n`` are exactly those whose deadline lies between the
-record of the micro-batch before it and its own, so they are built (latest
-version per trade, valid prints only) from the staged prints of those
-deadlines alone: partition pruning on the day and row-group pruning on the
-deadline keep the work of one micro-batch proportional to the prints of the
-bars it closes, not to the whole history. Replaying a micro-batch after a
-failure overwrites the same partitions with the same rows, so the output is
-exactly-once. No ticker or bucket is ever held in one task's state, so a hot
-ticker costs no more than its partial aggregates.
+work. It only stages its counted prints, in a table partitioned by the day of
+their bucket's deadline and by micro-batch, and records its latest receive time.
+Bars are emitted when the available input has been read. Files and micro-batches
+can therefore come in any order: no bar is closed by a file while its other
+prints wait in the next one. The bars emitted are those whose deadline lies
+between the latest receive time at the last emission and that of all input so
+far. They are built from the staged prints of those deadlines alone: partition
+pruning on the day and row-group pruning on the deadline keep the work
+proportional to the prints of the bars it closes. Repeating a micro-batch or an
+emission after a stop overwrites the same partitions with the same rows. No
+ticker or bucket is ever held in one task's state, so a hot ticker costs no more
+than its partial aggregates.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ from pyspark.sql import types as T
 
 from crossmark.functions import bucket_start, epoch_ntz
 from crossmark.operators import bars as B
-from crossmark.operators import signals as S
 from crossmark.operators import ticks as TK
 
-from crossmark.schemas import BAR_COLUMNS, BAR_SCHEMA, HOLD, SIGNAL_COLUMNS, SNAPSHOT_SCHEMA
+from crossmark.schemas import BAR_COLUMNS, BAR_SCHEMA
 from crossmark.session import list_names, path_exists, read_text, write_text
+from crossmark.streaming.appended import AppendedSignals
 
 _US = 1_000_000
 #: Width of the staging partitions, in deadline microseconds (one day).
@@ -55,12 +55,11 @@ _STAGED_SCHEMA = T.StructType(
         _EPOCH_FIELD,
     ]
 )
-#: ``step`` 0 holds the bars a micro-batch closed, 1 those its feed close emitted.
+#: ``step`` 0 holds the bars an emission closed, 1 those its feed close emitted.
 _STEP_FIELD = T.StructField("step", T.IntegerType())
 _SCHEMAS = {
     "staged": _STAGED_SCHEMA,
     "bars": T.StructType(BAR_SCHEMA.fields + [_EPOCH_FIELD, _STEP_FIELD]),
-    "signals": T.StructType(SNAPSHOT_SCHEMA.fields + [_EPOCH_FIELD, _STEP_FIELD]),
 }
 
 
@@ -85,19 +84,18 @@ class TickBarSink:
     """``foreachBatch`` handler that stages counted prints and emits final bars.
 
     Folder layout under ``path``: ``staged/_cell=<day>/epoch=<n>`` (counted
-    prints), ``marks/<n>`` (the latest receive time seen after micro-batch
-    ``n``, in epoch microseconds: every bar whose deadline is at or before it
-    is closed), ``bars/epoch=<n>/step=0`` (bars made final by micro-batch
-    ``n``), ``bars/epoch=<n>/step=1`` (bars its feed close emitted, with the
-    close mark in ``closes/<n>``) and, with ``period`` set, ``signals/...`` in
-    the same layout (their labels).
+    prints), ``marks/<n>`` (the latest receive time in micro-batch ``n``, in epoch
+    microseconds), ``bars/epoch=<n>/step=0`` (bars emitted after micro-batch
+    ``n``), ``settled/<n>`` (up to which deadline bars are emitted by then),
+    ``bars/epoch=<n>/step=1`` and ``closes/<n>`` (the same for the close of the
+    feed) and, with ``period`` set, the labels.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: dt.timedelta | None, period: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.lateness = lateness
-        self.period = period
+        self.labels = None if period is None else AppendedSignals(spark, path, period)
 
     def _write(
         self, df: DataFrame, name: str, epoch: int, by: tuple[str, ...] = ("epoch", "step"), step: int = 0
@@ -124,48 +122,40 @@ class TickBarSink:
     def _mark_path(self, epoch: int) -> str:
         return f"{self.path}/marks/{epoch:012d}"
 
-    def _mark(self, epoch: int) -> int | None:
-        text = read_text(self.spark, self._mark_path(epoch))
+    def _value(self, folder: str, epoch: int) -> int | None:
+        text = read_text(self.spark, f"{self.path}/{folder}/{epoch:012d}")
         return int(text) if text else None
 
-    def _marked_epochs(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/marks") if n.isdigit())
+    def _epochs(self, folder: str) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/{folder}") if n.isdigit())
 
-    def _close_path(self, epoch: int) -> str:
-        return f"{self.path}/closes/{epoch:012d}"
+    def _record(self, folder: str, epoch: int, value: int | None) -> None:
+        # a small file, written through the file system without a Spark job
+        write_text(self.spark, f"{self.path}/{folder}/{epoch:012d}", "" if value is None else str(value))
 
-    def _closed(self, epoch: int) -> int | None:
-        text = read_text(self.spark, self._close_path(epoch))
-        return int(text) if text else None
-
-    def _low_before(self, epoch: int) -> int | None:
-        """The closing mark left by the micro-batches before ``epoch`` (None: nothing closed)."""
-        if epoch == 0:
-            return None
-        if path_exists(self.spark, self._mark_path(epoch - 1)):
-            prev = epoch - 1
-        else:
-            earlier = [e for e in self._marked_epochs() if e < epoch]
-            if not earlier:
-                return None
-            prev = earlier[-1]
-        values = [v for v in (self._mark(prev), self._closed(prev)) if v is not None]
-        return max(values) if values else None
-
-    def _write_mark(self, mark: int | None, epoch: int) -> None:
-        # a small file per micro-batch, written through the file system without a Spark job
-        write_text(self.spark, self._mark_path(epoch), "" if mark is None else str(mark))
+    def _latest(self, folder: str, epochs: list[int]) -> int | None:
+        return max((v for n in epochs if (v := self._value(folder, n)) is not None), default=None)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         seen = Observation(f"seen-{uuid.uuid4().hex}")
         observed = batch.observe(seen, F.max(F.unix_micros("received_at")).alias("m"))
         staged = counted(observed, self.lateness).withColumn("_cell", F.floor(F.col("_deadline") / _CELL_US))
         self._write(staged.sortWithinPartitions("_cell", "_deadline"), "staged", epoch, by=("_cell", "epoch"))
-        low = self._low_before(epoch)
-        high = seen.get.get("m")
-        mark = high if low is None else (low if high is None else max(low, high))
-        self._write_mark(mark, epoch)
-        self._emit(epoch, low, mark)
+        self._record("marks", epoch, seen.get.get("m"))
+
+    def settle(self) -> None:
+        """Emit the bars that all input so far makes final; doing it again changes nothing."""
+        last = self.last_epoch()
+        settled = self._epochs("settled")
+        if last < 0 or last in settled:
+            return
+        emitted = [v for f in ("settled", "closes") if (v := self._latest(f, self._epochs(f)[-1:])) is not None]
+        low = max(emitted, default=None)
+        fresh = [n for n in self._epochs("marks") if not settled or n > settled[-1]]
+        seen = [v for v in (low, self._latest("marks", fresh)) if v is not None]
+        high = max(seen, default=None)
+        self._emit(last, low, high)
+        self._record("settled", last, high)
 
     def _emit(self, epoch: int, low: int | None, high: int | None, final: bool = False) -> int | None:
         """Write the bars whose deadline is in ``(low, high]`` (after ``low`` when ``final``).
@@ -191,59 +181,32 @@ class TickBarSink:
         step = 1 if final else 0
         bars = B.to_bars(TK.clean_trades(prints.select(*TK.TICK_COLUMNS)))
         self._write(bars, "bars", epoch, step=step)
-        if self.period is not None:
-            self._label(epoch, step)
+        if self.labels is not None:
+            new = self._read("bars").filter((F.col("epoch") == epoch) & (F.col("step") == step))
+            self.labels.append(new, 2 * epoch + step)
         return None if last is None else last.get.get("d")
 
     def close(self, epoch: int) -> None:
         """Emit every bar still open after micro-batch ``epoch``, as when the feed closes.
 
-        Only bars after the micro-batch's own mark are read and written, into
-        their own ``step``. A close mark past the last staged deadline is kept
-        beside the micro-batch's mark, so closing again does nothing and a
-        later restart with new prints never emits these bars again.
+        The close mark lies past the last staged deadline, so closing again does
+        nothing and a later restart with new prints never emits these bars again.
         """
-        if path_exists(self.spark, self._close_path(epoch)):
+        if epoch in self._epochs("closes"):
             return
-        own = self._mark(epoch)
+        own = self._value("settled", epoch)
         last = self._emit(epoch, own, None, final=True)
-        values = [v for v in (own, last) if v is not None]
-        write_text(self.spark, self._close_path(epoch), str(max(values)) if values else "")
-
-    def _label(self, epoch: int, step: int) -> None:
-        new = self._read("bars").filter((F.col("epoch") == epoch) & (F.col("step") == step)).drop("epoch", "step")
-        earlier = self._read("signals")
-        if earlier is not None:
-            earlier = earlier.filter(
-                (F.col("epoch") < epoch) | ((F.col("epoch") == epoch) & (F.col("step") < step))
-            )
-        if earlier is None:
-            pool = new.withColumn("_new", F.lit(True))
-        else:
-            from pyspark.sql import Window
-
-            touched = new.select("ticker").distinct()
-            w = Window.partitionBy("ticker").orderBy(F.col("datetime").desc())
-            tail = (
-                earlier.join(touched, "ticker", "left_semi")
-                .withColumn("_rn", F.row_number().over(w))
-                .filter(F.col("_rn") <= self.period)
-                .select(*BAR_COLUMNS)
-            )
-            pool = tail.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-        labelled = S.label(pool, self.period, last_label=HOLD).filter(F.col("_new")).select(*SIGNAL_COLUMNS)
-        self._write(labelled, "signals", epoch, step=step)
+        self._record("closes", epoch, max((v for v in (own, last) if v is not None), default=None))
 
     def bars(self) -> DataFrame | None:
         df = self._read("bars")
         return None if df is None else df.select(*BAR_COLUMNS)
 
     def signals(self) -> DataFrame | None:
-        df = self._read("signals")
-        return None if df is None else df.select(*SIGNAL_COLUMNS)
+        return None if self.labels is None else self.labels.read()
 
     def last_epoch(self) -> int:
-        epochs = self._marked_epochs()
+        epochs = self._epochs("marks")
         return epochs[-1] if epochs else -1
 
 
@@ -254,7 +217,6 @@ def run_tick_stream(
     lateness: dt.timedelta | None = dt.timedelta(hours=1),
     period: int | None = None,
     close_feed: bool = True,
-    trigger: dict | None = None,
 ) -> TickBarSink:
     """Run the bar stream over ``prints`` until the available input is consumed.
 
@@ -267,10 +229,11 @@ def run_tick_stream(
     query = (
         prints.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    sink.settle()
     if close_feed and sink.last_epoch() >= 0:
         sink.close(sink.last_epoch())
     return sink

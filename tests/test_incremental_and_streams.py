@@ -3,7 +3,10 @@
 import datetime as dt
 import math
 import os
+import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +86,24 @@ def _chunks(src: str, dest, sort_col: str, n: int, prefix: str):
     return table.schema
 
 
+def _shuffled_parts(src: str, dest, n: int):
+    """The table's rows in random order, in part files of random age."""
+    table = pq.read_table(src)
+    order = list(range(table.num_rows))
+    random.Random(7).shuffle(order)
+    os.makedirs(dest)
+    for i in range(n):
+        pq.write_table(table.take(order[i::n]), os.path.join(dest, f"part-{i:03d}.parquet"))
+
+
+def test_streams_do_not_depend_on_file_order(spark, sf0001, tmp_path):
+    base = tmp_path / "tables"
+    for name in ("ticks", "quote_payloads"):
+        _shuffled_parts(os.path.join(sf0001, f"{name}.parquet"), base / f"{name}.parquet", 3)
+    for job in (ST.stream_tick_bars, ST.stream_tick_signals, ST.stream_payload_signals):
+        _same_rows(job(spark, str(base), str(tmp_path / f"{job.__name__}-3")), job(spark, sf0001, str(tmp_path / job.__name__)))
+
+
 def _stream(spark, folder, schema_df, glob):
     return (
         spark.readStream.schema(schema_df.schema)
@@ -210,32 +231,44 @@ def test_tick_upsert_replays_batches_recorded_as_unfinished(spark, sf0001, tmp_p
     _same_rows(replayed, M.tick_dedup(spark, sf0001).drop("versions"))
 
 
-def test_csv_ingest_replays_batches_recorded_as_unfinished(spark, odd, tmp_path):
-    from crossmark.sources.keyed_table import KeyedTable
+def _forget_later_batches(path: str) -> None:
+    """As if the job had stopped after writing its later batches but before recording them."""
+    for name in os.listdir(os.path.join(path, "done")):
+        if name != "batch=1":
+            os.rename(os.path.join(path, "done", name), os.path.join(path, f"forgotten-{name}"))
+
 
+def test_csv_ingest_replays_batches_recorded_as_unfinished(spark, odd, tmp_path):
     path = str(tmp_path / "csv")
     width = dt.timedelta(days=2)
     INC.csv_incremental_ingest(spark, odd, path, batch=width)
-    files = tables.bar_csv_files(spark, odd)
-    start = files.agg(F.min("uploaded_at")).first()[0]
-    end = INC._grid_end(start, width)
-    first = (
-        files.filter(F.col("uploaded_at") < end)
-        .agg(F.max(F.struct(F.unix_micros("uploaded_at").alias("us"), "file_id")).alias("k"))
-        .first()["k"]
-    )
-    # as if the job had stopped after writing later batches but before recording them
-    KeyedTable(spark, path, "batch").set_progress(f"1|{first['us']}|{first['file_id']}")
-    replayed = INC.csv_incremental_ingest(spark, odd, path, batch=width)
-    _same_rows(replayed, V.csv_bars(spark, odd))
+    _forget_later_batches(path)
+    _same_rows(INC.csv_incremental_ingest(spark, odd, path, batch=width), V.csv_bars(spark, odd))
 
 
 def test_history_upsert_replays_runs_recorded_as_unfinished(spark, odd, tmp_path):
-    from crossmark.sources.keyed_table import KeyedTable
-
     path = str(tmp_path / "history")
     INC.history_upsert(spark, odd, path, batch=dt.timedelta(days=3))
-    # as if the job had stopped after merging later runs but before recording them
-    KeyedTable(spark, path, "day").set_progress("2026-03-09T00:00:00+00:00")
-    replayed = INC.history_upsert(spark, odd, path, batch=dt.timedelta(days=3))
-    _same_rows(replayed, FJ.history_latest(spark, odd))
+    _forget_later_batches(path)
+    _same_rows(INC.history_upsert(spark, odd, path, batch=dt.timedelta(days=3)), FJ.history_latest(spark, odd))
+
+
+def test_rows_that_turn_up_late_are_taken_in(spark, odd, tmp_path):
+    """The first job sees only the newer half of the table, the second one all of it."""
+    for job, name, key, column in (
+        (INC.csv_incremental_ingest, "bar_csv_files", "file_id", "uploaded_at"),
+        (INC.history_upsert, "quote_payloads", "run_id", "fetched_at"),
+    ):
+        base = tmp_path / f"{name}-tables"
+        base.mkdir()
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        order = sorted(zip(table[column].to_pylist(), table[key].to_pylist()))
+        newer = [k for _, k in order[len(order) // 2 :]]
+        part = table.filter(pc.is_in(table[key], pa.array(newer, pa.int64())))
+        assert 0 < part.num_rows < table.num_rows
+        pq.write_table(part, base / f"{name}.parquet")
+        pq.write_table(pq.read_table(os.path.join(odd, "runs.parquet")), base / "runs.parquet")
+        path = str(tmp_path / name)
+        job(spark, str(base), path)
+        expected = V.csv_bars(spark, odd) if name == "bar_csv_files" else FJ.history_latest(spark, odd)
+        _same_rows(job(spark, odd, path), expected)

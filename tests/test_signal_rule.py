@@ -128,3 +128,14 @@ def test_matches_exact_model(spark, closes, period):
     mms, status = _model(closes, period)
     assert [r["status"] for r in rows] == status
     assert all(math.isclose(r["mms"], m, rel_tol=1e-12) for r, m in zip(rows, mms))
+
+
+def test_closes_are_not_rounded(spark):
+    """Small steps are seen, and closes outside the exact range neither fail nor vanish."""
+    start = dt.datetime(2026, 3, 2, 13)
+    closes = {"A": [1.0000001, 1.0000004], "B": [2e12, 1e12], "C": [1e20, 3e20, 1e-15]}
+    rows = [(t, start + dt.timedelta(minutes=30 * i), c) for t, cs in closes.items() for i, c in enumerate(cs)]
+    bars = spark.createDataFrame(rows, "ticker string, datetime timestamp_ntz, close double")
+    got = [(r["ticker"], r["status"], r["mms"]) for r in S.label(bars).orderBy("ticker", "datetime").collect()]
+    assert [g[1] for g in got] == ["HOLD", "BUY", "HOLD", "SELL", "HOLD", "BUY", "SELL"]
+    assert got[1][2] == 1.00000025 and got[3][2] == 1.5e12 and got[5][2] == 2e20
