@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,15 @@ def _ohlcv_aggs(order: Column) -> list[Column]:
     ]
 
 
+def _trade_order() -> Column:
+    """One number that orders trades by ``(ts, trade_id)``, which a hash aggregate can hold."""
+    micros = F.unix_micros("ts").cast("decimal(17,0)")
+    return micros * F.lit(Decimal(10**20)) + F.col("trade_id").cast("decimal(20,0)")
+
+
 def to_bars(trades: DataFrame, minutes: int = 30) -> DataFrame:
     """OHLCV bars of ``minutes`` from valid trades ``(ticker, ts, trade_id, price, size)``."""
-    order = F.struct("ts", "trade_id")
+    order = _trade_order()
     return (
         trades.groupBy("ticker", bucket_start("ts", minutes).alias("datetime"))
         .agg(*_ohlcv_aggs(order))
@@ -45,7 +52,7 @@ def to_multi_interval_bars(trades: DataFrame, intervals: Sequence[int] = (30, 60
     Each trade is expanded once per interval before one aggregation keyed by
     ``(interval_minutes, ticker, bucket)``.
     """
-    order = F.struct("ts", "trade_id")
+    order = _trade_order()
     expanded = trades.select(
         "ticker",
         "ts",

@@ -37,10 +37,11 @@ def latest_versions(ticks: DataFrame) -> DataFrame:
     return (
         ticks.select(
             *TICK_COLUMNS,
-            F.row_number().over(newest_first).alias("_rank"),
+            # a rank would make Spark sort the whole feed before the shuffle, too
+            F.lag(F.lit(1)).over(newest_first).isNull().alias("_newest"),
             F.count(F.lit(1)).over(by_trade).cast("int").alias("versions"),
         )
-        .filter(F.col("_rank") == 1)
+        .filter("_newest")
         .select(*TICK_COLUMNS, "versions")
     )
 

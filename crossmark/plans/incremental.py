@@ -99,53 +99,65 @@ def raw_payload_ingest(spark: SparkSession, base: str, table_path: str | None =
 # --- CSV ingest ----------------------------------------------------------------------
 
 
+class DoneList:
+    """The ids that a job has finished, kept in a table of their own with their batch number.
+
+    Progress by id, not by time, lets rows that turn up late with an older time in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark, self.path, self.column = spark, f"{path}/done", column
+
+    def _rows(self) -> DataFrame:
+        schema = f"{self.column} long, batch int"
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def pending(self, df: DataFrame) -> DataFrame:
+        return df.join(self._rows(), self.column, "left_anti").select(df.columns)
+
+    def last_batch(self) -> int:
+        return self._rows().agg(F.max("batch")).first()[0] or 0
+
+    def add(self, ids: DataFrame, batch: int) -> None:
+        """Record ``ids``, the last step of a batch."""
+        ids.select(self.column).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+
 def csv_incremental_ingest(
     spark: SparkSession,
     base: str,
     table_path: str | None = None,
     batch: dt.timedelta = dt.timedelta(days=7),
 ) -> DataFrame:
-    """Ingest uploaded CSV files in batches of increasing ``(uploaded_at, file_id)``.
+    """Ingest uploaded CSV files in batches, oldest upload first.
 
-    Each batch appends its good lines to ``bars`` and its rejected lines to
-    ``quarantine``, both partitioned by batch number, and then records the
-    last file key it took. A restarted batch overwrites its own partition, so
-    every file lands exactly once. The progress is ``batch|uploaded_at in epoch
-    microseconds|file_id``. Returns the bar table.
+    Each batch writes its good lines to ``bars`` and its rejected lines to
+    ``quarantine``, both partitioned by batch number, and then records the ids
+    of its files. A restarted batch overwrites its own partition, so every file
+    lands exactly once, also one that turns up late with an older upload time.
+    Returns the bar table.
     """
     if table_path is None:
         table_path = fresh_dir(spark, "csv-ingest")
-    marker = KeyedTable(spark, table_path, "batch")
+    done = DoneList(spark, table_path, "file_id")
     files = tables.bar_csv_files(spark, base)
-    # the file key in epoch microseconds, so the recorded progress does not depend on time zones
-    key = F.struct(F.unix_micros("uploaded_at").alias("us"), F.col("file_id").alias("id"))
+    n = done.last_batch()
     while True:
-        saved = marker.progress()
-        if saved:
-            n, last_us, last_id = (int(v) for v in saved.split("|"))
-            pending = files.filter(key > F.struct(F.lit(last_us).alias("us"), F.lit(last_id).alias("id")))
-        else:
-            n, pending = 0, files
+        pending = done.pending(files)
         start = _first_after(pending, "uploaded_at", None)
         if start is None:
             break
-        end = _grid_end(start, batch)
-        chunk = pending.filter(F.col("uploaded_at") < utc_instant(end))
-        parsed = C.parse(chunk).withColumn("batch", F.lit(n + 1))
+        n += 1
+        chunk = pending.filter(F.col("uploaded_at") < utc_instant(_grid_end(start, batch)))
+        parsed = C.parse(chunk)
         for name, rows in (("bars", C.good_bars(parsed)), ("quarantine", C.quarantine(parsed))):
-            (
-                rows.withColumn("batch", F.lit(n + 1))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(f"{table_path}/{name}")
-            )
-        last = chunk.agg(F.max(key).alias("k")).first()["k"]
-        marker.set_progress(f"{n + 1}|{last['us']}|{last['id']}")
-    bars_path = f"{table_path}/bars"
-    if not path_exists(spark, bars_path):
+            rows.write.mode("overwrite").parquet(f"{table_path}/{name}/batch={n}")
+        done.add(chunk, n)
+    if n == 0:
         return C.good_bars(C.parse(files.limit(0)))
-    return spark.read.parquet(bars_path).drop("batch")
+    return spark.read.parquet(f"{table_path}/bars").drop("batch")
 
 
 # --- trade table upsert ----------------------------------------------------------------
@@ -297,7 +309,8 @@ def history_upsert(
 ) -> DataFrame:
     """Merge each run's snapshot rows into one bar history keyed by ticker and bar time.
 
-    Runs are merged in batches of increasing start time. Within the table the
+    Runs are merged in batches, oldest first; a run that turns up late is merged
+    in a later batch. Within the table the
     row of the run with the greatest ``(run_ts, run_id)`` wins, and within a
     run the last row in signal order, so merging a run again or merging runs
     out of order leaves the same table. The table is partitioned by bar day;
@@ -308,23 +321,21 @@ def history_upsert(
     table = KeyedTable(spark, table_path, "day")
     rows = FJ.all_run_signals(spark, base, period).withColumn("day", F.to_date("datetime"))
     rows = rows.select(*SIGNAL_COLUMNS, "run_id", "run_ts", "fetched_at", "payload_id", "pos", "day", "snapshot").drop("snapshot")
-    runs = tables.runs(spark, base).select("run_id", "started_at")
+    with_payloads = tables.quote_payloads(spark, base).select("run_id")
+    runs = tables.runs(spark, base).select("run_id", "started_at").join(with_payloads, "run_id", "left_semi")
+    done = DoneList(spark, table_path, "run_id")
+    n = done.last_batch()
     while True:
-        saved = table.progress()
-        hwm = _parse_instant(saved) if saved else None
-        pending_runs = runs.join(tables.quote_payloads(spark, base).select("run_id").distinct(), "run_id", "left_semi")
-        start = _first_after(pending_runs, "started_at", hwm)
+        pending = done.pending(runs)
+        start = _first_after(pending, "started_at", None)
         if start is None:
             break
-        end = _grid_end(start, batch)
-        chosen = pending_runs.filter(F.col("started_at") < utc_instant(end))
-        if hwm is not None:
-            chosen = chosen.filter(F.col("started_at") > utc_instant(hwm))
+        n += 1
+        chosen = pending.filter(F.col("started_at") < utc_instant(_grid_end(start, batch)))
         updates = rows.join(chosen.select("run_id"), "run_id", "left_semi")
         touched = [r["day"] for r in updates.select("day").distinct().collect()]
         table.upsert(updates, touched, _resolve_history)
-        high = chosen.agg(F.max(F.unix_micros("started_at")).alias("m")).first()["m"]
-        table.set_progress((_EPOCH + dt.timedelta(microseconds=high)).isoformat())
+        done.add(chosen, n)
     out = table.read()
     cols = SIGNAL_COLUMNS + ["run_id", "run_ts"]
     if out is None:
