@@ -13,6 +13,7 @@ Spark does in parallel.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,7 +34,8 @@ CLASSES = 128
 GAP = 1e-3
 #: Share of the best prices so far in the prices that new patterns are sought for.
 CALM = 0.8
-_KNOWN_WORDS = 300_000
+#: Words whose ids a worker keeps, about 200 MB.
+_KNOWN_WORDS = 1_000_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -60,7 +62,7 @@ class WordEncoder:
             self.known.clear()
         new = list(set().union(*words).difference(self.known))
         for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
+            self.known[word] = struct.pack(f"<{len(got.ids)}I", *got.ids)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
