@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossmark.functions import bucket_start, epoch_ntz, utc_wall
@@ -243,3 +243,21 @@ def watchlist_unknown_tickers(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("list_name", "ticker")
         .agg(F.count(F.lit(1)).cast("int").alias("entries"))
     )
+
+
+def signal_outcomes(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """How far the close moved ``k`` bars after each BUY or SELL, as a share of the signal's close.
+
+    The later bar's columns are null where fewer than ``k`` bars follow.
+    """
+    w = Window.partitionBy("ticker").orderBy("datetime")
+    rows = signals(spark, base).select(
+        "ticker",
+        "datetime",
+        "status",
+        "close",
+        F.lead("datetime", k).over(w).alias("later_datetime"),
+        F.lead("close", k).over(w).alias("later_close"),
+    )
+    change = (F.col("later_close") - F.col("close")) / F.col("close")
+    return rows.filter(F.col("status").isin("BUY", "SELL")).withColumn("change", change)
