@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crossmark.llm.hashing import mix, small_batches, utf8, word_hashes
+from crossmark.llm.hashing import mix, small_batches, word_hashes
 from crossmark.llm.linking import IdFilter, linked_groups, with_texts
 from crossmark.llm.storage import Workspace
 
@@ -63,11 +63,12 @@ def simhash_blocks(lines: list[bytes]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Least number of inserted, deleted and replaced characters between ``a`` and ``b``.
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most ``most`` inserted, deleted or replaced characters turn ``a`` into ``b``.
 
     Common ends are cut off; the rest is compared one column of the distance
-    table at a time, a column being one large integer of bits.
+    table at a time, a column being one large integer of bits. A column can lower
+    the distance by one at most, so unlike texts are given up after a few columns.
     """
     end = min(len(a), len(b))
     lead = next((i for i in range(end) if a[i] != b[i]), end)
@@ -76,23 +77,25 @@ def edit_distance(a: str, b: str) -> int:
     tail = next((i for i in range(end) if a[-1 - i] != b[-1 - i]), end)
     a, b = a[: len(a) - tail], b[: len(b) - tail]
     if not a or not b:
-        return len(a) + len(b)
+        return len(a) + len(b) <= most
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << i
     full, top = (1 << len(a)) - 1, 1 << len(a) - 1
-    up, down, distance = full, 0, len(a)
+    up, down, least = full, 0, len(a) - len(b)
     for c in b:
         same = places.get(c, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right_up = down | (full & ~(diagonal | up))
         right_down = up & diagonal
-        distance += bool(right_up & top) - bool(right_down & top)
+        least += 1 + bool(right_up & top) - bool(right_down & top)
+        if least > most:
+            return False
         right_up = (right_up << 1 | 1) & full
         right_down = right_down << 1 & full
         up = right_down | (full & ~(diagonal | right_up))
         down = right_up & diagonal
-    return distance
+    return True
 
 
 def _scan_lines(least_words: int):
@@ -130,34 +133,33 @@ def _scan_lines(least_words: int):
     return scan
 
 
-def trigram_table(texts: pa.Array) -> np.ndarray:
-    """Counts of each text's byte trigrams in 1,024 hashed places."""
-    raw, at = utf8(texts)
-    wide = raw.astype(np.uint32)
-    place = (((wide[:-2] << 16) | (wide[1:-1] << 8) | wide[2:]) * np.uint32(2654435761)) >> np.uint32(22)
-    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+def trigram_table(texts: list[str]) -> np.ndarray:
+    """Counts of each text's character trigrams in 1,024 hashed places."""
+    wide = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+    place = (((wide[:-2] * np.uint32(961)) + wide[1:-1] * np.uint32(31) + wide[2:]) * np.uint32(2654435761)) >> np.uint32(22)
     whole = row[:-2] == row[2:]
     cells = row[:-2][whole] * 1024 + place[whole]
-    return np.bincount(cells, minlength=1024 * (len(at) - 1)).reshape(-1, 1024)
+    return np.bincount(cells, minlength=1024 * len(texts)).reshape(-1, 1024)
 
 
 def _alike(percent: int):
     """Those pairs of lines with enough edit similarity.
 
-    One edited character, of up to four bytes, changes at most six trigrams on
-    either side. Pairs with too many different trigrams are out without a closer look.
+    One edited character changes at most three trigrams on either side. Pairs
+    with too many different trigrams are out without a closer look.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                a, b = part.column("text_a"), part.column("text_b")
+                a, b = part.column("text_a").to_pylist(), part.column("text_b").to_pylist()
                 changed = np.abs(trigram_table(a) - trigram_table(b)).sum(axis=1).tolist()
                 keep = []
-                for x, y, grams in zip(a.to_pylist(), b.to_pylist(), changed):
+                for x, y, grams in zip(a, b, changed):
                     edits = (100 - percent) * max(len(x), len(y)) // 100
-                    keep.append(abs(len(x) - len(y)) <= edits and grams <= 12 * edits and edit_distance(x, y) <= edits)
+                    keep.append(abs(len(x) - len(y)) <= edits and grams <= 6 * edits and within_edits(x, y, edits))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return scan

@@ -20,7 +20,7 @@ from crossmark.llm.ann_search import nearest_vectors
 from crossmark.llm.exact_dedup import exact_dedup
 from crossmark.llm.hashing import shingle_hashes, utf8, word_hashes
 from crossmark.llm.language_id import fit_centroids, identify_language
-from crossmark.llm.line_dedup import dedup_lines, edit_distance
+from crossmark.llm.line_dedup import dedup_lines, within_edits
 from crossmark.llm.ngram_join import ngram_groups
 from crossmark.llm.packing import pack_documents, read_tokenizer, word_encoder
 from crossmark.llm.token_counts import section_token_counts
@@ -109,7 +109,7 @@ def test_exact_dedup_keeps_the_longest_of_equal_texts(spark, odd_texts):
         assert tuple(got[i])[1:] == (keep, len(group), i == keep, hashlib.sha256(b.encode()).hexdigest())
 
 
-def test_edit_distance_matches_the_table():
+def test_edit_limit_matches_the_table():
     rng = random.Random(3)
     for _ in range(200):
         a, b = ("".join(rng.choice("abé") for _ in range(rng.randrange(9))) for _ in "ab")
@@ -118,7 +118,7 @@ def test_edit_distance_matches_the_table():
             last, row[0] = row[0], i
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        assert edit_distance(a, b) == row[-1]
+        assert [within_edits(a, b, k) for k in range(10)] == [row[-1] <= k for k in range(10)]
 
 
 def test_repeated_and_similar_lines_stay_once(spark):
