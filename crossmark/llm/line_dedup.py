@@ -215,8 +215,9 @@ def repeated_lines(
     groups = linked_groups(work, index, percent, check)
     placed = lines.select("key", "line", "id").join(groups, "id", "left")
     placed = placed.select(F.struct("key", "line").alias("place"), F.coalesce("component", "id").alias("group"))
-    stays = placed.groupBy("group").agg(F.min("place").alias("stays"), F.count("*").alias("n")).where("n > 1")
-    gone = placed.join(stays, "group").where("place <> stays").select("place.*")
+    stays = placed.groupBy("group").agg(F.min("place").alias("place"))
+    # they meet by place, not by group: a very common line would put all its places in one task
+    gone = placed.join(stays, ["place", "group"], "left_anti").select("place.*")
     return gone.groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("lines")).withColumnRenamed("key", key)
 
 
