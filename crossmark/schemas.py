@@ -28,11 +28,11 @@ SNAPSHOT_SCHEMA = T.StructType(
     + [T.StructField("mms", T.DoubleType()), T.StructField("status", T.StringType())]
 )
 
-#: One element of a quote payload's bar array. Volume is read as a double so
-#: that vendors writing ``1200.0`` still give a value; it is cast afterwards.
+#: One element of a quote payload's bar array. Date and volume are read as doubles
+#: so that vendors writing ``1200.0`` still give a value; they are cast afterwards.
 PAYLOAD_BAR_SCHEMA = T.StructType(
     [
-        T.StructField("date", T.LongType()),
+        T.StructField("date", T.DoubleType()),
         T.StructField("open", T.DoubleType()),
         T.StructField("high", T.DoubleType()),
         T.StructField("low", T.DoubleType()),

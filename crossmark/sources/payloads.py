@@ -22,10 +22,30 @@ REQUEST_FAILED, NOT_JSON, NO_HISTORY = "request_failed", "not_json", "no_history
 PAYLOAD_KEYS = ["payload_id", "run_id", "ticker", "fetched_at"]
 
 
+#: A quoted special number such as ``"close": "NaN"``, which the JSON reader would take for a number.
+_QUOTED_SPECIAL = r':\s*"[+-]?(?:NaN|INF|Infinity)"'
+
+
 def _array_schema(array_key: str, element: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(array_key, T.ArrayType(element))])
 
 
+def _envelope(array_key: str) -> Column:
+    """The body parsed inside a larger document: ``body`` (an array of one) and ``end``.
+
+    ``end`` is reached only if the body is complete and nothing follows it.
+    Elements of the bar array stay JSON text, so each counts whatever its type.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("body", T.ArrayType(_array_schema(array_key, T.StringType()))),
+            T.StructField("end", T.IntegerType()),
+        ]
+    )
+    text = F.regexp_replace("body", _QUOTED_SPECIAL, ":null")
+    return F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')), schema)
+
+
 def classify(payloads: DataFrame, array_key: str = "historicalData") -> DataFrame:
     """Add ``_bars`` (the parsed bar array), ``reason`` and a masked ``error``.
 
@@ -36,21 +56,21 @@ def classify(payloads: DataFrame, array_key: str = "historicalData") -> DataFram
     """
     status = F.col("http_status")
     failed = F.col("error").isNotNull() | status.isNull() | (status < 200) | (status > 299)
-    parsed = payloads.select(
-        "*", F.from_json("body", _array_schema(array_key, PAYLOAD_BAR_SCHEMA))[array_key].alias("_parsed")
-    )
-    has_bars = F.coalesce(F.size("_parsed"), F.lit(0)) > 0
-    # Only payloads without bars need the second, cheaper look at the body.
-    is_object = F.col("body").isNotNull() & F.json_object_keys("body").isNotNull()
+    parsed = payloads.select("*", _envelope(array_key).alias("_parsed"))
+    one = F.get(F.col("_parsed.body"), F.lit(0))
+    is_object = (F.col("_parsed.end") == 1) & (F.size("_parsed.body") == 1) & one.isNotNull()
+    elements = one[array_key]
+    has_bars = F.coalesce(is_object & (F.size(elements) > 0), F.lit(False))
     reason = (
         F.when(failed, F.lit(REQUEST_FAILED))
         .when(has_bars, F.lit(None).cast("string"))
-        .when(~is_object, F.lit(NOT_JSON))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
         .otherwise(F.lit(NO_HISTORY))
     )
+    bars = F.transform(elements, lambda e: F.from_json(e, PAYLOAD_BAR_SCHEMA))
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("_bars", F.when(F.col("reason").isNull(), F.col("_parsed")))
+        .withColumn("_bars", F.when(F.col("reason").isNull(), bars))
         .drop("_parsed")
         .withColumn("error", mask_tokens("error"))
     )
@@ -77,7 +97,7 @@ def flatten(classified: DataFrame) -> DataFrame:
     return exploded.select(
         *PAYLOAD_KEYS,
         F.col("pos").cast("int").alias("pos"),
-        epoch_seconds_to_wall(F.col("b.date")).alias("datetime"),
+        epoch_seconds_to_wall(F.col("b.date").try_cast("long")).alias("datetime"),
         F.col("b.open").alias("open"),
         F.col("b.high").alias("high"),
         F.col("b.low").alias("low"),

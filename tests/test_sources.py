@@ -76,3 +76,38 @@ def test_bar_files_with_given_ticker(spark, tmp_path, ticker):
     (tmp_path / "export.csv").write_text("time,open,high,low,close,volume\n2026-03-02 13:00:00,1,2,0.5,1.5,100\n")
     rows = files.read_bar_files(spark, str(tmp_path), ticker=ticker).collect()
     assert rows[0]["ticker"] == ticker
+
+
+def test_payload_bodies_are_judged_as_whole_documents(spark):
+    # made-up response bodies for the test
+    bar = '{"date":1772460000.0,"open":"NaN","high":"2.5","low":NaN,"close":1.5,"volume":1200.0}'
+    cases = {
+        '{"historicalData":[%s]}' % bar: None,
+        ' {"historicalData":[%s]} \n' % bar: None,
+        '{"historicalData":[1,2]}': None,
+        '{"historicalData":[%s,null,[3]]}' % bar: None,
+        '{"historicalData":[%s]} trailing' % bar: "not_json",
+        '{"historicalData":[%s]}{}' % bar: "not_json",
+        '{"historicalData":[%s],{}}' % bar: "not_json",
+        '{"historicalData":[%s]' % bar: "not_json",
+        "[]": "not_json",
+        "5": "not_json",
+        "": "not_json",
+        "<html></html>": "not_json",
+        "{}": "no_history",
+        '{"x":NaN,"historicalData":[]}': "no_history",
+        '{"historicalData":null}': "no_history",
+        '{"historicalData":{"a":[1]},"y":2}': "no_history",
+        '{"historicalData":"text","y":2}': "no_history",
+    }
+    rows = [(i, 1, "AAA3", None, 200, body, None) for i, body in enumerate(cases)]
+    schema = "payload_id long, run_id long, ticker string, fetched_at timestamp, http_status int, body string, error string"
+    classified = P.classify(spark.createDataFrame(rows, schema))
+    got = {r["body"]: r["reason"] for r in classified.collect()}
+    assert got == cases
+    bars = {(r["payload_id"], r["pos"]): r for r in P.flatten(classified).collect()}
+    assert sorted(bars) == [(0, 0), (1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
+    first = bars[0, 0]
+    assert str(first["datetime"]) == "2026-03-02 14:00:00" and first["volume"] == 1200 and first["close"] == 1.5
+    assert first["open"] is None and first["high"] is None and first["low"] != first["low"]
+    assert bars[2, 0]["datetime"] is None and bars[3, 2]["close"] is None
