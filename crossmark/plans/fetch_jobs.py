@@ -18,8 +18,9 @@ from crossmark.operators import history as H
 from crossmark.operators import reports as R
 from crossmark.operators import signals as S
 from crossmark.schemas import SIGNAL_COLUMNS
-from crossmark.session import fresh_dir
+from crossmark.session import fresh_dir, path_exists
 from crossmark.sources import payloads as P
+from crossmark.sources import quote_source as QS
 from crossmark.sources import snapshots as SN
 from crossmark.sources import tables
 
@@ -112,22 +113,31 @@ def run_attempts(spark: SparkSession, base: str) -> DataFrame:
 
 def all_run_signals(
     spark: SparkSession, base: str, period: int = 20, min_periods: int = 1, zone: str = SN.DEFAULT_ZONE,
-    prefix: str = SN.DEFAULT_PREFIX,
+    prefix: str = SN.DEFAULT_PREFIX, chosen: DataFrame | None = None,
 ) -> DataFrame:
-    """Every run's snapshot rows at once, labelled per ``(run_id, ticker)``.
+    """The snapshot rows of all runs, or of the ``chosen`` run ids, labelled per ``(run_id, ticker)``.
 
     Adds ``run_ts`` (the run's start as zone-less UTC) and ``snapshot`` (its
     folder name) from the schedule, and keeps the in-run order columns
     ``fetched_at, payload_id, pos``.
     """
-    bars = clean_bars(spark, base)
+    payloads = tables.quote_payloads(spark, base)
+    if chosen is not None:
+        payloads = payloads.join(chosen.select("run_id"), "run_id", "left_semi")
+    bars = P.clean(P.flatten(P.classify(payloads)))
     labelled = S.label(bars, period, min_periods, keys=("run_id", "ticker"), order=RUN_ORDER)
-    runs = tables.runs(spark, base).select(
+    return labelled.join(named_runs(spark, base, zone, prefix), "run_id", "left")
+
+
+def named_runs(
+    spark: SparkSession, base: str, zone: str = SN.DEFAULT_ZONE, prefix: str = SN.DEFAULT_PREFIX
+) -> DataFrame:
+    """``run_id, run_ts, snapshot``: each run's start as zone-less UTC, and the name of its snapshot."""
+    return tables.runs(spark, base).select(
         "run_id",
         utc_wall("started_at").alias("run_ts"),
         F.concat(F.lit(prefix), stamp_of("started_at", zone)).alias("snapshot"),
     )
-    return labelled.join(runs, "run_id", "left")
 
 
 def latest_fetched_run(spark: SparkSession, base: str) -> int:
@@ -273,27 +283,18 @@ def snapshot_backfill(
     """
     if base_path is None:
         base_path = fresh_dir(spark, "backfill")
-    rows = all_run_signals(spark, base, period)
-    done = _written_runs(spark, base_path)
-    pending = rows if done is None else rows.join(done, "run_id", "left_anti")
-    # one pass: an empty result writes no run folder
-    SN.write_run_snapshots(pending, base_path)
+    done = SN.written_snapshots(spark, base_path)
+    with_bars = run_summary(spark, base).filter("snapshot_written")
+    pending = named_runs(spark, base).join(with_bars, "run_id", "left_semi").filter(~F.col("snapshot").isin(done))
+    names = [r["snapshot"] for r in pending.select("snapshot").collect()]  # one per job start
+    SN.write_run_snapshots(all_run_signals(spark, base, period, chosen=pending), names, base_path)
     return backfill_rows(spark, base, base_path)
 
 
-def _written_runs(spark: SparkSession, base_path: str) -> DataFrame | None:
-    from crossmark.session import path_exists
-
-    if not path_exists(spark, base_path):
-        return None
-    return SN.read_history(spark, base_path).select("run_id").distinct()
-
-
 def backfill_rows(spark: SparkSession, base: str, base_path: str) -> DataFrame:
     """The written run snapshots with ``run_id`` and exact ``run_ts`` from the schedule."""
     hist = SN.read_history(spark, base_path).drop("run_ts")
-    runs = tables.runs(spark, base).select("run_id", utc_wall("started_at").alias("run_ts"))
-    return hist.join(runs, "run_id", "left").select("run_id", "run_ts", *SIGNAL_COLUMNS)
+    return hist.join(named_runs(spark, base), "snapshot").select("run_id", "run_ts", *SIGNAL_COLUMNS)
 
 
 def snapshot_history(spark: SparkSession, base: str, base_path: str | None = None) -> DataFrame:
@@ -305,7 +306,7 @@ def snapshot_history(spark: SparkSession, base: str, base_path: str | None = Non
     if base_path is None:
         base_path = fresh_dir(spark, "backfill")
         snapshot_backfill(spark, base, base_path)
-    return SN.read_history(spark, base_path).drop("run_id")
+    return SN.read_history(spark, base_path).drop("snapshot")
 
 
 def history_latest(spark: SparkSession, base: str, period: int = 20) -> DataFrame:
@@ -330,3 +331,66 @@ def status_flips_between_runs(spark: SparkSession, base: str, period: int = 20)
 def fit_metrics_by_run(spark: SparkSession, base: str, period: int = 20) -> DataFrame:
     """MAE and RMSE of close against the average per run and ticker."""
     return R.fit_metrics(all_run_signals(spark, base, period), keys=("run_id", "ticker"))
+
+
+def quote_scan(
+    spark: SparkSession, base: str, path: str | None = None, retries: int = 1, wait: float = 0.0
+) -> DataFrame:
+    """Request every run's tickers through the ``quotes`` source, answered from the stored payloads.
+
+    One row per run and ticker with the last answer it got and the number of
+    ``tries``. The recorded answers lie under ``path``.
+    """
+    recorded = f"{path or fresh_dir(spark, 'quote-scan')}/recorded"
+    if not path_exists(spark, f"{recorded}/_SUCCESS"):
+        QS.record(tables.quote_payloads(spark, base), recorded, retries)
+    QS.install(spark)
+    answers = spark.read.format("quotes").options(
+        recorded=recorded, interval="30m", range="5d", retries=retries, wait=wait
+    ).load()
+    return answers.select(F.col("request").alias("run_id"), "ticker", "tries", "http_status", "body", "error")
+
+
+def fetch_to_snapshot(
+    spark: SparkSession, base: str, path: str | None = None, retries: int = 1, wait: float = 0.0, period: int = 20
+) -> DataFrame:
+    """The hourly job from request to snapshot, for every run, with a report per run and ticker.
+
+    Under ``path``: ``answers`` (each stored once, before it is parsed),
+    ``labelled`` bars, ``snapshots`` (one folder per run that has bars) and
+    ``report``. A step that has finished is not repeated after a stop.
+    """
+    path = path or fresh_dir(spark, "fetch-to-snapshot")
+
+    def once(name: str, make) -> DataFrame:
+        if not path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            make().write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    answers = once("answers", lambda: quote_scan(spark, base, fresh_dir(spark, "quote-scan"), retries, wait))
+    # a run asks for a ticker once, so run and ticker name the answer
+    classified_answers = P.classify(
+        answers.withColumns({"payload_id": F.lit(0).cast("long"), "fetched_at": F.lit(None).cast("timestamp")})
+    )
+    bars = P.clean(P.flatten(classified_answers))
+    labelled = once(
+        "labelled",
+        lambda: S.label(bars, period, keys=("run_id", "ticker"), order=("datetime", "pos")).select("run_id", *SIGNAL_COLUMNS),
+    )
+    outcomes = classified_answers.select("run_id", "ticker", "tries", "reason")
+    done = SN.written_snapshots(spark, f"{path}/snapshots")
+    pending = (
+        named_runs(spark, base)
+        .join(outcomes.filter("reason IS NULL"), "run_id", "left_semi")
+        .filter(~F.col("snapshot").isin(done))
+        .select("run_id", "snapshot")
+    )
+    names = [r["snapshot"] for r in pending.collect()]  # one per job start
+    SN.write_run_snapshots(labelled.join(pending, "run_id"), names, f"{path}/snapshots")
+    counts = labelled.groupBy("run_id", "ticker").agg(
+        F.count("*").alias("rows_processed"), F.count(F.when(F.col("status").isin("BUY", "SELL"), 1)).alias("alerts")
+    )
+    return once(
+        "report",
+        lambda: outcomes.join(counts, ["run_id", "ticker"], "left").fillna(0, ["rows_processed", "alerts"]),
+    )

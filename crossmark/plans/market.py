@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossmark.functions import bucket_start, epoch_ntz, utc_wall
+from crossmark.operators import backtest as BT
 from crossmark.operators import bars as B
 from crossmark.operators import reports as R
 from crossmark.operators import signals as S
 from crossmark.operators import ticks as TK
+from crossmark.session import fresh_dir
 from crossmark.sources import tables
 
 #: Default cut-off of the lookback jobs (zone-less UTC).
@@ -107,6 +109,18 @@ def multi_period_signals(spark: SparkSession, base: str, periods=(10, 20, 50)) -
     return S.multi_period(ohlcv_bars(spark, base), periods)
 
 
+def crossover_backtest(spark: SparkSession, base: str, path: str | None = None, periods=(10, 20, 50)) -> DataFrame:
+    """What buying on BUY and selling on SELL earned per ticker and average length.
+
+    The trades themselves are written to ``<path>/trades``.
+    """
+    path = path or fresh_dir(spark, "backtest")
+    BT.with_trades(multi_period_signals(spark, base, periods)).write.mode("overwrite").parquet(f"{path}/series")
+    found = spark.read.parquet(f"{path}/series")
+    found.filter("opens").drop("opens", "first", "final_close").write.mode("overwrite").parquet(f"{path}/trades")
+    return BT.summary(found)
+
+
 def daily_signals(spark: SparkSession, base: str, period: int = 20) -> DataFrame:
     """The rule on daily bars: a 20-trading-day average of the daily close."""
     return S.label(ohlcv_bars(spark, base, minutes=1440), period)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crossmark.session import fresh_dir, is_dir
 from crossmark.sources import tables
 from crossmark.streaming import payload_signals as PS
+from crossmark.streaming.bar_signals import BarSignalSink
 from crossmark.streaming import tick_bars as TB
 
 
@@ -92,3 +93,21 @@ def stream_tick_signals(
 
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     return out
+
+
+def run_bar_stream(deliveries: DataFrame, path: str, period: int = 20) -> DataFrame:
+    """Read all available bar deliveries into the store under ``path``; returns the labels."""
+    sink = BarSignalSink(deliveries.sparkSession, path, period)
+    query = (
+        deliveries.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{path}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return sink.signals()
+
+
+def stream_bar_signals(spark: SparkSession, base: str, path: str | None = None, period: int = 20) -> DataFrame:
+    """Labels over a feed of finished bars, revised by late and corrected ones."""
+    return run_bar_stream(table_stream(spark, base, "bar_feed"), path or fresh_dir(spark, "bar-stream"), period)

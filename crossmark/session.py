@@ -104,6 +104,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move_into_place(spark: SparkSession, made: str, target: str) -> None:
+    """Rename folder ``made`` to ``target``; an older ``target`` is first moved aside, into a hidden folder."""
+    jvm = spark.sparkContext._jvm
+    source, goal = jvm.org.apache.hadoop.fs.Path(made), jvm.org.apache.hadoop.fs.Path(target)
+    fs = goal.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(goal):
+        aside = jvm.org.apache.hadoop.fs.Path(goal.getParent(), f"_replaced-{unique_name()}")
+        fs.mkdirs(aside)
+        if not fs.rename(goal, jvm.org.apache.hadoop.fs.Path(aside, goal.getName())):
+            raise OSError(f"cannot move {target} aside")
+    if not fs.rename(source, goal):
+        raise OSError(f"cannot move {made} to {target}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (a staging copy), recursively."""
     jvm = spark.sparkContext._jvm

@@ -2,15 +2,18 @@
 
 ``spark.read.format("quotes")`` splits the watchlist into input partitions, so
 many tickers are fetched in parallel by the executors instead of one after
-another. Each row is one response: ``ticker, fetched_at, http_status, body,
-error``. Failed requests become rows with an error (access tokens masked), so
-a run goes on without them. Every read fetches again and may see new prices:
+another. Each row is the last response to one request: ``request, ticker,
+fetched_at, tries, http_status, body, error``. Failed requests become rows with an
+error (access tokens masked), so a run goes on without them. A rate limit (status
+429) is retried after a pause. Every read fetches again and may see new prices:
 store the result once (see the raw payload ingest) and work from that copy.
 
 Options: ``tickers`` (comma-separated), ``base_url`` (``{ticker}`` is
 replaced), ``token``, ``interval`` (default ``30m``), ``range`` (default
-``5d``), ``timeout`` seconds (default 10) and ``partitions`` (default: one per
-ticker, at most 64). Other transports subclass :class:`QuoteSource` with their
+``5d``), ``timeout`` seconds (default 10), ``retries`` of a rate limit (default 1),
+``wait`` seconds before each (default 1) and ``partitions`` (default: one per
+ticker). With ``recorded``, a folder written by :func:`record`, the answers come from
+there instead of the network. Other transports subclass :class:`QuoteSource` with their
 own ``fetch`` and another ``name``; the class travels to the executors with
 the reader.
 """
@@ -19,16 +22,23 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 from collections.abc import Callable, Iterator
+from itertools import count, groupby
 
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-SCHEMA = "ticker string, fetched_at timestamp, http_status int, body string, error string"
+SCHEMA = "request long, ticker string, fetched_at timestamp, tries int, http_status int, body string, error string"
+RATE_LIMIT = 429
 
 Fetch = Callable[[str, dict], tuple[int | None, str | None, str | None]]
 
-_TOKEN = re.compile(r"""token=[^&\s"']+""")
+_TOKEN = re.compile(r"""token=[^&\s"']+""", re.ASCII)
 
 
 def _mask(text: str | None) -> str | None:
@@ -64,6 +74,44 @@ class _Tickers(InputPartition):
         self.tickers = tickers
 
 
+class _Recorded(InputPartition):
+    def __init__(self, path: str):
+        self.path = path
+
+
+def record(payloads: DataFrame, path: str, retries: int) -> None:
+    """Store the answers that a replay of ``payloads`` gives to each request, in the order given.
+
+    A request is a run and a ticker. It first gets its run's earliest answer; each
+    retry of a rate limit gets the ticker's next one, whatever its run. Only ids are
+    ordered by ticker; the bodies join afterwards.
+    """
+    in_turn = Window.partitionBy("ticker").orderBy("fetched_at", "payload_id")
+    following = F.collect_list(F.struct("payload_id", F.coalesce("http_status", F.lit(0)).alias("status")))
+    first = Window.partitionBy("run_id", "ticker").orderBy("fetched_at", "payload_id")
+    asked = (
+        payloads.select("run_id", "ticker", "fetched_at", "payload_id", "http_status")
+        .withColumn("answers", following.over(in_turn.rowsBetween(0, retries)))
+        .withColumn("nth", F.row_number().over(first))
+        .filter("nth = 1")
+        .select(F.col("run_id").alias("request"), "ticker", "answers", F.posexplode("answers").alias("turn", "answer"))
+        .filter(F.forall(F.slice("answers", F.lit(1), F.col("turn")), lambda a: a["status"] == RATE_LIMIT))
+        .select("request", "ticker", "turn", "answer.payload_id")
+    )
+    answers = asked.join(payloads.select("payload_id", "http_status", "body", "error"), "payload_id").drop("payload_id")
+    answers.repartition("request", "ticker").sortWithinPartitions("request", "ticker", "turn").write.parquet(path)
+
+
+def _recorded_requests(path: str) -> Iterator[tuple[int, str, Iterator[tuple]]]:
+    """Each request of one recorded file with its answers."""
+    files, name = fs.FileSystem.from_uri(path)
+    with files.open_input_file(name) as source:
+        batches = pq.ParquetFile(source).iter_batches(64, columns=["request", "ticker", "http_status", "body", "error"])
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (request, ticker), group in groupby(rows, lambda r: (r["request"], r["ticker"])):
+            yield request, ticker, ((r["http_status"], r["body"], r["error"]) for r in group)
+
+
 class _Reader(DataSourceReader):
     def __init__(self, options: dict, fetch: Fetch):
         self.options = dict(options)
@@ -71,13 +119,30 @@ class _Reader(DataSourceReader):
         self.fetch = fetch
 
     def partitions(self):
-        n = max(1, min(len(self.tickers), int(self.options.get("partitions", 64))))
+        if "recorded" in self.options:
+            files, folder = fs.FileSystem.from_uri(self.options["recorded"])
+            found = files.get_file_info(fs.FileSelector(folder))
+            return [_Recorded(f"{self.options['recorded']}/{f.base_name}") for f in found if f.extension == "parquet"]
+        n = max(1, min(len(self.tickers), int(self.options.get("partitions", len(self.tickers)))))
         return [_Tickers(self.tickers[i::n]) for i in range(n)]
 
-    def read(self, partition: _Tickers) -> Iterator[tuple]:
-        for ticker in partition.tickers:
-            status, body, error = self.fetch(ticker, self.options)
-            yield ticker, dt.datetime.now(dt.timezone.utc), status, body, _mask(error)
+    def _requests(self, partition: InputPartition) -> Iterator[tuple[int | None, str, Iterator[tuple]]]:
+        if isinstance(partition, _Recorded):
+            return _recorded_requests(partition.path)
+        return ((None, t, (self.fetch(t, self.options) for _ in count())) for t in partition.tickers)
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        retries, wait = int(self.options.get("retries", 1)), float(self.options.get("wait", 1))
+        for request, ticker, answers in self._requests(partition):
+            tries, last = 1, next(answers)
+            while last[0] == RATE_LIMIT and tries <= retries:
+                time.sleep(wait)
+                again = next(answers, None)
+                if again is None:
+                    break
+                tries, last = tries + 1, again
+            status, body, error = last
+            yield request, ticker, dt.datetime.now(dt.timezone.utc), tries, status, body, _mask(error)
 
 
 class QuoteSource(DataSource):

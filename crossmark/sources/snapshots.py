@@ -2,21 +2,24 @@
 
 A snapshot is a folder ``<base_path>/<prefix><stamp>/`` of CSV part files with a
 header, commas, no index column, empty fields for nulls and NaN, and bar times
-as ``yyyy-MM-dd HH:mm:ss``. Writing overwrites only that folder. Many runs
-written together land in ``<base_path>/snapshot=<prefix><stamp>/run_id=<id>/``
-(one folder per run, written by one job). The reader accepts both layouts and
-also single files named ``<prefix><stamp>.csv``; each run's time comes from its
-stamp, read as local time in the stamp's zone.
+as ``yyyy-MM-dd HH:mm:ss``. Writing replaces only that folder, and a finished one
+holds ``_SUCCESS``. Many runs are written by one job into a hidden folder and then
+moved to their places. The reader also accepts single files named
+``<prefix><stamp>.csv``; each run's time comes from its stamp, read as local time
+in the stamp's zone. Other files under ``base_path`` are left alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossmark.functions import stamp_to_utc_wall
 from crossmark.schemas import SIGNAL_COLUMNS, SNAPSHOT_SCHEMA
+from crossmark.session import delete_own, list_dirs, list_names, move_into_place, path_exists, unique_name, write_text
 
 DEFAULT_PREFIX = "analise_b3_"
 DEFAULT_ZONE = "America/Sao_Paulo"
@@ -52,41 +55,69 @@ def write_snapshot(signals: DataFrame, path: str, sort: bool = True) -> None:
     )
 
 
-def write_run_snapshots(signals: DataFrame, base_path: str) -> None:
-    """Write many runs' snapshots in one job, one folder per ``(snapshot, run_id)``.
+def written_snapshots(spark: SparkSession, base_path: str, prefix: str = DEFAULT_PREFIX) -> list[str]:
+    """Names of the finished snapshots under ``base_path`` (a metadata listing)."""
+    names = [n for n in list_names(spark, base_path) if re.fullmatch(re.escape(prefix) + _STAMP, n)]
+    return [n for n in names if path_exists(spark, f"{base_path}/{n}/_SUCCESS")]
+
+
+def write_run_snapshots(signals: DataFrame, names: list[str], base_path: str) -> None:
+    """Write the snapshots ``names`` in one job; those without rows get a header only.
 
-    ``signals`` carries ``snapshot`` (``<prefix><stamp>``) and ``run_id``.
-    Dynamic partition overwrite replaces only the folders of the runs present,
-    so a rerun of one run leaves the others untouched.
+    ``signals`` carries ``snapshot`` (``<prefix><stamp>``), one of ``names``. A
+    stop leaves each snapshot as it was or complete.
     """
-    rows = _nan_to_null(signals.select("snapshot", "run_id", *SIGNAL_COLUMNS))
+    if not names:
+        return
+    spark = signals.sparkSession
+    rows = _nan_to_null(signals.select("snapshot", *SIGNAL_COLUMNS))
     # An explicit count keeps adaptive execution from coalescing a small result into one
-    # task that would then write every run's folder in turn; each run stays in one task.
-    n = int(signals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(n, "snapshot", "run_id").sortWithinPartitions(
-        "snapshot", "run_id", F.col("ticker").asc_nulls_last(), F.col("datetime").asc_nulls_last()
+    # task that would then write every run's folder in turn; a run's tickers share its folder.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(n, "snapshot").sortWithinPartitions(
+        "snapshot", F.col("ticker").asc_nulls_last(), F.col("datetime").asc_nulls_last()
     )
+    made = f"{base_path}/_new-{unique_name()}"
     (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        rows.write.option("header", True)
         .option("timestampNTZFormat", NTZ_FORMAT)
-        .partitionBy("snapshot", "run_id")
-        .csv(base_path)
+        .partitionBy("snapshot")
+        .csv(made)
     )
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read one snapshot folder or file under the declared snapshot schema."""
+    filled = set(list_dirs(spark, made))
+    for name in names:
+        folder = f"{made}/snapshot={name}"
+        if f"snapshot={name}" not in filled:
+            write_text(spark, f"{folder}/part-00000.csv", ",".join(SIGNAL_COLUMNS) + "\n")
+        write_text(spark, f"{folder}/_SUCCESS", "")
+        move_into_place(spark, folder, f"{base_path}/{name}")
+    delete_own(spark, made)
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot files under the declared schema; volumes may be written like ``100.0``."""
+    text_volume = T.StructType([T.StructField(f.name, T.StringType() if f.name == "volume" else f.dataType) for f in SNAPSHOT_SCHEMA])
     return (
-        spark.read.schema(SNAPSHOT_SCHEMA)
+        spark.read.schema(text_volume)
         .option("header", True)
         .option("timestampNTZFormat", NTZ_FORMAT)
         .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
 
 
+def _snapshot_columns() -> list[Column]:
+    whole = F.coalesce(F.col("volume").try_cast("long"), F.col("volume").try_cast("double").try_cast("long"))
+    return [whole.alias(c) if c == "volume" else F.col(c) for c in SIGNAL_COLUMNS]
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read one snapshot folder or file."""
+    return _read_csv(spark, path).select(*_snapshot_columns())
+
+
 def read_history(
     spark: SparkSession,
     base_path: str,
@@ -94,43 +125,28 @@ def read_history(
     zone: str = DEFAULT_ZONE,
     latest_only: bool = False,
 ) -> DataFrame:
-    """Every snapshot row under ``base_path`` with ``run_ts`` from its snapshot name.
+    """Every snapshot row under ``base_path`` with ``snapshot`` (its name) and ``run_ts``.
 
     ``run_ts`` is the stamp read as ``zone`` local time, as a zone-less UTC wall
-    time. ``run_id`` is filled when the layout names it, else null. Rows are
-    not deduplicated: overlapping runs disagree by design. With
+    time. Rows are not deduplicated: overlapping runs disagree by design. With
     ``latest_only`` each ``(ticker, datetime)`` keeps one row, from the newest
-    ``(run_ts, run_id)``; repeated rows of one bar inside a run are told apart
+    ``run_ts``; repeated rows of one bar inside a run are told apart
     by their values, greatest first, so the choice is deterministic. That is a
     grouped aggregate by bar key, combined map-side before the shuffle.
     """
-    rows = (
-        spark.read.schema(SNAPSHOT_SCHEMA)
-        .option("header", True)
-        .option("timestampNTZFormat", NTZ_FORMAT)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .option("mode", "FAILFAST")
-        .csv(base_path)
-    )
-    path = F.col("_metadata.file_path")
-    stamp = F.regexp_extract(path, _re_escape(prefix) + _STAMP, 1)
-    run_id = F.regexp_extract(path, r"/run_id=(-?\d+)/", 1)
-    out = rows.select(
+    if not any(re.match(re.escape(prefix) + _STAMP, n) for n in list_names(spark, base_path)):
+        named = [T.StructField("run_ts", T.TimestampNTZType()), T.StructField("snapshot", T.StringType())]
+        return spark.createDataFrame([], T.StructType(named + SNAPSHOT_SCHEMA.fields))
+    stamp = F.regexp_extract("_metadata.file_path", re.escape(prefix) + _STAMP, 1)
+    out = _read_csv(spark, f"{base_path}/{prefix}*").select(
         stamp_to_utc_wall(stamp, zone).alias("run_ts"),
-        F.when(run_id != "", run_id.cast("long")).alias("run_id"),
-        *SIGNAL_COLUMNS,
+        F.concat(F.lit(prefix), stamp).alias("snapshot"),
+        *_snapshot_columns(),
     )
     if latest_only:
         from crossmark.operators.history import latest_per_key
 
-        columns = ["run_ts", "run_id", *SIGNAL_COLUMNS]
-        order = ["run_ts", "run_id"] + [c for c in SIGNAL_COLUMNS if c not in ("ticker", "datetime")]
+        columns = ["run_ts", "snapshot", *SIGNAL_COLUMNS]
+        order = ["run_ts"] + [c for c in SIGNAL_COLUMNS if c not in ("ticker", "datetime")]
         out = latest_per_key(out.filter(F.col("datetime").isNotNull()), order, columns)
     return out
-
-
-def _re_escape(text: str) -> str:
-    import re
-
-    return re.escape(text)

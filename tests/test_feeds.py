@@ -111,7 +111,7 @@ def test_csv_snapshot_run_writes_what_it_returns(spark, odd, tmp_path):
     finite = csv["close"].map(lambda v: v is not None and math.isfinite(v))
     assert rows.count() == int(finite.sum())
     assert_same(rows, V.csv_signals(spark, odd).select(*rows.columns).toPandas())
-    written = SN.read_history(spark, base_path).drop("run_ts", "run_id")
+    written = SN.read_history(spark, base_path).drop("run_ts", "snapshot")
     assert_same(written, SN.snapshot_rows(rows).toPandas())
     quarantined = spark.read.parquet(f"{base_path}/quarantine")
     assert quarantined.count() == V.csv_quarantine(spark, odd).count()

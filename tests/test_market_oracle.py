@@ -53,7 +53,7 @@ def test_watchlist_snapshot_run_matches_sql_and_is_written(spark, request, folde
     assert_same(got, expected)
     written = SN.read_history(spark, base_path)
     assert written.select("run_ts").distinct().collect()[0][0] is not None
-    assert_same(written.drop("run_ts", "run_id"), expected.assign(
+    assert_same(written.drop("run_ts", "snapshot"), expected.assign(
         **{c: expected[c].where(expected[c].notna(), None) for c in ["open", "high", "low", "close", "mms"]}
     ))
 

@@ -125,3 +125,20 @@ def test_compact_alerts_file(spark, sf001, tmp_path):
     lines = open(sorted(glob.glob(str(tmp_path / folder / "part-*.csv")))[0]).read().splitlines()
     assert lines[0] == "ticker,datetime,status,close,mms,periodo_mms"
     assert "T" in lines[1].split(",")[1]
+
+
+def test_all_writers_share_one_layout(spark, odd, tmp_path):
+    base_path = str(tmp_path / "runs")
+    before = FJ.snapshot_backfill(spark, odd, base_path).count()
+    FJ.payload_snapshot_run(spark, odd, base_path=base_path)
+    FJ.compact_alerts_run(spark, odd, base_path=base_path)
+    assert SN.read_history(spark, base_path).count() == before
+    written = FJ.run_summary(spark, odd).filter("snapshot_written").count()
+    assert len([n for n in os.listdir(base_path) if n.startswith("analise_b3_")]) == written
+
+
+def test_volumes_written_as_floats_are_read(spark, tmp_path):
+    # made-up snapshot rows for the test
+    rows = "ticker,datetime,open,high,low,close,volume,mms,status\nAAA3,2026-03-02 13:00:00,1,1,1,1.5,100.0,1.5,HOLD\nAAA3,2026-03-02 13:30:00,1,1,1,1.5,,1.5,NEUTRO\n"
+    (tmp_path / "analise_b3_2026-03-02_10-00-05.csv").write_text(rows)
+    assert [r["volume"] for r in SN.read_history(spark, str(tmp_path)).orderBy("datetime").collect()] == [100, None]
