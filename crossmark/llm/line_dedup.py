@@ -99,7 +99,7 @@ def within_edits(a: str, b: str, most: int) -> bool:
 
 
 def _scan_lines(least_words: int):
-    """Every judged line with its id; the first time a task meets an id, also size and blocks."""
+    """Every judged line with its id; the first time a task meets an id, also size, normal form and blocks."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -116,6 +116,9 @@ def _scan_lines(least_words: int):
                             where.append(len(ids) - 1)
                             fresh.append(line)
                 sizes, counts = np.zeros(len(ids), np.int32), np.zeros(len(ids) + 1, np.int32)
+                forms: list[bytes | None] = [None] * len(ids)
+                for place, line in zip(where, fresh):
+                    forms[place] = line
                 blocks = simhash_blocks(fresh) if fresh else np.zeros((0, BLOCKS), np.int64)
                 sizes[where] = [len(x) for x in fresh]
                 counts[1:][where] = BLOCKS
@@ -125,9 +128,10 @@ def _scan_lines(least_words: int):
                         pa.array(numbers, pa.int32()),
                         pa.array(ids, pa.int64()),
                         pa.array(sizes),
+                        pa.array(forms, pa.binary()).cast(pa.string()),
                         pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(blocks.ravel())),
                     ],
-                    ["key", "line", "id", "size", "blocks"],
+                    ["key", "line", "id", "size", "form", "blocks"],
                 )
 
     return scan
@@ -167,10 +171,11 @@ def _alike(percent: int):
 
 @F.arrow_udf(StringType())
 def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-    out = []
+    """Texts without the lines of the given numbers; null texts stay null."""
+    out: list[str | None] = []
     for text, numbers in zip(texts.to_pylist(), dropped.to_pylist()):
-        gone = set(numbers)
-        out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
+        gone = set(numbers or ())
+        out.append(None if text is None else "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
     return pa.array(out, pa.string())
 
 
@@ -188,7 +193,7 @@ def repeated_lines(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text")
     )
     lines = work.store(
-        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, blocks array<long>")
+        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, form string, blocks array<long>")
     )
     index = lines.where("size > 0").select(F.explode("blocks").alias("key"), "id", "size", F.lit(0).alias("pos"))
 
@@ -196,20 +201,12 @@ def repeated_lines(
         pairs = work.store(pairs)
         asked = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
-        def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: set[int] = set()
-            for batch in batches:
-                found = {
-                    _line_id(line): line for t in batch.column("text").to_pylist() for _, line in normal_lines(t, least_words)
-                }
-                ids = np.array([i for i in found if i not in seen], np.int64)
-                ids = ids[asked.passes(ids)]
-                seen.update(ids.tolist())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array([found[i].decode() for i in ids.tolist()], pa.string())], ["id", "text"]
-                )
+        @F.arrow_udf("boolean")
+        def wanted(ids: pa.Array) -> pa.Array:
+            return pa.array(asked.passes(ids.to_numpy()))
 
-        texts = work.store(rows.select("text").mapInArrow(wanted, "id long, text string").dropDuplicates(["id"]))
+        forms = lines.where("size > 0").select("id", F.col("form").alias("text"))
+        texts = work.store(forms.where(wanted("id")).dropDuplicates(["id"]))
         return with_texts(pairs, texts).mapInArrow(_alike(percent), "a long, b long")
 
     groups = linked_groups(work, index, percent, check)
@@ -232,8 +229,7 @@ def dedup_lines(
     """
     gone = repeated_lines(documents, key, text, percent, least_words).select(F.col(key).alias("k"), "lines").alias("gone")
     joined = documents.alias("kept").join(gone, F.col(f"kept.`{key}`") == F.col("gone.k"), "left")
-    old = F.col(f"kept.`{text}`")
-    shorter = F.when(F.col("gone.lines").isNull() | old.isNull(), old).otherwise(
-        _without_lines(F.coalesce(old, F.lit("")), F.coalesce("gone.lines", F.array().cast("array<int>")))
-    )
+    old, loses = F.col(f"kept.`{text}`"), F.col("gone.lines").isNotNull()
+    # texts that lose nothing don't travel to Python: null goes in their place
+    shorter = F.when(loses, _without_lines(F.when(loses, old), F.col("gone.lines"))).otherwise(old)
     return joined.select(*(shorter.alias(c) if c == text else F.col(f"kept.`{c}`") for c in documents.columns))
