@@ -1,16 +1,16 @@
 """Restartable incremental jobs: raw payload store, CSV ingest, tick and bar upserts,
 and the bar history merged run by run.
 
-Each job works in batches, records its progress after a batch is complete,
-and can be stopped and restarted at any point: a repeated batch rewrites the
-same partitions with the same rows. Batch boundaries lie on a fixed time grid
-(``batch`` wide) after the saved progress, so they are found with one scalar
-aggregate and no listing of the data on the driver.
+Each job works in batches, records its progress when a batch is complete,
+and can be stopped and restarted at any point: a repeated batch gives the same
+rows again. Batch boundaries lie on a fixed time grid (``batch`` wide), so they
+are found with one aggregate and no listing of the data on the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,44 +37,13 @@ def _grid_end(t: dt.datetime, width: dt.timedelta) -> dt.datetime:
     return _EPOCH + (cells + 1) * width
 
 
-def _parse_instant(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)
-
-
-def _first_after(df: DataFrame, column: str, after: dt.datetime | None) -> dt.datetime | None:
-    pending = df if after is None else df.filter(F.col(column) > utc_instant(after))
-    row = pending.agg(F.min(F.unix_micros(column)).alias("m")).first()
+def _earliest(df: DataFrame, column: str) -> dt.datetime | None:
+    row = df.agg(F.min(F.unix_micros(column)).alias("m")).first()
     if row["m"] is None:
         return None
     return _EPOCH + dt.timedelta(microseconds=row["m"])
 
 
-def _batch_cells(
-    df: DataFrame, column: str, after: dt.datetime | None, width: dt.timedelta
-) -> list[tuple[dt.datetime, dt.datetime]]:
-    """The non-empty grid cells of ``column`` after ``after``, as ``(cell end, latest value)``.
-
-    One aggregate over the column gives every batch boundary of the run; the
-    list has one entry per cell of ``width`` in the time span, not per row.
-    """
-    pending = df if after is None else df.filter(F.col(column) > utc_instant(after))
-    width_us = int(width / dt.timedelta(microseconds=1))
-    us = F.unix_micros(column)
-    cells = (
-        pending.groupBy(F.floor(us / width_us).alias("cell"))
-        .agg(F.max(us).alias("high"))
-        .orderBy("cell")
-        .collect()
-    )
-    return [
-        (
-            _EPOCH + dt.timedelta(microseconds=(r["cell"] + 1) * width_us),
-            _EPOCH + dt.timedelta(microseconds=r["high"]),
-        )
-        for r in cells
-    ]
-
-
 # --- raw payload store ---------------------------------------------------------------
 
 
@@ -90,10 +59,11 @@ def raw_payload_ingest(spark: SparkSession, base: str, table_path: str | None =
         table_path = fresh_dir(spark, "raw-payloads")
     records = P.raw_record(P.classify(tables.quote_payloads(spark, base)))
     if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select("payload_id")
-        records = records.join(stored, "payload_id", "left_anti")
+        # with a declared schema, a folder that a stopped first write left empty reads as no rows
+        stored = spark.read.schema(records.schema).parquet(table_path).select("payload_id")
+        records = records.join(stored, "payload_id", "left_anti").select(records.columns)
     records.write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(records.schema).parquet(table_path)
 
 
 # --- CSV ingest ----------------------------------------------------------------------
@@ -146,7 +116,7 @@ def csv_incremental_ingest(
     n = done.last_batch()
     while True:
         pending = done.pending(files)
-        start = _first_after(pending, "uploaded_at", None)
+        start = _earliest(pending, "uploaded_at")
         if start is None:
             break
         n += 1
@@ -171,8 +141,8 @@ def _resolve_trades(pool: DataFrame) -> DataFrame:
     return TK.latest_versions(pool.select(*TK.TICK_COLUMNS)).drop("versions").withColumn("day", _tick_day())
 
 
-def _apply_tick_batch(table: KeyedTable, batch_rows: DataFrame) -> list:
-    """Upsert one batch of prints; returns the touched day partitions."""
+def _apply_tick_batch(table: KeyedTable, batch_rows: DataFrame, progress: dict | None = None) -> None:
+    """Upsert one batch of prints."""
     rows = batch_rows.select(*TK.TICK_COLUMNS).withColumn("day", _tick_day())
     stored = table.read()
     days = rows.select("day")
@@ -180,24 +150,32 @@ def _apply_tick_batch(table: KeyedTable, batch_rows: DataFrame) -> list:
         replaced = stored.join(rows.select("trade_id").distinct(), "trade_id", "left_semi")
         days = days.unionByName(replaced.select("day"))
     touched = [r["day"] for r in days.distinct().collect()]
-    table.upsert(rows, touched, _resolve_trades)
-    return touched
+    table.upsert(rows, touched, _resolve_trades, progress)
 
 
-def _tick_batches(spark, base, table: KeyedTable, batch: dt.timedelta, on_batch=None):
-    ticks = tables.ticks(spark, base)
-    saved = table.progress()
-    hwm = _parse_instant(saved) if saved else None
-    for end, high in _batch_cells(ticks, "received_at", hwm, batch):
-        rows = ticks.filter(F.col("received_at") < utc_instant(end))
-        if hwm is not None:
-            rows = rows.filter(F.col("received_at") > utc_instant(hwm))
-        if on_batch is not None:
-            on_batch(rows)
+def _tick_batches(
+    ticks: DataFrame, saved: dict | None, batch: dt.timedelta, apply: Callable[[DataFrame, dict], None]
+) -> None:
+    """Call ``apply(prints, progress)`` for each ``batch``-wide cell of receive time with new prints, oldest first.
+
+    The progress holds the number of prints of each finished cell. A cell that
+    has more by now is taken again as a whole, so prints that turn up late with
+    an older receive time get in. It has one entry per cell, not per print.
+    """
+    width = batch // dt.timedelta(microseconds=1)
+    cell = F.floor(F.unix_micros("received_at") / width)
+    done = dict(saved["cells"]) if saved and saved["width"] == width else {}
+    for found in ticks.groupBy(cell.alias("cell")).count().orderBy("cell").collect():
+        name = str(found["cell"])
+        if done.get(name) == found["count"]:
+            continue
+        if found["cell"] is None:
+            inside = F.col("received_at").isNull()
         else:
-            _apply_tick_batch(table, rows)
-        table.set_progress(high.isoformat())
-        hwm = high
+            start, end = (_EPOCH + (found["cell"] + i) * batch for i in (0, 1))
+            inside = (F.col("received_at") >= utc_instant(start)) & (F.col("received_at") < utc_instant(end))
+        done[name] = found["count"]
+        apply(ticks.filter(inside), {"width": width, "cells": dict(done)})
 
 
 def tick_upsert(
@@ -209,12 +187,13 @@ def tick_upsert(
     trade when it is later, or equally late and greater in
     ``(ticker, ts, price, size)``. The table is partitioned by trade day; each
     batch rewrites only the days of its prints and of the versions they
-    replace. The saved high-water mark makes a restart skip finished batches.
+    replace. A restart skips finished batches, unless prints were added to them.
     """
     if table_path is None:
         table_path = fresh_dir(spark, "tick-table")
     table = KeyedTable(spark, table_path, "day")
-    _tick_batches(spark, base, table, batch)
+    ticks = tables.ticks(spark, base)
+    _tick_batches(ticks, table.progress(), batch, lambda rows, progress: _apply_tick_batch(table, rows, progress))
     out = table.read()
     if out is None:
         return tables.ticks(spark, base).select(*TK.TICK_COLUMNS).limit(0)
@@ -231,7 +210,8 @@ def tick_bars_incremental(
     the prints into the trade table; rebuild exactly those bars from every
     print received so far and upsert them, writing tombstones for bars left
     without a valid trade. The touched-bar list is saved before any table
-    changes, so a batch repeated after a stop rebuilds the same bars.
+    changes. A batch repeated after a stop adds to the list, so it rebuilds the
+    bars of the stopped attempt and those of prints that came in since.
     """
     if table_path is None:
         table_path = fresh_dir(spark, "tick-bars")
@@ -241,17 +221,16 @@ def tick_bars_incremental(
     def bar_keys(df: DataFrame) -> DataFrame:
         return df.select("ticker", bucket_start("ts", 30).alias("datetime"))
 
-    def on_batch(rows: DataFrame) -> None:
-        n = int(trades.progress("batches") or 0) + 1
-        keys_path = f"{table_path}/_touched/batch={n}"
-        if not path_exists(spark, keys_path):
-            keys = bar_keys(rows)
-            stored = trades.read()
-            if stored is not None:
-                replaced = stored.join(rows.select("trade_id").distinct(), "trade_id", "left_semi")
-                keys = keys.unionByName(bar_keys(replaced))
-            keys.distinct().write.mode("overwrite").parquet(keys_path)
-        touched_keys = spark.read.parquet(keys_path).withColumn("day", F.to_date("datetime"))
+    def on_batch(rows: DataFrame, progress: dict) -> None:
+        n = (bars.progress() or {"batch": 0})["batch"] + 1
+        keys_path = f"{table_path}/touched/batch={n}"
+        keys = bar_keys(rows)
+        stored = trades.read()
+        if stored is not None:
+            replaced = stored.join(rows.select("trade_id").distinct(), "trade_id", "left_semi")
+            keys = keys.unionByName(bar_keys(replaced))
+        keys.distinct().write.mode("append").parquet(keys_path)
+        touched_keys = spark.read.schema(keys.schema).parquet(keys_path).distinct().withColumn("day", F.to_date("datetime"))
         _apply_tick_batch(trades, rows)
         days = [r["day"] for r in touched_keys.select("day").distinct().collect()]
         valid = TK.valid_trades(trades.read().filter(F.col("day").isin(days)))
@@ -266,19 +245,13 @@ def tick_bars_incremental(
         updates = live.unionByName(dead).withColumn("day", F.to_date("datetime"))
 
         def newest(pool: DataFrame) -> DataFrame:
-            # rows of this batch win: they were rebuilt from every print so far
-            ranked = pool.withColumn("_new", F.col("_batch") == n)
-            return (
-                ranked.groupBy("ticker", "datetime")
-                .agg(F.max_by(F.struct(*[c for c in pool.columns if c not in ("ticker", "datetime")]), F.col("_new")).alias("v"))
-                .select("ticker", "datetime", "v.*")
-                .drop("_new")
-            )
-
-        bars.upsert(updates.withColumn("_batch", F.lit(n)), days, newest)
-        trades.set_progress(str(n), "batches")
-
-    _tick_batches(spark, base, trades, batch, on_batch)
+            # rows of the last batch win: they were rebuilt from every print so far
+            values = F.struct(*[c for c in pool.columns if c not in ("ticker", "datetime")])
+            return pool.groupBy("ticker", "datetime").agg(F.max_by(values, "_batch").alias("v")).select("ticker", "datetime", "v.*")
+
+        bars.upsert(updates.withColumn("_batch", F.lit(n)), days, newest, progress | {"batch": n})
+
+    _tick_batches(tables.ticks(spark, base), bars.progress(), batch, on_batch)
     out = bars.read()
     if out is None:
         return B.to_bars(TK.clean_trades(tables.ticks(spark, base).limit(0)))
@@ -327,7 +300,7 @@ def history_upsert(
     n = done.last_batch()
     while True:
         pending = done.pending(runs)
-        start = _first_after(pending, "started_at", None)
+        start = _earliest(pending, "started_at")
         if start is None:
             break
         n += 1

@@ -20,6 +20,7 @@ from crossmark.plans import market as M
 from crossmark.plans import streams as ST
 from crossmark.plans import vendor_files as V
 from crossmark.sources import tables
+from crossmark.sources.keyed_table import KeyedTable
 from crossmark.streaming import tick_bars as TB
 from tests.compare import assert_same
 from tests.stream_plain import accepted_payload_bars
@@ -220,15 +221,66 @@ def test_table_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     _same_rows(got, M.ohlcv_bars(spark, sf0001))
 
 
-def test_tick_upsert_replays_batches_recorded_as_unfinished(spark, sf0001, tmp_path):
-    from crossmark.sources.keyed_table import KeyedTable
+class Stopped(Exception):
+    """Stands for a job that ends in the middle of its work."""
 
-    path = str(tmp_path / "ticks")
-    INC.tick_upsert(spark, sf0001, path, batch=dt.timedelta(days=2))
-    # as if the job had stopped after writing its later batches but before recording them
-    KeyedTable(spark, path, "day").set_progress("2026-03-10T00:00:00+00:00")
-    replayed = INC.tick_upsert(spark, sf0001, path, batch=dt.timedelta(days=2))
-    _same_rows(replayed, M.tick_dedup(spark, sf0001).drop("versions"))
+
+def _stop_at(monkeypatch, owner, name: str, call: int) -> None:
+    """Make the given call of ``owner.name``, counted from 1, stop the job before it does anything."""
+    real, calls = getattr(owner, name), []
+
+    def counted(*args, **kwargs):
+        calls.append(name)
+        if len(calls) == call:
+            raise Stopped
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, counted)
+
+
+def _older_part(src: str, base, share: float) -> str:
+    """A copy of the trade feed without a random part of its rows, as if they had not come in yet."""
+    table = pq.read_table(os.path.join(src, "ticks.parquet"))
+    keep = random.Random(3)
+    base.mkdir()
+    pq.write_table(table.filter(pa.array([keep.random() < share for _ in range(table.num_rows)])), base / "ticks.parquet")
+    return str(base)
+
+
+@pytest.mark.parametrize("job, batch_job", [(INC.tick_upsert, M.tick_dedup), (INC.tick_bars_incremental, M.ohlcv_bars)])
+@pytest.mark.parametrize("call", [1, 2, 4])
+def test_tables_survive_a_stop_before_the_switch(spark, sf0001, tmp_path, monkeypatch, job, batch_job, call):
+    """The stopped job saw half of the prints; the next one sees all, also in the cells already done."""
+    part, path, width = _older_part(sf0001, tmp_path / "part", 0.5), str(tmp_path / "table"), dt.timedelta(days=9)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, KeyedTable, "_switch", call)
+        with pytest.raises(Stopped):
+            job(spark, part, path, batch=width)
+            job(spark, sf0001, path, batch=width)
+    _same_rows(job(spark, sf0001, path, batch=width), batch_job(spark, sf0001).drop("versions"))
+
+
+def test_a_stop_during_the_first_write_leaves_no_table(spark, sf0001, odd, tmp_path):
+    os.makedirs(tmp_path / "ticks" / "data" / "write=1" / "_temporary")
+    _same_rows(INC.tick_upsert(spark, sf0001, str(tmp_path / "ticks")), M.tick_dedup(spark, sf0001).drop("versions"))
+    os.makedirs(tmp_path / "raw" / "_temporary")
+    stored = INC.raw_payload_ingest(spark, odd, str(tmp_path / "raw"))
+    assert stored.count() == tables.quote_payloads(spark, odd).count()
+
+
+def test_a_partition_whose_rows_all_moved_is_gone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "moves"), "day")
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+
+    def last(pool):
+        return pool.groupBy("id").agg(F.max("day").alias("day"))
+
+    table.upsert(spark.createDataFrame([(1, first)], "id long, day date"), [first], last, {"step": 1})
+    table.upsert(spark.createDataFrame([(1, second)], "id long, day date"), [first, second], last, {"step": 2})
+    assert [tuple(r) for r in table.read().select("id", "day").collect()] == [(1, second)]
+    assert table.progress() == {"step": 2}
+    table.upsert(spark.createDataFrame([(2, None)], "id long, day date"), [None], last)
+    assert {tuple(r) for r in table.read().select("id", "day").collect()} == {(1, second), (2, None)}
 
 
 def _forget_later_batches(path: str) -> None:
