@@ -1,11 +1,15 @@
 """Fuzzy line deduplication across documents.
 
 Lines are compared in a normal form: lower case, digits as 0, no ASCII
-punctuation, single spaces. Equal lines meet by a hash. For similar ones a
-128-bit SimHash of the words is cut into blocks; lines whose SimHashes differ in
-fewer bits than there are blocks agree in a whole block (pigeonhole). Those
-candidates are links if their edit similarity is high enough. One occurrence of
-each connected group of lines stays.
+punctuation, single spaces. Equal lines meet by a hash. Similar ones still share
+many runs of 12 bytes, whether a few whole words or single letters were changed.
+Each line is listed under 12 of its runs, the first ones in 12 fixed random
+orders (MinHash); lines that share one are compared, and are links if their edit
+similarity is high enough. One occurrence of each connected group of lines stays.
+
+Meeting is a matter of chance: lines with some changed words are missed very
+rarely, those with as many typing errors as 90 % similarity allows, spread over
+all words, in one case of ten if long and in one of four if very short.
 """
 
 from __future__ import annotations
@@ -20,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crossmark.llm.hashing import mix, small_batches, word_hashes
+from crossmark.llm.hashing import mix, small_batches
 from crossmark.llm.linking import IdFilter, linked_groups, with_texts
 from crossmark.llm.storage import Workspace
 
-BLOCKS = 5
+#: Bytes of the runs that similar lines share: long enough to be rare in other lines.
+RUN = 12
+#: Runs under which a line is listed. More find more of the lines with many scattered changes.
+KEYS = 12
 #: Shorter lines are common phrases rather than copied passages, and always stay.
 LEAST_WORDS = 5
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
@@ -44,23 +51,22 @@ def _line_id(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
-def simhash_blocks(lines: list[bytes]) -> np.ndarray:
-    """For each line, one value per block of its SimHash; equal values mean equal blocks."""
-    at = np.concatenate([[0], np.cumsum([len(x) for x in lines])]).astype(np.int64)
-    words, first = word_hashes(np.frombuffer(b"".join(lines), np.uint8), at)
-    both = np.stack([words, mix(words ^ np.uint64(0xC2B2AE3D27D4EB4F))], axis=1)
-    bits = np.unpackbits(both.view(np.uint8), axis=1)
-    # runs of at most 255 words are summed as bytes, eight at a time
-    runs = -(-np.diff(first) // 255)
-    begin = np.cumsum(runs) - runs
-    nth = np.arange(runs.sum()) - np.repeat(begin, runs)
-    sums = np.add.reduceat(bits.view(np.uint64), np.repeat(first[:-1], runs) + 255 * nth, axis=0).view(np.uint8)
-    bits = 2 * np.add.reduceat(sums.astype(np.int32), begin, axis=0) > np.diff(first)[:, None]
-    out = np.zeros((len(lines), BLOCKS), np.uint64)
-    for k, block in enumerate(np.array_split(bits, BLOCKS, axis=1)):
-        weights = np.uint64(1) << np.arange(block.shape[1], dtype=np.uint64)
-        out[:, k] = mix(block @ weights + np.uint64(k << 32))
-    return out.view(np.int64)
+def run_keys(lines: list[bytes]) -> np.ndarray:
+    """For each line, the first of its runs of ``RUN`` bytes in each of ``KEYS`` orders, as hashes.
+
+    A shorter line is one run, filled up with zeros.
+    """
+    size = np.array([len(x) for x in lines], np.int64)
+    raw = bytes(RUN).join(lines) + bytes(2 * RUN)
+    count = np.maximum(size - RUN + 1, 1)
+    first = np.cumsum(count) - count
+    begin = np.cumsum(size + RUN) - size - RUN
+    place = np.arange(count.sum()) + np.repeat(begin - first, count)
+    eight = np.ndarray(len(raw) - 7, "<u8", raw, strides=1)
+    runs = mix(mix(eight[place]) ^ eight[place + RUN - 8])
+    orders = mix(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+    out = np.stack([np.minimum.reduceat(runs * order, first) for order in orders], axis=1)
+    return mix(out ^ orders).view(np.int64)
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -99,7 +105,7 @@ def within_edits(a: str, b: str, most: int) -> bool:
 
 
 def _scan_lines(least_words: int):
-    """Every judged line with its id; the first time a task meets an id, also size, normal form and blocks."""
+    """Every judged line with its id; the first time a task meets an id, also size, normal form and keys."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -119,9 +125,9 @@ def _scan_lines(least_words: int):
                 forms: list[bytes | None] = [None] * len(ids)
                 for place, line in zip(where, fresh):
                     forms[place] = line
-                blocks = simhash_blocks(fresh) if fresh else np.zeros((0, BLOCKS), np.int64)
-                sizes[where] = [len(x) for x in fresh]
-                counts[1:][where] = BLOCKS
+                keys = run_keys(fresh) if fresh else np.zeros((0, KEYS), np.int64)
+                sizes[where] = [len(x.decode()) for x in fresh]
+                counts[1:][where] = KEYS
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("key").take(pa.array(rows, pa.int64())),
@@ -129,9 +135,9 @@ def _scan_lines(least_words: int):
                         pa.array(ids, pa.int64()),
                         pa.array(sizes),
                         pa.array(forms, pa.binary()).cast(pa.string()),
-                        pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(blocks.ravel())),
+                        pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(keys.ravel())),
                     ],
-                    ["key", "line", "id", "size", "form", "blocks"],
+                    ["key", "line", "id", "size", "form", "keys"],
                 )
 
     return scan
@@ -193,9 +199,9 @@ def repeated_lines(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text")
     )
     lines = work.store(
-        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, form string, blocks array<long>")
+        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, form string, keys array<long>")
     )
-    index = lines.where("size > 0").select(F.explode("blocks").alias("key"), "id", "size", F.lit(0).alias("pos"))
+    index = lines.where("size > 0").select(F.explode("keys").alias("key"), "id", "size", F.lit(0).alias("pos"))
 
     def check(pairs: DataFrame) -> DataFrame:
         pairs = work.store(pairs)

@@ -131,6 +131,23 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert got[0].asDict().keys() == {"doc_id", "text", "lang", "key", "id"}
 
 
+def test_lines_with_changed_words_are_found(spark):
+    rng = random.Random(6)
+    texts, similar = [], 0
+    for i, n in enumerate([8, 12, 20, 40, 90] * 24):
+        line = words(1000 + i, n, 10_000)
+        other = [*line]
+        for k in rng.sample(range(n), max(1, n // 12)):
+            other[k] = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in other[k])
+        a, b = " ".join(line), " ".join(other)
+        similar += within_edits(a, b, len(a) // 10)
+        texts += [a, b]
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(table(spark, texts)).collect()}
+    gone = [i for i in range(len(texts)) if got[i] == ""]
+    assert similar > 80 and all(i % 2 and within_edits(texts[i - 1], texts[i], len(texts[i]) // 10) for i in gone)
+    assert len(gone) >= 0.98 * similar
+
+
 def test_urls_follow_the_longest_site_rule_and_then_the_globs(spark):
     cases = {
         "http://A.Example.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
