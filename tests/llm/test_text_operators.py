@@ -181,6 +181,21 @@ def test_toxicity_separates_unseen_documents(spark):
     assert {r["score"] for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_words_of_any_language_are_learned(spark):
+    rng = random.Random(8)
+    # made-up words: "gro..." are insults of a made-up language, and "vile" is a harmless word there
+    insults = [f"gro{x}" for x in ("bak", "dul", "fem", "nip", "tos")]
+    texts = []
+    for i in range(900):
+        w = words(3000 + i, 40)
+        w[5:8] = rng.sample(insults, 3) if i % 5 == 0 else ["vile"] * 3
+        texts.append(" ".join(w))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    plain = [" ".join(words(5000 + i, 40)) for i in range(50)]
+    got = {r["doc_id"]: r["score"] for r in score_toxicity(table(spark, texts + plain), labels).collect()}
+    assert all((got[i] >= 0.7) == (i < 900 and i % 5 == 0) for i in range(600, 950))
+
+
 def test_language_of_unseen_documents(spark):
     stock = {"en": "the and of with that from this have", "de": "der und nicht mit das ist eine auch", "fr": "le les dans pour que est une avec"}
     rows = []
