@@ -32,17 +32,18 @@ from crossmark.llm.storage import Workspace
 RUN = 12
 #: Runs under which a line is listed. More find more of the lines with many scattered changes.
 KEYS = 12
-#: Shorter lines are common phrases rather than copied passages, and always stay.
-LEAST_WORDS = 5
+#: Lines with fewer words and fewer letters are common phrases rather than copied passages, and always stay.
+#: Letters count because some scripts have no spaces; digits don't, as lines of figures look alike in normal form.
+LEAST_WORDS, LEAST_LETTERS = 5, 12
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
 
 def normal_lines(text: str, least_words: int) -> list[tuple[int, bytes]]:
-    """Number and normal form of each line with enough words."""
+    """Number and normal form of each line with enough words or letters."""
     out = []
     for i, line in enumerate(text.lower().encode().translate(_DIGITS, string.punctuation.encode()).split(b"\n")):
         words = line.split()
-        if len(words) >= least_words:
+        if len(words) >= least_words or len(b"".join(words).replace(b"0", b"").decode()) >= LEAST_LETTERS:
             out.append((i, b" ".join(words)))
     return out
 

@@ -131,6 +131,13 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert got[0].asDict().keys() == {"doc_id", "text", "lang", "key", "id"}
 
 
+def test_short_lines_take_part_by_their_letters(spark):
+    own = [" ".join(words(40 + i, 30)) for i in range(2)]
+    shared = ["All rights reserved.", "这一行文字没有空格但是它很长", "2024-01-02 10:20:30", "Read more"]
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(table(spark, ["\n".join([x, *shared]) for x in own])).collect()}
+    assert got == {0: "\n".join([own[0], *shared]), 1: "\n".join([own[1], *shared[2:]])}
+
+
 def test_lines_with_changed_words_are_found(spark):
     rng = random.Random(6)
     texts, similar = [], 0
