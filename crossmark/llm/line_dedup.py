@@ -106,7 +106,7 @@ def within_edits(a: str, b: str, most: int) -> bool:
 
 
 def _scan_lines(least_words: int):
-    """Every judged line with its id; the first time a task meets an id, also size, normal form and keys."""
+    """Every judged line with its id; the first time a task meets an id, also size and normal form."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -122,13 +122,11 @@ def _scan_lines(least_words: int):
                             seen.add(ids[-1])
                             where.append(len(ids) - 1)
                             fresh.append(line)
-                sizes, counts = np.zeros(len(ids), np.int32), np.zeros(len(ids) + 1, np.int32)
+                sizes = np.zeros(len(ids), np.int32)
                 forms: list[bytes | None] = [None] * len(ids)
                 for place, line in zip(where, fresh):
                     forms[place] = line
-                keys = run_keys(fresh) if fresh else np.zeros((0, KEYS), np.int64)
                 sizes[where] = [len(x.decode()) for x in fresh]
-                counts[1:][where] = KEYS
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("key").take(pa.array(rows, pa.int64())),
@@ -136,14 +134,24 @@ def _scan_lines(least_words: int):
                         pa.array(ids, pa.int64()),
                         pa.array(sizes),
                         pa.array(forms, pa.binary()).cast(pa.string()),
-                        pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(keys.ravel())),
                     ],
-                    ["key", "line", "id", "size", "form", "keys"],
+                    ["key", "line", "id", "size", "form"],
                 )
 
     return scan
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's id and size under each of its keys."""
+    for batch in batches:
+        for part in small_batches(batch, "form", 1 << 21):
+            keys = run_keys([x.encode() for x in part.column("form").to_pylist()])
+            of = pa.array(np.repeat(np.arange(len(keys)), KEYS))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.ravel()), part.column("id").take(of), part.column("size").take(of)], ["key", "id", "size"]
+            )
+
+
 def trigram_table(texts: list[str]) -> np.ndarray:
     """Counts of each text's character trigrams in 1,024 hashed places."""
     wide = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
@@ -200,12 +208,15 @@ def repeated_lines(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text")
     )
     lines = work.store(
-        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, form string, keys array<long>")
+        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, form string")
     )
-    index = lines.where("size > 0").select(F.explode("keys").alias("key"), "id", "size", F.lit(0).alias("pos"))
+    firsts = lines.where("size > 0").select("id", "size", "form")
+    index = firsts.mapInArrow(_listed, "key long, id long, size int").withColumn("pos", F.lit(0))
+    checked: list[DataFrame] = []
 
     def check(pairs: DataFrame) -> DataFrame:
         pairs = work.store(pairs)
+        work.drop(*checked)  # the links of the call before are stored by now
         asked = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
         @F.arrow_udf("boolean")
@@ -214,6 +225,7 @@ def repeated_lines(
 
         forms = lines.where("size > 0").select("id", F.col("form").alias("text"))
         texts = work.store(forms.where(wanted("id")).dropDuplicates(["id"]))
+        checked[:] = [pairs, texts]
         return with_texts(pairs, texts).mapInArrow(_alike(percent), "a long, b long")
 
     groups = linked_groups(work, index, percent, check)
