@@ -72,10 +72,12 @@ def write_run_snapshots(signals: DataFrame, names: list[str], base_path: str) ->
     spark = signals.sparkSession
     rows = _nan_to_null(signals.select("snapshot", *SIGNAL_COLUMNS))
     # An explicit count keeps adaptive execution from coalescing a small result into one
-    # task that would then write every run's folder in turn; a run's tickers share its folder.
+    # task that would then write every run's folder in turn. Ranges of tickers let several
+    # tasks write one run's folder, each its own part of the order.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(n, "snapshot").sortWithinPartitions(
-        "snapshot", F.col("ticker").asc_nulls_last(), F.col("datetime").asc_nulls_last()
+    ticker = F.col("ticker").asc_nulls_last()
+    rows = rows.repartitionByRange(n, F.col("snapshot"), ticker).sortWithinPartitions(
+        "snapshot", ticker, F.col("datetime").asc_nulls_last()
     )
     made = f"{base_path}/_new-{unique_name()}"
     (

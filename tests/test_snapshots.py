@@ -54,6 +54,22 @@ def test_payload_snapshot_run_writes_one_stamped_folder(spark, sf001, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_several_tasks_write_one_run(spark, tmp_path):
+    # made-up labelled bars for the test
+    name = "analise_b3_2026-03-02_10-00-05"
+    rows = spark.range(400).selectExpr(
+        f"'{name}' AS snapshot", "concat('T', 100 + id % 50) AS ticker",
+        "timestamp_ntz'2026-03-02 10:00:00' + make_interval(0, 0, 0, 0, 0, int(id)) AS datetime",
+        "1d AS open", "1d AS high", "1d AS low", "1d AS close", "id AS volume", "1d AS mms", "'HOLD' AS status",
+    )
+    SN.write_run_snapshots(rows, [name], str(tmp_path))
+    parts = [pd.read_csv(p) for p in sorted(glob.glob(str(tmp_path / name / "part-*.csv")))]
+    assert len(parts) > 1 and max(map(len, parts)) < 200
+    written = pd.concat(parts)
+    keys = list(zip(written["ticker"], written["datetime"]))
+    assert len(keys) == 400 and keys == sorted(keys)
+
+
 def test_history_reads_both_layouts(spark, tmp_path):
     # made-up snapshot rows for the test
     rows = "ticker,datetime,open,high,low,close,volume,mms,status\nAAA3,2026-03-02 13:00:00,1.0,,1.0,1.5,100,1.5,NEUTRO\n"
