@@ -16,6 +16,8 @@ from crossmark.llm.language_id import fit_centroids, identify_language
 from crossmark.llm.line_dedup import dedup_lines
 from crossmark.llm.ngram_join import ngram_groups
 from crossmark.llm.packing import pack_documents, read_tokenizer
+from crossmark.llm.simhash_groups import simhash_groups
+from crossmark.llm.source_audit import audit_sources
 from crossmark.llm.token_counts import section_token_counts
 from crossmark.llm.toxicity import score_toxicity
 from crossmark.llm.url_filter import judge_urls
@@ -102,3 +104,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the words of each source differ from other sources of its language, and which words do."""
+    return audit_sources(read_table(spark, base, "documents"))
+
+
+def fingerprint_components(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash_groups(read_table(spark, base, "documents"))
