@@ -10,13 +10,14 @@ ticker costs one partial row per bucket per task before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossmark.functions import bucket_start, normalise_ticker, utc_instant, utc_wall_literal
+from crossmark.functions import bucket_start, normalise_ticker, utc_instant, utc_wall_literal, wall_to_utc_instant
 from crossmark.schemas import BAR_COLUMNS
 
 
@@ -46,30 +47,38 @@ def to_bars(trades: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
-def to_multi_interval_bars(trades: DataFrame, intervals: Sequence[int] = (30, 60, 1440)) -> DataFrame:
-    """Bars of several sizes in one shuffle, tagged with ``interval_minutes``.
-
-    Each trade is expanded once per interval before one aggregation keyed by
-    ``(interval_minutes, ticker, bucket)``.
-    """
+def bar_states(trades: DataFrame, minutes: int) -> DataFrame:
+    """Bars of ``minutes`` that can be merged into longer ones: they also keep the order of their first and last trade."""
     order = _trade_order()
-    expanded = trades.select(
-        "ticker",
-        "ts",
-        "trade_id",
-        "price",
-        "size",
-        F.explode(F.array(*[F.lit(int(m)) for m in intervals])).alias("interval_minutes"),
+    return trades.groupBy("ticker", bucket_start("ts", minutes).alias("datetime")).agg(
+        *_ohlcv_aggs(order), F.min(order).alias("first_order"), F.max(order).alias("last_order")
     )
-    return (
-        expanded.groupBy(
-            "interval_minutes", "ticker", bucket_start("ts", F.col("interval_minutes")).alias("datetime")
-        )
-        .agg(*_ohlcv_aggs(order))
-        .select("interval_minutes", *BAR_COLUMNS)
+
+
+def merge_states(states: DataFrame, *keys: str) -> DataFrame:
+    """One bar for each of ``keys`` from the states of shorter bars."""
+    return states.groupBy(*keys).agg(
+        F.min_by("open", "first_order").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_order").alias("close"),
+        F.sum("volume").cast("long").alias("volume"),
     )
 
 
+def to_multi_interval_bars(trades: DataFrame, intervals: Sequence[int] = (30, 60, 1440)) -> DataFrame:
+    """Bars of several sizes, tagged with ``interval_minutes``.
+
+    Each trade is aggregated once, into bars of the longest size that all
+    ``intervals`` are made of; only those few bars are merged once per interval.
+    """
+    sizes = F.explode(F.array(*[F.lit(int(m)) for m in intervals])).alias("interval_minutes")
+    states = bar_states(trades, math.gcd(*intervals)).select("*", sizes)
+    start = bucket_start(wall_to_utc_instant("datetime"), F.col("interval_minutes"))
+    merged = merge_states(states.withColumn("datetime", start), "interval_minutes", "ticker", "datetime")
+    return merged.select("interval_minutes", *BAR_COLUMNS)
+
+
 def lookback(bars: DataFrame, as_of: dt.datetime, days: int = 5, column: str = "datetime") -> DataFrame:
     """Bars with ``as_of - days x 24 h <= datetime < as_of`` (zone-less UTC)."""
     return bars.filter(in_lookback(as_of, days, column))

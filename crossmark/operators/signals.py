@@ -12,8 +12,9 @@ The frame counts rows, not time. Comparisons are exact: the close is read as a
 decimal, and the sign of ``close - mean`` is taken as the sign of
 ``close * n - sum`` on decimals, so a tie is a tie whatever a float mean gives.
 ``mms`` is reported as ``double(sum) / n``. Closes of up to 15 digits before and
-12 after the point are exact. A frame that holds any other close is compared with
-its mean in double precision, without rounding the closes first.
+12 after the point are read as they are. A series with any other close is counted in units of
+its own last decimal, as whole numbers of up to 34 digits. Only frames that would need more are compared
+with their mean in double precision.
 
 The plan is one shuffle by ticker and one sort: the frame sum, the frame count,
 ``lag`` and ``lead`` all share one window specification. A ticker's bar count is
@@ -48,6 +49,14 @@ def finite_bars(bars: DataFrame) -> DataFrame:
     return bars.filter(is_finite("close"))
 
 
+def _digits_and_power(close: Column) -> tuple[Column, Column]:
+    """A double as all its decimal digits and the power of ten of the last one: ``12.5`` is ``125`` and ``-1``."""
+    text = close.cast("string")
+    body, power = F.substring_index(text, "E", 1), F.regexp_extract(text, "E(.*)", 1)
+    decimals = F.length(F.substring_index(body, ".", -1))
+    return F.replace(body, F.lit("."), F.lit("")), F.coalesce(power.try_cast("int"), F.lit(0)) - decimals
+
+
 def _label_wide(
     bars: DataFrame,
     periods: Sequence[int],
@@ -65,6 +74,14 @@ def _label_wide(
     w = Window.partitionBy(*keys).orderBy(*_order(order))
     p = F.col("close").try_cast("decimal(27,12)")
     inexact = ~F.coalesce(p.cast("double") == F.col("close"), F.lit(False))
+    digits, power = _digits_and_power(F.col("close"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    odd = F.max(inexact).over(whole)
+    # in a series with other closes: the power of ten that all its closes are whole multiples of
+    unit = F.when(odd, F.min(F.when(F.col("close") != 0, power)).over(whole))
+    padded = F.rpad(digits, F.length(digits) + power - F.col("_unit"), "0")
+    multiple = F.when(F.col("_unit").isNotNull(), F.when(F.col("close") == 0, 0).otherwise(padded.try_cast("decimal(34,0)")))
+    bars = finite_bars(bars).withColumn("_unit", unit).withColumn("_multiple", multiple.cast("decimal(34,0)"))
     framed_cols = [F.lead(F.lit(1)).over(w).isNull().alias("_last")]
     for k in periods:
         frame = w.rowsBetween(-(k - 1), Window.currentRow)
@@ -72,14 +89,21 @@ def _label_wide(
         framed_cols.append(F.count(F.lit(1)).over(frame).cast("int").alias(f"{COUNT_COL}_{k}"))
         framed_cols.append(F.max(inexact).over(frame).alias(f"_inexact_{k}"))
         framed_cols.append(F.avg("close").over(frame).alias(f"_mean_{k}"))
-    framed = finite_bars(bars).select("*", *framed_cols)
+        framed_cols.append(F.sum("_multiple").over(frame).alias(f"_multiples_{k}"))
+        framed_cols.append(F.count("_multiple").over(frame).alias(f"_whole_{k}"))
+    framed = bars.select("*", *framed_cols)
     sided_cols = []
     for k in periods:
         s, n = F.col(f"{SUM_COL}_{k}"), F.col(f"{COUNT_COL}_{k}")
         full = n >= min_periods
         rough, mean = F.col(f"_inexact_{k}"), F.col(f"_mean_{k}")
         exact_side = F.signum(p * n.cast("decimal(5,0)") - s)
-        side = F.when(rough, F.signum(F.col("close") - mean)).otherwise(exact_side)
+        m = F.col(f"_multiples_{k}")
+        multiple_side = F.when(F.col(f"_whole_{k}") == n, F.signum(F.try_subtract(F.try_multiply(F.col("_multiple"), n.cast("decimal(4,0)")), m)))
+        side = F.when(rough, F.coalesce(multiple_side, F.signum(F.col("close") - mean))).otherwise(exact_side)
+        # frames of other closes keep their exact sum as far as it fits
+        total = F.when(F.col(f"_whole_{k}") == n, F.concat(m.cast("string"), F.lit("E"), F.col("_unit").cast("string")))
+        sided_cols.append(F.when(rough, total.try_cast("decimal(38,12)")).otherwise(s).alias(f"_total_{k}"))
         sided_cols.append(F.when(full, side).alias(f"_side_{k}"))
         sided_cols.append(F.when(full, F.when(rough, mean).otherwise(s.cast("double") / n)).alias(f"mms_{k}"))
     sided = framed.select("*", *sided_cols)
@@ -94,9 +118,9 @@ def _label_wide(
             .otherwise(F.lit(HOLD))
             .alias(f"status_{k}")
         )
-    return sided.select("*", *status_cols).drop(
-        "_last", *[f"{name}_{k}" for k in periods for name in ("_side", "_inexact", "_mean")]
-    )
+    spent = [f"{name}_{k}" for k in periods for name in ("_side", "_inexact", "_mean", "_multiples", "_whole", SUM_COL)]
+    labelled = sided.select("*", *status_cols).drop("_last", "_unit", "_multiple", *spent)
+    return labelled.withColumnsRenamed({f"_total_{k}": f"{SUM_COL}_{k}" for k in periods})
 
 
 def label(

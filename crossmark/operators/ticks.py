@@ -14,10 +14,13 @@ add a map-side sort of the whole feed for a partial aggregation that saves
 nothing, since almost every key is unique.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossmark.functions import is_finite
+from crossmark.operators.bars import select_tickers
 
 TICK_COLUMNS = ["trade_id", "ticker", "ts", "price", "size", "received_at"]
 
@@ -46,6 +49,18 @@ def latest_versions(ticks: DataFrame) -> DataFrame:
     )
 
 
+def versions_of_tickers(ticks: DataFrame, tickers: Iterable[str] | DataFrame, most_ids: int = 1_000_000) -> DataFrame:
+    """All rows of the trades that have at least one version with one of ``tickers``.
+
+    It drops most other prints before the feed is shuffled by trade. Versions with another
+    ticker stay, since a correction can move a trade from one ticker to another. The trade ids are sent to
+    all tasks if there are at most ``most_ids`` (16 MB), and joined otherwise.
+    """
+    ids = select_tickers(ticks, tickers).select("trade_id").distinct()
+    few = ids.limit(most_ids + 1).count() <= most_ids
+    return ticks.join(F.broadcast(ids) if few else ids, "trade_id", "left_semi")
+
+
 def _price_ok() -> F.Column:
     return is_finite("price") & (F.col("price") > 0)
 

@@ -9,7 +9,7 @@ shuffle instead of one Spark job per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossmark.functions import run_stamp as stamp_of
@@ -17,7 +17,7 @@ from crossmark.functions import utc_wall
 from crossmark.operators import history as H
 from crossmark.operators import reports as R
 from crossmark.operators import signals as S
-from crossmark.schemas import SIGNAL_COLUMNS
+from crossmark.schemas import SIGNAL_COLUMNS, SNAPSHOT_SCHEMA
 from crossmark.session import fresh_dir, path_exists
 from crossmark.sources import payloads as P
 from crossmark.sources import quote_source as QS
@@ -132,11 +132,15 @@ def all_run_signals(
 def named_runs(
     spark: SparkSession, base: str, zone: str = SN.DEFAULT_ZONE, prefix: str = SN.DEFAULT_PREFIX
 ) -> DataFrame:
-    """``run_id, run_ts, snapshot``: each run's start as zone-less UTC, and the name of its snapshot."""
+    """``run_id, run_ts, snapshot``: each run's start as zone-less UTC, and the name of its snapshot.
+
+    Of runs that start in the same second all but the one with the smallest id have it in the name.
+    """
+    stamp = stamp_of("started_at", zone)
+    later = F.lag(F.lit(1)).over(Window.partitionBy(stamp).orderBy("run_id")).isNotNull()
+    own = F.when(later, F.concat(F.lit("_run"), F.col("run_id").cast("string"))).otherwise("")
     return tables.runs(spark, base).select(
-        "run_id",
-        utc_wall("started_at").alias("run_ts"),
-        F.concat(F.lit(prefix), stamp_of("started_at", zone)).alias("snapshot"),
+        "run_id", utc_wall("started_at").alias("run_ts"), F.concat(F.lit(prefix), stamp, own).alias("snapshot")
     )
 
 
@@ -173,26 +177,27 @@ def payload_snapshot_run(
     """The whole hourly job for one run: payloads to a run-stamped CSV snapshot.
 
     Skipped payloads add nothing and the other tickers go on. When no payload
-    of the run yields a bar, nothing is written and the result is empty; when
-    bars exist but no close is usable, an empty snapshot is written. The rows
-    processed are counted with an observation on the write itself. Returns the
-    labelled rows.
+    of the run yields a bar, no snapshot is written and the result is empty; when
+    bars exist but no close is usable, an empty snapshot is written. A table
+    ``<base_path>-reports/<snapshot>`` says for each ticker how many rows it has, or why its
+    payload was skipped. Returns the written snapshot.
     """
     if run_id is None:
         run_id = latest_fetched_run(spark, base)
     if base_path is None:
         base_path = fresh_dir(spark, "snapshots")
-    c = classified(spark, base).filter(F.col("run_id") == run_id)
-    has_bars = not c.filter(F.col("reason").isNull()).isEmpty()
-    labelled = run_signals(spark, base, run_id, period, min_periods)
-    if has_bars:
-        stamp = tables.runs(spark, base).filter(F.col("run_id") == run_id).select(stamp_of("started_at", zone)).first()[0]
-        from pyspark.sql import Observation
-
-        obs = Observation("rows_processed")
-        SN.write_snapshot(labelled.observe(obs, F.count(F.lit(1)).alias("rows")), f"{base_path}/{prefix}{stamp}")
-        _ = obs.get
-    return labelled.select(*SIGNAL_COLUMNS) if has_bars else labelled.select(*SIGNAL_COLUMNS).limit(0)
+    fetched = classified(spark, base).filter(F.col("run_id") == run_id)
+    name = named_runs(spark, base, zone, prefix).filter(F.col("run_id") == run_id).first()["snapshot"]
+    outcomes = fetched.select("payload_id", "ticker", "reason")
+    if outcomes.filter("reason IS NULL").isEmpty():
+        written = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    else:
+        SN.write_snapshot(run_signals(spark, base, run_id, period, min_periods), f"{base_path}/{name}")
+        written = SN.read_snapshot(spark, f"{base_path}/{name}")
+    counts = written.groupBy("ticker").agg(F.count("*").alias("rows_processed"))
+    report = outcomes.join(counts, "ticker", "left").fillna(0, ["rows_processed"])
+    report.write.mode("overwrite").parquet(f"{base_path.rstrip('/')}-reports/{name}")
+    return written
 
 
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -237,8 +242,6 @@ def compact_alerts_run(
     HOLD, the exact mean rounded half up to two decimals, and the period. The
     file is ``alerts_<stamp>.csv`` with ISO timestamps (``T`` separator).
     """
-    from pyspark.sql import Window
-
     if run_id is None:
         run_id = latest_fetched_run(spark, base)
     if base_path is None:

@@ -292,8 +292,11 @@ def history_upsert(
     if table_path is None:
         table_path = fresh_dir(spark, "history")
     table = KeyedTable(spark, table_path, "day")
-    rows = FJ.all_run_signals(spark, base, period).withColumn("day", F.to_date("datetime"))
-    rows = rows.select(*SIGNAL_COLUMNS, "run_id", "run_ts", "fetched_at", "payload_id", "pos", "day", "snapshot").drop("snapshot")
+
+    def signals(chosen: DataFrame) -> DataFrame:
+        rows = FJ.all_run_signals(spark, base, period, chosen=chosen).withColumn("day", F.to_date("datetime"))
+        return rows.select(*SIGNAL_COLUMNS, "run_id", "run_ts", "fetched_at", "payload_id", "pos", "day")
+
     with_payloads = tables.quote_payloads(spark, base).select("run_id")
     runs = tables.runs(spark, base).select("run_id", "started_at").join(with_payloads, "run_id", "left_semi")
     done = DoneList(spark, table_path, "run_id")
@@ -305,12 +308,13 @@ def history_upsert(
             break
         n += 1
         chosen = pending.filter(F.col("started_at") < utc_instant(_grid_end(start, batch)))
-        updates = rows.join(chosen.select("run_id"), "run_id", "left_semi")
+        signals(chosen).write.mode("overwrite").parquet(f"{table_path}/labelled/batch={n}")
+        updates = spark.read.parquet(f"{table_path}/labelled/batch={n}")
         touched = [r["day"] for r in updates.select("day").distinct().collect()]
         table.upsert(updates, touched, _resolve_history)
         done.add(chosen, n)
     out = table.read()
     cols = SIGNAL_COLUMNS + ["run_id", "run_ts"]
     if out is None:
-        return rows.select(*cols).limit(0)
+        return signals(runs.limit(0)).select(*cols)
     return out.select(*cols)

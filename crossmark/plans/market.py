@@ -44,7 +44,7 @@ def ohlcv_bars(spark: SparkSession, base: str, minutes: int = 30) -> DataFrame:
 
 
 def multi_interval_bars(spark: SparkSession, base: str, intervals=(30, 60, 1440)) -> DataFrame:
-    """Bars of 30 minutes, one hour and one day in one shuffle."""
+    """Bars of 30 minutes, one hour and one day; each trade is aggregated once."""
     return B.to_multi_interval_bars(TK.clean_trades(tables.ticks(spark, base)), intervals)
 
 
@@ -229,15 +229,16 @@ def watchlist_signals(
 ) -> DataFrame:
     """Signals for the tickers a watchlist follows at ``at``.
 
-    The ticker selection is applied to the valid trades, before bars and
-    windows, so only the listed tickers are aggregated and labelled.
+    Only trades with a print of a listed ticker are shuffled. The selection is
+    applied again to their valid versions, before bars and windows.
     """
     if list_name is None:
         list_name = first_list_name(spark, base)
     members = B.watchlist_members(
         tables.watchlist_entries(spark, base).filter(F.col("list_name") == list_name), at
     )
-    trades = B.select_tickers(TK.clean_trades(tables.ticks(spark, base)), members)
+    prints = TK.versions_of_tickers(tables.ticks(spark, base), members)
+    trades = B.select_tickers(TK.clean_trades(prints), members)
     return S.label(B.to_bars(trades))
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crossmark.schemas import BAR_SCHEMA
 from crossmark.session import fresh_dir, is_dir
 from crossmark.sources import tables
 from crossmark.streaming import payload_signals as PS
@@ -61,18 +63,22 @@ def stream_payload_signals(
     return run_payload_stream(table_stream(spark, base, "quote_payloads"), path, period)
 
 
+def run_stored_ticks(
+    spark: SparkSession, base: str, path: str, lateness: dt.timedelta | None, period: int | None = None
+) -> TB.TickBarSink:
+    """Stream the stored trade feed; bars, and labels if there is a ``period``, grow with each file read."""
+    file = F.col("_metadata.file_path").alias(TB.Backlog.FILE)
+    backlog = TB.Backlog(tables.read_table(spark, base, "ticks").select("received_at", file))
+    prints = table_stream(spark, base, "ticks").select("*", file)
+    return TB.run_tick_stream(prints, f"{path}/out", f"{path}/checkpoint", lateness, period, backlog=backlog)
+
+
 def stream_tick_bars(
     spark: SparkSession, base: str, path: str | None = None, lateness: dt.timedelta | None = dt.timedelta(hours=1)
 ) -> DataFrame:
     """Final 30-minute bars from the trade feed as a stream; late prints left out."""
-    path = path or fresh_dir(spark, "tick-stream")
-    sink = TB.run_tick_stream(table_stream(spark, base, "ticks"), f"{path}/out", f"{path}/checkpoint", lateness)
-    out = sink.bars()
-    if out is None:
-        from crossmark.schemas import BAR_SCHEMA
-
-        return spark.createDataFrame([], BAR_SCHEMA)
-    return out
+    bars = run_stored_ticks(spark, base, path or fresh_dir(spark, "tick-stream"), lateness).bars()
+    return spark.createDataFrame([], BAR_SCHEMA) if bars is None else bars
 
 
 def stream_tick_signals(
@@ -83,16 +89,7 @@ def stream_tick_signals(
     period: int = 20,
 ) -> DataFrame:
     """Labels of each final bar of the trade stream, appended as bars close."""
-    path = path or fresh_dir(spark, "tick-signal-stream")
-    sink = TB.run_tick_stream(
-        table_stream(spark, base, "ticks"), f"{path}/out", f"{path}/checkpoint", lateness, period
-    )
-    out = sink.signals()
-    if out is None:
-        from crossmark.schemas import SNAPSHOT_SCHEMA
-
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return out
+    return run_stored_ticks(spark, base, path or fresh_dir(spark, "tick-signal-stream"), lateness, period).signals()
 
 
 def run_bar_stream(deliveries: DataFrame, path: str, period: int = 20) -> DataFrame:

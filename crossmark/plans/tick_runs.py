@@ -13,7 +13,6 @@ from crossmark.operators import bars as B
 from crossmark.operators import signals as S
 from crossmark.operators import ticks as TK
 from crossmark.plans import market as M
-from crossmark.schemas import SIGNAL_COLUMNS
 from crossmark.session import fresh_dir
 from crossmark.sources import snapshots as SN
 from crossmark.sources import tables
@@ -84,8 +83,9 @@ def watchlist_snapshot_run(
     else:
         selection = list(tickers)
     arrived = tables.ticks(spark, base).filter(F.col("received_at") < utc_instant(as_of))
-    trades = B.select_tickers(TK.clean_trades(arrived), selection)
+    trades = B.select_tickers(TK.clean_trades(TK.versions_of_tickers(arrived, selection)), selection)
     bars = B.lookback(B.to_bars(trades, interval), as_of, days)
     labelled = S.label(bars, period)
-    SN.write_snapshot(labelled, f"{base_path}/{prefix}{_stamp(spark, as_of, zone)}")
-    return labelled.select(*SIGNAL_COLUMNS)
+    path = f"{base_path}/{prefix}{_stamp(spark, as_of, zone)}"
+    SN.write_snapshot(labelled, path)
+    return SN.read_snapshot(spark, path)

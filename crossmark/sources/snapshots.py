@@ -6,7 +6,8 @@ as ``yyyy-MM-dd HH:mm:ss``. Writing replaces only that folder, and a finished on
 holds ``_SUCCESS``. Many runs are written by one job into a hidden folder and then
 moved to their places. The reader also accepts single files named
 ``<prefix><stamp>.csv``; each run's time comes from its stamp, read as local time
-in the stamp's zone. Other files under ``base_path`` are left alone.
+in the stamp's zone. Runs that start in the same second share a stamp: all but the first
+add their id to the name, as ``<prefix><stamp>_run<id>``. Other files under ``base_path`` are left alone.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ DEFAULT_PREFIX = "analise_b3_"
 DEFAULT_ZONE = "America/Sao_Paulo"
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _STAMP = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})"
+_RUN = r"((?:_run-?\d+)?)"
 
 
 def _nan_to_null(df: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def write_snapshot(signals: DataFrame, path: str, sort: bool = True) -> None:
 
 def written_snapshots(spark: SparkSession, base_path: str, prefix: str = DEFAULT_PREFIX) -> list[str]:
     """Names of the finished snapshots under ``base_path`` (a metadata listing)."""
-    names = [n for n in list_names(spark, base_path) if re.fullmatch(re.escape(prefix) + _STAMP, n)]
+    names = [n for n in list_names(spark, base_path) if re.fullmatch(re.escape(prefix) + _STAMP + _RUN, n)]
     return [n for n in names if path_exists(spark, f"{base_path}/{n}/_SUCCESS")]
 
 
@@ -69,6 +71,8 @@ def write_run_snapshots(signals: DataFrame, names: list[str], base_path: str) ->
     """
     if not names:
         return
+    if len(set(names)) < len(names):
+        raise ValueError("two runs would write the same snapshot")
     spark = signals.sparkSession
     rows = _nan_to_null(signals.select("snapshot", *SIGNAL_COLUMNS))
     # An explicit count keeps adaptive execution from coalescing a small result into one
@@ -139,10 +143,10 @@ def read_history(
     if not any(re.match(re.escape(prefix) + _STAMP, n) for n in list_names(spark, base_path)):
         named = [T.StructField("run_ts", T.TimestampNTZType()), T.StructField("snapshot", T.StringType())]
         return spark.createDataFrame([], T.StructType(named + SNAPSHOT_SCHEMA.fields))
-    stamp = F.regexp_extract("_metadata.file_path", re.escape(prefix) + _STAMP, 1)
+    stamp, run = (F.regexp_extract("_metadata.file_path", re.escape(prefix) + _STAMP + _RUN, i) for i in (1, 2))
     out = _read_csv(spark, f"{base_path}/{prefix}*").select(
         stamp_to_utc_wall(stamp, zone).alias("run_ts"),
-        F.concat(F.lit(prefix), stamp).alias("snapshot"),
+        F.concat(F.lit(prefix), stamp, run).alias("snapshot"),
         *_snapshot_columns(),
     )
     if latest_only:

@@ -6,13 +6,13 @@ report). A bar is final, and emitted once, when the stream has seen a print
 received at or after that deadline: no counted print can follow.
 
 Each micro-batch is handled with ``foreachBatch`` as distributed DataFrame
-work. It only stages its counted prints, in a table partitioned by the day of
-their bucket's deadline and by micro-batch, and records its latest receive time.
-Bars are emitted when the available input has been read. Files and micro-batches
-can therefore come in any order: no bar is closed by a file while its other
-prints wait in the next one. The bars emitted are those whose deadline lies
-between the latest receive time at the last emission and that of all input so
-far. They are built from the staged prints of those deadlines alone: partition
+work. It stages its counted prints, in a table partitioned by the day of
+their bucket's deadline and by micro-batch, and then emits the bars that have become
+final. While a backlog of files is read, the earliest receive time in its unread files
+(:class:`Backlog`) holds back the bars that those files can still change. Bars and labels thus
+appear micro-batch by micro-batch, and yet files can come in any order. The
+bars emitted are those whose deadline lies between the last emission's limit and the
+present one. They are built from the staged prints of those deadlines alone: partition
 pruning on the day and row-group pruning on the deadline keep the work
 proportional to the prints of the bars it closes. Repeating a micro-batch or an
 emission after a stop overwrites the same partitions with the same rows. No
@@ -23,9 +23,8 @@ than its partial aggregates.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,22 +79,56 @@ def counted(prints: DataFrame, lateness: dt.timedelta | None) -> DataFrame:
     return rows.filter(F.unix_micros("received_at") < F.col("_deadline"))
 
 
+class Backlog:
+    """The files of a stream that waited when it started, each with its earliest receive time.
+
+    The list is as long as the list of files that the stream itself keeps. Prints of files that
+    come later are taken to be received after those that are there already.
+    """
+
+    #: The column of the stream that names each row's file.
+    FILE = "_file"
+
+    def __init__(self, prints: DataFrame):
+        """``prints``: the stored rows that the stream is going to read, with their :attr:`FILE`."""
+        first = prints.groupBy(self.FILE).agg(F.min(F.unix_micros("received_at")).alias("first"))
+        self.first = {row[self.FILE]: row["first"] for row in first.collect()}
+
+    def limit(self, read: set[str], latest: int | None) -> int | None:
+        """Up to which deadline bars are final, with files ``read`` and ``latest`` the latest receive time so far."""
+        waiting = [t for name, t in self.first.items() if name not in read and t is not None]
+        return latest if latest is None else min([latest, *waiting])
+
+
 class TickBarSink:
     """``foreachBatch`` handler that stages counted prints and emits final bars.
 
     Folder layout under ``path``: ``staged/_cell=<day>/epoch=<n>`` (counted
     prints), ``marks/<n>`` (the latest receive time in micro-batch ``n``, in epoch
-    microseconds), ``bars/epoch=<n>/step=0`` (bars emitted after micro-batch
+    microseconds), ``files/<n>`` (the files it read, if there is a backlog), ``bars/epoch=<n>/step=0`` (bars emitted after micro-batch
     ``n``), ``settled/<n>`` (up to which deadline bars are emitted by then),
     ``bars/epoch=<n>/step=1`` and ``closes/<n>`` (the same for the close of the
     feed) and, with ``period`` set, the labels.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lateness: dt.timedelta | None, period: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lateness: dt.timedelta | None,
+        period: int | None = None,
+        backlog: Backlog | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.lateness = lateness
         self.labels = None if period is None else AppendedSignals(spark, path, period)
+        self.backlog = backlog
+        self.read_files = {
+            name
+            for n in (self._epochs("files") if backlog else [])
+            for name in (read_text(spark, f"{self.path}/files/{n:012d}") or "").splitlines()
+        }
 
     def _write(
         self, df: DataFrame, name: str, epoch: int, by: tuple[str, ...] = ("epoch", "step"), step: int = 0
@@ -137,23 +170,28 @@ class TickBarSink:
         return max((v for n in epochs if (v := self._value(folder, n)) is not None), default=None)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        seen = Observation(f"seen-{uuid.uuid4().hex}")
-        observed = batch.observe(seen, F.max(F.unix_micros("received_at")).alias("m"))
-        staged = counted(observed, self.lateness).withColumn("_cell", F.floor(F.col("_deadline") / _CELL_US))
+        staged = counted(batch, self.lateness).withColumn("_cell", F.floor(F.col("_deadline") / _CELL_US))
         self._write(staged.sortWithinPartitions("_cell", "_deadline"), "staged", epoch, by=("_cell", "epoch"))
-        self._record("marks", epoch, seen.get.get("m"))
+        if self.backlog:
+            files = [row[0] for row in batch.select(Backlog.FILE).distinct().collect()]
+            write_text(self.spark, f"{self.path}/files/{epoch:012d}", "\n".join(files))
+            self.read_files |= set(files)
+        self._record("marks", epoch, batch.agg(F.max(F.unix_micros("received_at"))).first()[0])
+        if self.backlog:
+            self.settle()
 
     def settle(self) -> None:
-        """Emit the bars that all input so far makes final; doing it again changes nothing."""
+        """Emit the bars that are final by now; doing it again changes nothing."""
         last = self.last_epoch()
-        settled = self._epochs("settled")
-        if last < 0 or last in settled:
+        settled = [n for n in self._epochs("settled") if n < last]
+        if last < 0 or last in self._epochs("settled"):
             return
-        emitted = [v for f in ("settled", "closes") if (v := self._latest(f, self._epochs(f)[-1:])) is not None]
+        emitted = [v for f in ("settled", "closes") if (v := self._latest(f, [n for n in self._epochs(f) if n < last][-1:])) is not None]
         low = max(emitted, default=None)
-        fresh = [n for n in self._epochs("marks") if not settled or n > settled[-1]]
-        seen = [v for v in (low, self._latest("marks", fresh)) if v is not None]
-        high = max(seen, default=None)
+        high = self._latest("marks", self._epochs("marks") if self.backlog else [n for n in self._epochs("marks") if not settled or n > settled[-1]])
+        if self.backlog:
+            high = self.backlog.limit(self.read_files, high)
+        high = max((v for v in (low, high) if v is not None), default=None)
         self._emit(last, low, high)
         self._record("settled", last, high)
 
@@ -174,17 +212,13 @@ class TickBarSink:
         else:
             ready = ready & (cell <= high // _CELL_US) & (d <= F.lit(high))
         prints = staged.filter((F.col("epoch") <= epoch) & ready)
-        last = None
-        if final:
-            last = Observation(f"last-{uuid.uuid4().hex}")
-            prints = prints.observe(last, F.max("_deadline").alias("d"))
         step = 1 if final else 0
         bars = B.to_bars(TK.clean_trades(prints.select(*TK.TICK_COLUMNS)))
         self._write(bars, "bars", epoch, step=step)
         if self.labels is not None:
             new = self._read("bars").filter((F.col("epoch") == epoch) & (F.col("step") == step))
             self.labels.append(new, 2 * epoch + step)
-        return None if last is None else last.get.get("d")
+        return prints.agg(F.max("_deadline")).first()[0] if final else None
 
     def close(self, epoch: int) -> None:
         """Emit every bar still open after micro-batch ``epoch``, as when the feed closes.
@@ -217,15 +251,19 @@ def run_tick_stream(
     lateness: dt.timedelta | None = dt.timedelta(hours=1),
     period: int | None = None,
     close_feed: bool = True,
+    backlog: Backlog | None = None,
 ) -> TickBarSink:
     """Run the bar stream over ``prints`` until the available input is consumed.
 
+    With a ``backlog``, bars and labels can be read after each micro-batch; without one, nothing is known
+    about the order of the input, and they appear when all of it has been read.
+
     ``close_feed`` then emits the bars still open, as when the feed closes for
     the day; without it they wait for later prints. Restarting with the same
     ``checkpoint`` resumes after the last committed micro-batch.
     """
     spark = prints.sparkSession
-    sink = TickBarSink(spark, path, lateness, period)
+    sink = TickBarSink(spark, path, lateness, period, backlog)
     query = (
         prints.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
