@@ -28,6 +28,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 1 << 15
 _LEAF_IDS = 1 << 15
 _BORDER = re.compile(r"(?<=\S)[ \n]")
+#: White space as the split pattern understands it, in runs too long for its matcher.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -62,12 +64,27 @@ def _last_border(text: str, lo: int, hi: int) -> int:
         width *= 2
 
 
+def _encode_part(enc: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of ``text``; long white space goes past the matcher, which would run out of memory.
+
+    The split pattern takes such a run as one match, but for its last character if text follows.
+    """
+    out, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        out.append(enc.encode_to_numpy(text[at : run.start()]))
+        out.append(np.array(enc._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    out.append(enc.encode_to_numpy(text[at:]))
+    return np.concatenate(out) if len(out) > 1 else out[0]
+
+
 def encode_text(enc: tiktoken.Encoding, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
     """Token ids of ``text``, the same as encoding it in one piece."""
 
     def tree(lo: int, hi: int) -> np.ndarray:
         if hi - lo <= leaf:
-            return enc.encode_to_numpy(text[lo:hi])
+            return _encode_part(enc, text[lo:hi])
         middle = (lo + hi) // 2
         left, right = tree(lo, middle), tree(middle, hi)
         found = _BORDER.search(text, middle, hi)
@@ -75,12 +92,12 @@ def encode_text(enc: tiktoken.Encoding, text: str, leaf: int = LEAF_CHARS) -> np
         if end == middle:
             return np.concatenate([left, right])
         start = _last_border(text, lo, middle)
-        again = len(enc.encode_to_numpy(text[start:middle]))
+        again = len(_encode_part(enc, text[start:middle]))
         return np.concatenate(
             [
                 left[: len(left) - again],
-                enc.encode_to_numpy(text[start:end]),
-                right[len(enc.encode_to_numpy(text[middle:end])) :],
+                _encode_part(enc, text[start:end]),
+                right[len(_encode_part(enc, text[middle:end])) :],
             ]
         )
 

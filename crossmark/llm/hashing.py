@@ -51,6 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def byte_table(separators: bytes, lower: bool = True) -> np.ndarray:
     """Byte values for :func:`word_hashes`: 0 for separators, A-Z as a-z if ``lower``."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 0xFF  # U+0000 can be part of a word; no UTF-8 text has this byte
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
