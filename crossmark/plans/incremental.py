@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from crossmark.functions import bucket_start, utc_instant
 from crossmark.operators import bars as B
+from crossmark.operators import signals as S
 from crossmark.operators import ticks as TK
 from crossmark.plans import fetch_jobs as FJ
+from crossmark.plans.market import DEFAULT_AS_OF
 from crossmark.schemas import BAR_COLUMNS, SIGNAL_COLUMNS
 from crossmark.session import fresh_dir, path_exists
 from crossmark.sources import csv_files as C
 from crossmark.sources import payloads as P
 from crossmark.sources import tables
 from crossmark.sources.keyed_table import KeyedTable
+from crossmark.sources.merged_table import MergedTable
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -141,6 +144,11 @@ def _resolve_trades(pool: DataFrame) -> DataFrame:
     return TK.latest_versions(pool.select(*TK.TICK_COLUMNS)).drop("versions").withColumn("day", _tick_day())
 
 
+def trade_table(spark: SparkSession, path: str) -> MergedTable:
+    """The stored trades at ``path``, partitioned by trade day."""
+    return MergedTable(spark, path, "day", ["trade_id"], _resolve_trades)
+
+
 def _apply_tick_batch(table: KeyedTable, batch_rows: DataFrame, progress: dict | None = None) -> None:
     """Upsert one batch of prints."""
     rows = batch_rows.select(*TK.TICK_COLUMNS).withColumn("day", _tick_day())
@@ -185,21 +193,48 @@ def tick_upsert(
 
     Batches are taken in increasing ``received_at``. A row replaces the stored
     trade when it is later, or equally late and greater in
-    ``(ticker, ts, price, size)``. The table is partitioned by trade day; each
-    batch rewrites only the days of its prints and of the versions they
-    replace. A restart skips finished batches, unless prints were added to them.
+    ``(ticker, ts, price, size)``. Batches are appended as they are and merged
+    now and then (see :mod:`crossmark.sources.merged_table`), so a batch never
+    searches the stored trades. A restart skips finished batches, unless prints were added to them.
     """
     if table_path is None:
         table_path = fresh_dir(spark, "tick-table")
-    table = KeyedTable(spark, table_path, "day")
+    table = trade_table(spark, table_path)
     ticks = tables.ticks(spark, base)
-    _tick_batches(ticks, table.progress(), batch, lambda rows, progress: _apply_tick_batch(table, rows, progress))
+
+    def append(rows: DataFrame, progress: dict) -> None:
+        table.append(rows.select(*TK.TICK_COLUMNS).withColumn("day", _tick_day()), progress)
+
+    _tick_batches(ticks, table.progress(), batch, append)
     out = table.read()
     if out is None:
         return tables.ticks(spark, base).select(*TK.TICK_COLUMNS).limit(0)
     return out.select(*TK.TICK_COLUMNS)
 
 
+def stored_lookback_signals(
+    spark: SparkSession,
+    base: str,
+    table_path: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    days: int = 5,
+) -> DataFrame:
+    """Signals over the ``days`` before ``as_of`` from the stored trades, after new prints have been taken in.
+
+    The trade table is partitioned by day and holds one version of each trade,
+    so only the days asked for are read, however long the history is.
+    """
+    table_path = table_path or fresh_dir(spark, "tick-table")
+    tick_upsert(spark, base, table_path)
+    table = trade_table(spark, table_path)
+    table.merge()
+    first = (as_of - dt.timedelta(days=days)).date()
+    trades = table.read([first + dt.timedelta(days=i) for i in range(days + 1)])
+    if trades is None:
+        trades = tables.ticks(spark, base).limit(0)
+    return S.label(B.lookback(B.to_bars(TK.valid_trades(trades)), as_of, days))
+
+
 def tick_bars_incremental(
     spark: SparkSession, base: str, table_path: str | None = None, batch: dt.timedelta = dt.timedelta(days=5)
 ) -> DataFrame:
@@ -286,12 +321,12 @@ def history_upsert(
     in a later batch. Within the table the
     row of the run with the greatest ``(run_ts, run_id)`` wins, and within a
     run the last row in signal order, so merging a run again or merging runs
-    out of order leaves the same table. The table is partitioned by bar day;
-    a batch rewrites only the days its runs cover.
+    out of order leaves the same table. Batches are appended and merged into a base
+    now and then, so the newest versions are read without every run's rows.
     """
     if table_path is None:
         table_path = fresh_dir(spark, "history")
-    table = KeyedTable(spark, table_path, "day")
+    table = MergedTable(spark, table_path, "day", ["ticker", "datetime"], _resolve_history)
 
     def signals(chosen: DataFrame) -> DataFrame:
         rows = FJ.all_run_signals(spark, base, period, chosen=chosen).withColumn("day", F.to_date("datetime"))
@@ -308,10 +343,7 @@ def history_upsert(
             break
         n += 1
         chosen = pending.filter(F.col("started_at") < utc_instant(_grid_end(start, batch)))
-        signals(chosen).write.mode("overwrite").parquet(f"{table_path}/labelled/batch={n}")
-        updates = spark.read.parquet(f"{table_path}/labelled/batch={n}")
-        touched = [r["day"] for r in updates.select("day").distinct().collect()]
-        table.upsert(updates, touched, _resolve_history)
+        table.append(signals(chosen))
         done.add(chosen, n)
     out = table.read()
     cols = SIGNAL_COLUMNS + ["run_id", "run_ts"]
