@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crossmark.llm.storage import Workspace
 
-_BLOCK_STEP = np.log(1.05)
+_BLOCK_STEP = np.log(1.25)
 _FILTER_BITS = 25
 
 
@@ -71,44 +71,63 @@ def _can_reach(percent: int, a: str, b: str) -> Column:
     return rest * (100 + percent) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def linked_groups(work: Workspace, index: DataFrame, percent: int, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    work: Workspace,
+    index: DataFrame,
+    percent: int,
+    check: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """``id, component`` for every item that has a link.
 
     ``index`` has ``key, id, size, pos``: the item's size, and how much of it lies
     before the key. Two items can be linked only if they share a key from which on
     ``percent`` similarity can be reached. ``check`` takes candidate pairs
-    ``(a, b)`` and returns those that are links.
+    ``(a, b)`` and returns those that are links. ``may_link`` is a cheap test of two
+    values of an additional column ``sketch``; pairs that fail it never reach ``check``.
     """
     ordered = Window.partitionBy("key").orderBy("pos", "id")
-    item = F.struct("id", "size", "pos")
+    item = F.struct("id", "size", "pos", *(["sketch"] if may_link else []))
+
+    def possible(one: str, other: str) -> Column:
+        reach = _can_reach(percent, one, other)
+        return reach & may_link(F.col(f"{one}.sketch"), F.col(f"{other}.sketch")) if may_link else reach
+
+    is_head = F.col("head.id") == F.col("item.id")
+    # a list of two has one pair, so it is done with once that pair has been checked
+    done = F.when(is_head, F.col("second").isNull()).otherwise((F.col("before") == F.col("head.id")) & F.col("after").isNull())
     lists = work.store(
         index.withColumns(
             {
                 "head": F.first(item).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
                 "before": F.lag("id").over(ordered),
                 "after": F.lead("id").over(ordered),
+                "second": F.lead("id", 2).over(ordered),
+                "item": item,
             }
         )
         .where(F.col("before").isNull() | (F.col("before") != F.col("id")))  # copies of a set fill one place
-        .where((F.col("head.id") != F.col("id")) | (F.col("after") != F.col("id")))
-        .select("key", item.alias("item"), "head")
+        .where(~is_head | (F.col("after") != F.col("id")))
+        .select("key", "item", F.col("head.id").alias("head_id"), (~is_head & possible("item", "head")).alias("try"), done.alias("done"))
+        .where("try OR NOT done")
     )
-    to_head = lists.where((F.col("head.id") != F.col("item.id")) & _can_reach(percent, "item", "head"))
-    tried = to_head.select(F.least("item.id", "head.id").alias("a"), F.greatest("item.id", "head.id").alias("b")).distinct()
+    to_head = lists.where("try")
+    tried = to_head.select(F.least("item.id", "head_id").alias("a"), F.greatest("item.id", "head_id").alias("b")).distinct()
     links = work.store(check(tried))
     groups = connected_components(work, links)
 
     of_item = groups.select(F.col("id").alias("item_id"), F.col("component").alias("item_group"))
     of_head = groups.select(F.col("id").alias("head_id"), F.col("component").alias("head_group"))
     grouped = (
-        lists.join(of_item, F.col("item.id") == F.col("item_id"), "left")
-        .join(of_head, F.col("head.id") == F.col("head_id"), "left")
+        lists.where("NOT done")
+        .join(of_item, F.col("item.id") == F.col("item_id"), "left")
+        .join(of_head, "head_id", "left")
         .select(
             "key",
             "item",
-            F.col("head.id").alias("head_id"),
+            "head_id",
             F.coalesce("item_group", "item.id").alias("group"),
-            F.coalesce("head_group", "head.id").alias("head_group"),
+            F.coalesce("head_group", "head_id").alias("head_group"),
         )
     )
     grouped = work.store(grouped)
@@ -125,7 +144,7 @@ def linked_groups(work: Workspace, index: DataFrame, percent: int, check: Callab
         asking.join(blocks, ["key", "block"])
         .where(F.col("one_group") != F.col("other_group"))
         .where(F.col("other.id") != F.col("head_id"))
-        .where(_can_reach(percent, "one", "other"))
+        .where(possible("one", "other"))
         .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
         .distinct()
     )

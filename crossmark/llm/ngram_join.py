@@ -21,7 +21,8 @@ from crossmark.llm.hashing import mix, shingle_hashes, small_batches, utf8, word
 from crossmark.llm.linking import IdFilter, linked_groups, with_texts
 from crossmark.llm.storage import Workspace
 
-_COUNT_BITS = 20
+_COUNT_BITS = 22
+_SKETCH_BITS = 1024
 _SLICES = 64
 
 
@@ -34,11 +35,34 @@ def _set_id(members: np.ndarray) -> int:
     return int(mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64)) if len(members) else 0
 
 
+def _sketch(members: np.ndarray) -> bytes:
+    """For each of ``_SKETCH_BITS`` places whether an odd number of members falls there.
+
+    A member that only one of two sets has changes one bit, so the sets differ in at least as
+    many members as their sketches differ in bits.
+    """
+    return np.packbits(np.bincount((members % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1).tobytes()
+
+
+def _near_enough(percent: int):
+    """Those pairs whose sketches don't rule out the similarity."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u8").reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b")]
+                apart = np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int64)
+                members = batch.column("size_a").to_numpy().astype(np.int64) + batch.column("size_b").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= members * (100 - percent)))
+
+    return scan
+
+
 def _facts_and_counts(words: int):
-    """Each document's set size and set id; after them the task's member counts, in slices."""
+    """Each document's set size, set id and sketch; after them the task's member counts, in slices."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "size", "set_id", "slice", "counts"]
+        names = ["key", "size", "set_id", "sketch", "slice", "counts"]
         counts, key_type = np.zeros(1 << _COUNT_BITS, np.uint32), None
         for batch in batches:
             key_type = batch.column("key").type
@@ -52,18 +76,20 @@ def _facts_and_counts(words: int):
                         part.column("key"),
                         pa.array([len(s) for s in sets], pa.int32()),
                         pa.array([_set_id(s) for s in sets], pa.int64()),
+                        pa.array([_sketch(s) for s in sets], pa.binary()),
                         pa.nulls(n, pa.int32()),
                         pa.nulls(n, pa.binary()),
                     ],
                     names,
                 )
         if key_type is not None:
-            slices = [x.tobytes() for x in counts.reshape(_SLICES, -1)]
+            slices = [x.tobytes() for x in np.minimum(counts, 255).astype(np.uint8).reshape(_SLICES, -1)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.nulls(_SLICES, key_type),
                     pa.nulls(_SLICES, pa.int32()),
                     pa.nulls(_SLICES, pa.int64()),
+                    pa.nulls(_SLICES, pa.binary()),
                     pa.array(range(_SLICES), pa.int32()),
                     pa.array(slices, pa.binary()),
                 ],
@@ -77,7 +103,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, part in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-            part = np.frombuffer(part.as_buffer(), np.uint32).astype(np.uint64)
+            part = np.frombuffer(part.as_buffer(), np.uint8).astype(np.uint64)
             total[k] = total[k] + part if k in total else part
     classes = [np.minimum(2 * np.log2(1.0 + x), 127).astype(np.uint8).tobytes() for x in total.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(classes, pa.binary())], ["slice", "classes"])
@@ -143,7 +169,7 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90, key: s
     work = Workspace(documents.sparkSession, "ngram-join")
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     scanned = work.store(
-        rows.mapInArrow(_facts_and_counts(words), "key long, size int, set_id long, slice int, counts binary")
+        rows.mapInArrow(_facts_and_counts(words), "key long, size int, set_id long, sketch binary, slice int, counts binary")
     )
     sums = scanned.where("slice is not null").select("slice", "counts").repartition(_SLICES, "slice")
     classes = np.zeros((_SLICES, (1 << _COUNT_BITS) // _SLICES), np.uint8)
@@ -152,10 +178,14 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90, key: s
     classes = classes.ravel()
     facts = scanned.where("slice is null").select("key", "size", "set_id")
     holders = work.store(facts.where("size > 0").groupBy("set_id").agg(F.min("key").alias("key")))
+    sketches = scanned.where("size > 0").select("set_id", "size", "sketch").dropDuplicates(["set_id"])
     index = rows.select("text").mapInArrow(_index_rows(words, percent, classes), "key long, id long, size int, pos int")
 
     def check(pairs: DataFrame) -> DataFrame:
-        pairs = work.store(pairs)
+        for side in ("a", "b"):
+            of_side = sketches.select(*(F.col(c).alias(n) for c, n in (("set_id", side), ("size", f"size_{side}"), ("sketch", f"sketch_{side}"))))
+            pairs = pairs.join(of_side, side)
+        pairs = work.store(pairs.mapInArrow(_near_enough(percent), "a long, b long"))
         asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         asked = work.store(holders.join(asked, "set_id"))
         near = IdFilter(asked.select(F.xxhash64("key").alias("place")))
