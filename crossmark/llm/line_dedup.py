@@ -3,13 +3,14 @@
 Lines are compared in a normal form: lower case, digits as 0, no ASCII
 punctuation, single spaces. Equal lines meet by a hash. Similar ones still share
 many runs of 12 bytes, whether a few whole words or single letters were changed.
-Each line is listed under 12 of its runs, the first ones in 12 fixed random
-orders (MinHash); lines that share one are compared, and are links if their edit
+Each line is listed under 6 of its runs, the first ones in 6 fixed random
+orders (MinHash). It is listed with its SimHash of three-byte runs: lines that share a key are compared
+only if these differ in few bits, and are links if their edit
 similarity is high enough. One occurrence of each connected group of lines stays.
 
 Meeting is a matter of chance: lines with some changed words are missed very
 rarely, those with as many typing errors as 90 % similarity allows, spread over
-all words, in one case of ten if long and in one of four if very short.
+all words, more often.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,7 +32,10 @@ from crossmark.llm.storage import Workspace
 #: Bytes of the runs that similar lines share: long enough to be rare in other lines.
 RUN = 12
 #: Runs under which a line is listed. More find more of the lines with many scattered changes.
-KEYS = 12
+KEYS = 6
+#: Bits in which the SimHashes of similar lines may differ, of 64.
+PRINT_RADIUS = 20
+_PLACES = 1024
 #: Lines with fewer words and fewer letters are common phrases rather than copied passages, and always stay.
 #: Letters count because some scripts have no spaces; digits don't, as lines of figures look alike in normal form.
 LEAST_WORDS, LEAST_LETTERS = 5, 12
@@ -70,6 +74,17 @@ def run_keys(lines: list[bytes]) -> np.ndarray:
     return mix(out ^ orders).view(np.int64)
 
 
+def line_prints(lines: list[bytes]) -> np.ndarray:
+    """A 64-bit SimHash of each line's different runs of three bytes."""
+    sides = np.unpackbits(mix(np.arange(1, _PLACES + 1, dtype=np.uint64)).view(np.uint8).reshape(-1, 8), axis=1)
+    raw = np.frombuffer(b"\0\0".join(lines) + bytes(4), np.uint8).astype(np.uint32)
+    row = np.repeat(np.arange(len(lines)), [len(x) + 2 for x in lines])
+    runs = (raw[:-2] | raw[1:-1] << 8 | raw[2:] << 16) * np.uint32(2654435761) >> np.uint32(22)
+    found = np.zeros((len(lines), _PLACES), np.float32)
+    found[row, runs[: len(row)]] = 1
+    return np.packbits(found @ (2 * sides.astype(np.float32) - 1) > 0, axis=1).view("<i8").ravel()
+
+
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether at most ``most`` inserted, deleted or replaced characters turn ``a`` into ``b``.
 
@@ -106,7 +121,7 @@ def within_edits(a: str, b: str, most: int) -> bool:
 
 
 def _scan_lines(least_words: int):
-    """Every judged line with its id; the first time a task meets an id, also size and normal form."""
+    """Every judged line with its id; the first time a task meets an id, also size, keys and SimHash."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -123,33 +138,45 @@ def _scan_lines(least_words: int):
                             where.append(len(ids) - 1)
                             fresh.append(line)
                 sizes = np.zeros(len(ids), np.int32)
-                forms: list[bytes | None] = [None] * len(ids)
-                for place, line in zip(where, fresh):
-                    forms[place] = line
-                sizes[where] = [len(x.decode()) for x in fresh]
+                prints, count = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int32)
+                keys = np.zeros((0, KEYS), np.int64)
+                if fresh:
+                    sizes[where] = [len(x.decode()) for x in fresh]
+                    count[where] = KEYS
+                    keys = run_keys(fresh)
+                    prints[where] = np.concatenate([line_prints(fresh[i : i + 1000]) for i in range(0, len(fresh), 1000)])
+                ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(count, dtype=np.int32)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("key").take(pa.array(rows, pa.int64())),
                         pa.array(numbers, pa.int32()),
                         pa.array(ids, pa.int64()),
                         pa.array(sizes),
-                        pa.array(forms, pa.binary()).cast(pa.string()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
+                        pa.array(prints),
                     ],
-                    ["key", "line", "id", "size", "form"],
+                    ["key", "line", "id", "size", "keys", "sketch"],
                 )
 
     return scan
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's id and size under each of its keys."""
-    for batch in batches:
-        for part in small_batches(batch, "form", 1 << 21):
-            keys = run_keys([x.encode() for x in part.column("form").to_pylist()])
-            of = pa.array(np.repeat(np.arange(len(keys)), KEYS))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), part.column("id").take(of), part.column("size").take(of)], ["key", "id", "size"]
-            )
+def _forms(least_words: int, asked: IdFilter):
+    """The normal forms of those lines whose ids are ``asked`` for, once per task."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for part in small_batches(batch, "text", 1 << 21):
+                lines = [x for value in part.column("text") for _, x in normal_lines(value.as_py(), least_words)]
+                ids = np.array([_line_id(x) for x in lines], np.int64)
+                chosen = {i: lines[at] for at, i in zip(np.flatnonzero(asked.passes(ids)).tolist(), ids[asked.passes(ids)].tolist())}
+                fresh = [i for i in chosen if i not in seen]
+                seen.update(fresh)
+                forms = pa.array([chosen[i] for i in fresh], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.int64()), forms], ["id", "text"])
+
+    return scan
 
 
 def trigram_table(texts: list[str]) -> np.ndarray:
@@ -208,27 +235,25 @@ def repeated_lines(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text")
     )
     lines = work.store(
-        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, form string")
+        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, keys array<long>, sketch long")
     )
-    firsts = lines.where("size > 0").select("id", "size", "form")
-    index = firsts.mapInArrow(_listed, "key long, id long, size int").withColumn("pos", F.lit(0))
+    different = lines.where("size > 0").dropDuplicates(["id"])
+    index = different.select(F.explode("keys").alias("key"), "id", "size", F.lit(0).alias("pos"), "sketch")
     checked: list[DataFrame] = []
 
     def check(pairs: DataFrame) -> DataFrame:
         pairs = work.store(pairs)
         work.drop(*checked)  # the links of the call before are stored by now
         asked = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-
-        @F.arrow_udf("boolean")
-        def wanted(ids: pa.Array) -> pa.Array:
-            return pa.array(asked.passes(ids.to_numpy()))
-
-        forms = lines.where("size > 0").select("id", F.col("form").alias("text"))
-        texts = work.store(forms.where(wanted("id")).dropDuplicates(["id"]))
+        forms = rows.select("text").mapInArrow(_forms(least_words, asked), "id long, text string")
+        texts = work.store(forms.dropDuplicates(["id"]))
         checked[:] = [pairs, texts]
         return with_texts(pairs, texts).mapInArrow(_alike(percent), "a long, b long")
 
-    groups = linked_groups(work, index, percent, check)
+    def may_link(one: Column, other: Column) -> Column:
+        return F.bit_count(one.bitwiseXOR(other)) <= PRINT_RADIUS
+
+    groups = linked_groups(work, index, percent, check, may_link)
     placed = lines.select("key", "line", "id").join(groups, "id", "left")
     placed = placed.select(F.struct("key", "line").alias("place"), F.coalesce("component", "id").alias("group"))
     stays = placed.groupBy("group").agg(F.min("place").alias("place"))

@@ -298,3 +298,18 @@ def test_empty_tables(spark, odd_texts):
         score_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))),
     ):
         assert result.count() == 0
+
+
+def test_long_white_space_is_encoded_past_the_matcher():
+    enc = byte_bpe.encoding(byte_bpe.read_ranks())
+    for gap in (" " * 1500, "\n" * 1200 + " " * 900, "  \t" * 700):
+        for text in (f"one{gap}two", f"{gap}two", f"one{gap}", f"a{gap}.{gap}b", gap):
+            assert byte_bpe.encode_text(enc, text, 400).tolist() == enc.encode_ordinary(text)
+    text = "a" + " " * 2_000_000 + "b"
+    ids = byte_bpe.encode_text(enc, text)
+    assert byte_bpe.decode_ids(enc, ids) == text.encode()
+
+
+def test_a_zero_character_is_part_of_its_word():
+    hashes, first = word_hashes(*utf8(pa.array(["a\0b c", "a b c"])))
+    assert first.tolist() == [0, 2, 5] and hashes[1] == hashes[4]
