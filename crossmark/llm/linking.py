@@ -131,6 +131,7 @@ def linked_groups(
         )
     )
     grouped = work.store(grouped)
+    work.drop(lists)
     apart = grouped.where("group <> head_group")
     size, pos = F.col("item.size").cast("double"), F.col("item.pos")
     least = size * (percent / 100 - 1e-9)
@@ -149,7 +150,7 @@ def linked_groups(
         .distinct()
     )
     more = work.store(check(pairs))
-    work.drop(lists, grouped)
+    work.drop(grouped)
     if more.isEmpty():
         return groups
     return connected_components(work, links.unionByName(more))
