@@ -34,6 +34,8 @@ from crossmark.schemas import BUY, HOLD, NEUTRO, SELL
 
 #: Internal exact frame columns kept by ``keep_exact=True``.
 SUM_COL, COUNT_COL = "_frame_sum", "_frame_n"
+#: The sign of ``close - mms``, kept by ``keep_side=True``.
+SIDE_COL = "_side"
 
 
 def _order(order: Sequence[str | Column]) -> list[Column]:
@@ -67,7 +69,7 @@ def _label_wide(
 ) -> DataFrame:
     """Label every bar for each period in ``periods`` with one shared window spec.
 
-    Adds ``_frame_sum_<p>``, ``_frame_n_<p>``, ``mms_<p>`` and ``status_<p>``.
+    Adds ``_frame_sum_<p>``, ``_frame_n_<p>``, ``_side_<p>``, ``mms_<p>`` and ``status_<p>``.
     """
     if not periods or min(periods) < 1 or min_periods < 1:
         raise ValueError("periods and min_periods must be at least 1")
@@ -118,7 +120,7 @@ def _label_wide(
             .otherwise(F.lit(HOLD))
             .alias(f"status_{k}")
         )
-    spent = [f"{name}_{k}" for k in periods for name in ("_side", "_inexact", "_mean", "_multiples", "_whole", SUM_COL)]
+    spent = [f"{name}_{k}" for k in periods for name in ("_inexact", "_mean", "_multiples", "_whole", SUM_COL)]
     labelled = sided.select("*", *status_cols).drop("_last", "_unit", "_multiple", *spent)
     return labelled.withColumnsRenamed({f"_total_{k}": f"{SUM_COL}_{k}" for k in periods})
 
@@ -131,6 +133,7 @@ def label(
     order: Sequence[str | Column] = ("datetime",),
     last_label: str = NEUTRO,
     keep_exact: bool = False,
+    keep_side: bool = False,
 ) -> DataFrame:
     """Add ``mms`` and ``status`` to ``bars`` by the crossover rule.
 
@@ -143,13 +146,19 @@ def label(
     label of a series' last bar when it is not a cross (``HOLD`` for outputs
     that are appended while the series grows).
     With ``keep_exact`` the exact frame sum and count stay as ``_frame_sum``
-    and ``_frame_n`` (see :func:`exact_mean`).
+    and ``_frame_n`` (see :func:`exact_mean`). With ``keep_side`` the exact sign of
+    ``close - mms`` stays as ``_side``.
     """
     wide = _label_wide(bars, [period], min_periods, keys, order, last_label)
     k = period
     out = wide.withColumnsRenamed(
-        {f"mms_{k}": "mms", f"status_{k}": "status", f"{SUM_COL}_{k}": SUM_COL, f"{COUNT_COL}_{k}": COUNT_COL}
+        {
+            f"mms_{k}": "mms", f"status_{k}": "status", f"{SIDE_COL}_{k}": SIDE_COL,
+            f"{SUM_COL}_{k}": SUM_COL, f"{COUNT_COL}_{k}": COUNT_COL,
+        }
     )
+    if not keep_side:
+        out = out.drop(SIDE_COL)
     if not keep_exact:
         out = out.drop(SUM_COL, COUNT_COL)
     return out

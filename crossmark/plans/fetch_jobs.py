@@ -240,7 +240,8 @@ def compact_alerts_run(
 
     One row per ticker: its last row in the run's signal order, NEUTRO shown as
     HOLD, the exact mean rounded half up to two decimals, and the period. The
-    file is ``alerts_<stamp>.csv`` with ISO timestamps (``T`` separator).
+    file is ``alerts_<stamp>.csv`` with ISO timestamps (``T`` separator); the rows are computed
+    once, into the table ``alerts-table`` beside it, which is returned.
     """
     if run_id is None:
         run_id = latest_fetched_run(spark, base)
@@ -262,16 +263,18 @@ def compact_alerts_run(
             F.lit(int(period)).alias("periodo_mms"),
         )
     )
-    if not alerts.isEmpty():
+    alerts.write.mode("overwrite").parquet(f"{base_path}/alerts-table")
+    made = spark.read.parquet(f"{base_path}/alerts-table")
+    if not made.isEmpty():
         stamp = tables.runs(spark, base).filter(F.col("run_id") == run_id).select(stamp_of("started_at", zone)).first()[0]
         (
-            alerts.orderBy("ticker")
+            made.orderBy("ticker")
             .write.mode("overwrite")
             .option("header", True)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
             .csv(f"{base_path}/alerts_{stamp}.csv")
         )
-    return alerts
+    return made
 
 
 def snapshot_backfill(

@@ -108,19 +108,47 @@ SELECT r.run_id, coalesce(p.n_clean, 0) AS rows_processed, coalesce(p.n_bars, 0)
 FROM runs r LEFT JOIN per_run p USING (run_id)"""
 )
 
-HISTORY_SIGNALS_SQL = (
-    "WITH"
-    + _CLASSIFIED
-    + ","
-    + _ELEMENTS
-    + f""",
+_HISTORY = (
+    """
 newest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, datetime ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS rn
     FROM clean_bars WHERE datetime IS NOT NULL) WHERE rn = 1
 ),"""
     + signal_rule_cte("newest")
-    + f"\nSELECT {_BAR}, mms, status FROM signals"
+)
+
+HISTORY_SIGNALS_SQL = "WITH" + _CLASSIFIED + "," + _ELEMENTS + "," + _HISTORY + f"\nSELECT {_BAR}, mms, status FROM signals"
+
+DASHBOARD_OVERVIEW_SQL = (
+    "WITH"
+    + _CLASSIFIED
+    + ","
+    + _ELEMENTS
+    + ","
+    + _HISTORY
+    + """
+SELECT ticker, count(*) AS bars, max(datetime) AS datetime, arg_max(close, datetime) AS close, arg_max(mms, datetime) AS mms,
+       replace(arg_max(status, datetime), 'NEUTRO', 'HOLD') AS status,
+       arg_max(status, datetime) FILTER (status IN ('BUY', 'SELL')) AS alert,
+       max(datetime) FILTER (status IN ('BUY', 'SELL')) AS alert_datetime,
+       avg(abs(close - mms)) AS mae, sqrt(avg((close - mms) * (close - mms))) AS rmse
+FROM signals GROUP BY ticker"""
+)
+
+ALERT_CONFIRMATION_SQL = (
+    "WITH"
+    + _CLASSIFIED
+    + ","
+    + _RUN_SIGNALS
+    + ","
+    + _HISTORY
+    + """
+SELECT r.run_id, r.ticker, r.datetime, r.status, r.close,
+       r.datetime + INTERVAL 30 MINUTE > timezone('UTC', r.fetched_at) AS forming,
+       replace(s.status, 'NEUTRO', 'HOLD') AS final_status, s.close AS final_close,
+       replace(s.status, 'NEUTRO', 'HOLD') = r.status AS held
+FROM run_sig r LEFT JOIN signals s USING (ticker, datetime) WHERE r.is_last AND r.status IN ('BUY', 'SELL')"""
 )
 
 HISTORY_LATEST_SQL = (

@@ -21,6 +21,7 @@ from crossmark.operators import signals as S
 from crossmark.operators import ticks as TK
 from crossmark.session import fresh_dir
 from crossmark.sources import tables
+from crossmark.streaming import bar_signals as BS
 
 #: Default cut-off of the lookback jobs (zone-less UTC).
 DEFAULT_AS_OF = dt.datetime(2026, 3, 20, 0, 0, 0)
@@ -121,6 +122,21 @@ def crossover_backtest(spark: SparkSession, base: str, path: str | None = None,
     return BT.summary(found)
 
 
+def walk_forward_backtest(spark: SparkSession, base: str, periods=(10, 20, 50)) -> DataFrame:
+    """Each ticker's growth per week with the average length that earned most in its week before."""
+    return BT.walk_forward(multi_period_signals(spark, base, periods))
+
+
+def portfolio_backtest(spark: SparkSession, base: str, period: int = 20) -> DataFrame:
+    """The daily worth of a portfolio that trades every ticker's signals, against holding everything."""
+    return BT.portfolio(signals(spark, base, period))
+
+
+def market_breadth(spark: SparkSession, base: str, period: int = 20) -> DataFrame:
+    """How much of the market trades above its own average at each half hour, from the feed of finished bars."""
+    return R.breadth(BS.label_newest(tables.read_table(spark, base, "bar_feed"), period, keep_side=True))
+
+
 def daily_signals(spark: SparkSession, base: str, period: int = 20) -> DataFrame:
     """The rule on daily bars: a 20-trading-day average of the daily close."""
     return S.label(ohlcv_bars(spark, base, minutes=1440), period)

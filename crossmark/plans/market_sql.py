@@ -295,3 +295,32 @@ bars AS (SELECT * FROM all_bars WHERE ticker IN (SELECT ticker FROM members)
     + signal_rule_cte("bars")
     + f"\nSELECT {_SIG_COLS} FROM signals"
 )
+
+DESK_ALERTS_SQL = (
+    _SIGNALS_WITH
+    + f""",
+fired AS (SELECT *, timezone('UTC', datetime + INTERVAL 30 MINUTE) AS fired_at FROM signals WHERE status IN ('BUY', 'SELL'))
+SELECT DISTINCT e.list_name, s.ticker, s.datetime, s.fired_at, s.status, s.close, s.mms
+FROM fired s JOIN (SELECT list_name, {_NORM} AS ticker, added_at, removed_at FROM watchlist_entries) e
+  ON e.ticker = s.ticker AND e.added_at <= s.fired_at AND (e.removed_at IS NULL OR e.removed_at > s.fired_at)"""
+)
+
+#: Looks up every ticker's latest bar at every bar time.
+MARKET_BREADTH_SQL = (
+    """WITH
+bars AS (
+  SELECT ticker, timezone('UTC', bar_start) AS datetime, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, bar_start ORDER BY received_at DESC, delivery_id DESC) AS rn
+    FROM bar_feed WHERE close IS NOT NULL AND isfinite(close)) WHERE rn = 1
+),"""
+    + signal_rule_cte("bars")
+    + """,
+times AS (SELECT datetime, count(*) FILTER (status = 'BUY') AS buys, count(*) FILTER (status = 'SELL') AS sells FROM signals GROUP BY 1),
+positions AS (
+  SELECT t.datetime, s.ticker, arg_max(s.side, s.datetime) AS side
+  FROM times t JOIN signals s ON s.datetime <= t.datetime GROUP BY 1, 2
+)
+SELECT datetime, count(*) AS tickers, count(*) FILTER (side > 0) AS above, count(*) FILTER (side < 0) AS below,
+       count(*) FILTER (side = 0) AS level, any_value(buys) AS buys, any_value(sells) AS sells
+FROM positions JOIN times USING (datetime) GROUP BY datetime"""
+)

@@ -29,7 +29,8 @@ _STAMP = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})"
 _RUN = r"((?:_run-?\d+)?)"
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """NaN in any column as null, as a snapshot stores it."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
@@ -41,7 +42,7 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
 
 def snapshot_rows(signals: DataFrame) -> DataFrame:
     """The snapshot columns of a labelled table, NaN turned into null."""
-    return _nan_to_null(signals.select(*SIGNAL_COLUMNS))
+    return nan_to_null(signals.select(*SIGNAL_COLUMNS))
 
 
 def write_snapshot(signals: DataFrame, path: str, sort: bool = True) -> None:
@@ -74,7 +75,7 @@ def write_run_snapshots(signals: DataFrame, names: list[str], base_path: str) ->
     if len(set(names)) < len(names):
         raise ValueError("two runs would write the same snapshot")
     spark = signals.sparkSession
-    rows = _nan_to_null(signals.select("snapshot", *SIGNAL_COLUMNS))
+    rows = nan_to_null(signals.select("snapshot", *SIGNAL_COLUMNS))
     # An explicit count keeps adaptive execution from coalescing a small result into one
     # task that would then write every run's folder in turn. Ranges of tickers let several
     # tasks write one run's folder, each its own part of the order.

@@ -28,6 +28,11 @@ def newest(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def label_newest(deliveries: DataFrame, period: int = 20, keep_side: bool = False) -> DataFrame:
+    """The newest version of every delivered bar, labelled."""
+    return S.label(newest(deliveries).withColumn("datetime", utc_wall("bar_start")), period, keep_side=keep_side)
+
+
 class BarSignalSink:
     """``foreachBatch`` handler over bar deliveries; :meth:`signals` reads the labels."""
 
@@ -43,5 +48,4 @@ class BarSignalSink:
         stored = [p for p in stored if path_exists(self.spark, f"{p}/_SUCCESS")]
         if not stored:
             return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        bars = newest(self.spark.read.parquet(*stored)).withColumn("datetime", utc_wall("bar_start"))
-        return S.label(bars, self.period).select(*SIGNAL_COLUMNS)
+        return label_newest(self.spark.read.parquet(*stored), self.period).select(*SIGNAL_COLUMNS)
