@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossmark.session import delete_own, fresh_dir
 
+#: Lets Spark remove the shuffle files of a query once it has finished.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A new folder under ``spark.checkpoint.dir`` for the tables of one operator run.
 
     A stored table cuts the lineage: a lost executor costs only the tasks of the
-    running step, and a table that several steps read is computed once.
+    running step, and a table that several steps read is computed once. The shuffle files of a
+    step are removed when its table is written, since nothing can need them again.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -23,7 +27,12 @@ class Workspace:
         """Write ``df`` as Parquet and return the written table."""
         self._made += 1
         path = f"{self.path}/{self._made:03d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.stored_at = path
         return stored
