@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ RUN = 12
 KEYS = 6
 #: Bits in which the SimHashes of similar lines may differ, of 64.
 PRINT_RADIUS = 20
+#: Shares in which pairs meet their texts, one after another: only one share's texts lie on disk at a time.
+PASSES = 4
 _PLACES = 1024
 #: Lines with fewer words and fewer letters are common phrases rather than copied passages, and always stay.
 #: Letters count because some scripts have no spaces; digits don't, as lines of figures look alike in normal form.
@@ -247,8 +250,10 @@ def repeated_lines(
         asked = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
         forms = rows.select("text").mapInArrow(_forms(least_words, asked), "id long, text string")
         texts = work.store(forms.dropDuplicates(["id"]))
-        checked[:] = [pairs, texts]
-        return with_texts(pairs, texts).mapInArrow(_alike(percent), "a long, b long")
+        shares = (pairs.where(F.pmod("a", F.lit(PASSES)) == i) for i in range(PASSES))
+        alike = [work.store(with_texts(share, texts).mapInArrow(_alike(percent), "a long, b long")) for share in shares]
+        checked[:] = [pairs, texts, *alike]
+        return reduce(DataFrame.unionByName, alike)
 
     def may_link(one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)) <= PRINT_RADIUS
