@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossmark.schemas import BAR_SCHEMA
-from crossmark.session import fresh_dir, is_dir
+from crossmark.session import fresh_dir, is_dir, path_exists
+from crossmark.sources import quote_source as QS
 from crossmark.sources import tables
+from crossmark.streaming import alert_notices as AN
 from crossmark.streaming import payload_signals as PS
 from crossmark.streaming.bar_signals import BarSignalSink
 from crossmark.streaming import tick_bars as TB
@@ -108,3 +110,26 @@ def run_bar_stream(deliveries: DataFrame, path: str, period: int = 20) -> DataFr
 def stream_bar_signals(spark: SparkSession, base: str, path: str | None = None, period: int = 20) -> DataFrame:
     """Labels over a feed of finished bars, revised by late and corrected ones."""
     return run_bar_stream(table_stream(spark, base, "bar_feed"), path or fresh_dir(spark, "bar-stream"), period)
+
+
+def run_alert_notices(spark: SparkSession, polls: str, path: str, period: int = 20) -> DataFrame:
+    """Follow the recorded ``polls`` as far as they go; returns all notices so far, which lie in ``<path>/notices``."""
+    QS.install(spark)
+    notices = AN.alert_notices(spark.readStream.format("quotes").option("recorded", polls).load(), period)
+    query = (
+        notices.writeStream.format("parquet")
+        .option("path", f"{path}/notices")
+        .option("checkpointLocation", f"{path}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(notices.schema).parquet(f"{path}/notices")
+
+
+def live_alerts(spark: SparkSession, base: str, path: str | None = None, period: int = 20) -> DataFrame:
+    """Notices of every alert that a polled quote raises, changes or withdraws, from the stored payloads as answers."""
+    path = path or fresh_dir(spark, "live-alerts")
+    if not path_exists(spark, f"{path}/polls/{1:09d}/_SUCCESS"):
+        QS.record_poll(tables.quote_payloads(spark, base), f"{path}/polls", 1)
+    return run_alert_notices(spark, f"{path}/polls", path, period)

@@ -16,6 +16,11 @@ ticker). With ``recorded``, a folder written by :func:`record`, the answers come
 there instead of the network. Other transports subclass :class:`QuoteSource` with their
 own ``fetch`` and another ``name``; the class travels to the executors with
 the reader.
+
+``spark.readStream.format("quotes")`` polls all tickers again every ``every`` seconds (default
+60). Its offset is the number of the poll, counted by the clock, so a query that was stopped goes on with the
+next poll. With ``recorded``, a folder of polls written by :func:`record_poll`, it gives those answers
+with their own ids and times, each poll once.
 """
 
 from __future__ import annotations
@@ -30,11 +35,12 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 SCHEMA = "request long, ticker string, fetched_at timestamp, tries int, http_status int, body string, error string"
 RATE_LIMIT = 429
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 Fetch = Callable[[str, dict], tuple[int | None, str | None, str | None]]
 
@@ -112,6 +118,13 @@ def _recorded_requests(path: str) -> Iterator[tuple[int, str, Iterator[tuple]]]:
             yield request, ticker, ((r["http_status"], r["body"], r["error"]) for r in group)
 
 
+def record_poll(payloads: DataFrame, path: str, number: int) -> None:
+    """Store ``payloads`` as poll ``number`` (from 1) of the polls under ``path``; later polls hold later answers."""
+    fetched = F.unix_micros("fetched_at").alias("fetched")
+    answers = payloads.select(F.col("payload_id").alias("request"), "ticker", fetched, "http_status", "body", "error")
+    answers.write.mode("overwrite").parquet(f"{path}/{number:09d}")
+
+
 class _Reader(DataSourceReader):
     def __init__(self, options: dict, fetch: Fetch):
         self.options = dict(options)
@@ -145,6 +158,39 @@ class _Reader(DataSourceReader):
             yield request, ticker, dt.datetime.now(dt.timezone.utc), tries, status, body, _mask(error)
 
 
+class _StreamReader(_Reader, DataSourceStreamReader):
+    """Polls the tickers again and again, or gives recorded polls."""
+
+    def initialOffset(self) -> dict:
+        return {"poll": 0}
+
+    def latestOffset(self) -> dict:
+        if "recorded" not in self.options:
+            return {"poll": int(time.time() // float(self.options.get("every", 60)))}
+        files, folder = fs.FileSystem.from_uri(self.options["recorded"])
+        found = files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+        return {"poll": max((int(f.path.split("/")[-2]) for f in found if f.base_name == "_SUCCESS"), default=0)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        if "recorded" not in self.options:
+            return super().partitions() if end["poll"] > start["poll"] else []
+        files, folder = fs.FileSystem.from_uri(self.options["recorded"])
+        polls = (f"{number:09d}" for number in range(start["poll"] + 1, end["poll"] + 1))
+        found = ((poll, f) for poll in polls for f in files.get_file_info(fs.FileSelector(f"{folder}/{poll}", allow_not_found=True)))
+        return [_Recorded(f"{self.options['recorded']}/{poll}/{f.base_name}") for poll, f in found if f.extension == "parquet"]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        if not isinstance(partition, _Recorded):
+            yield from super().read(partition)
+            return
+        files, name = fs.FileSystem.from_uri(partition.path)
+        with files.open_input_file(name) as source:
+            for batch in pq.ParquetFile(source).iter_batches(64):
+                for r in batch.to_pylist():
+                    fetched_at = _EPOCH + dt.timedelta(microseconds=r["fetched"])
+                    yield r["request"], r["ticker"], fetched_at, 1, r["http_status"], r["body"], _mask(r["error"])
+
+
 class QuoteSource(DataSource):
     """``format("quotes")``: one vendor response per requested ticker."""
 
@@ -160,6 +206,9 @@ class QuoteSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return _Reader(self.options, type(self).fetch)
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _StreamReader(self.options, type(self).fetch)
+
 
 def install(spark, source: type[QuoteSource] = QuoteSource) -> None:
     """Register ``source`` (by default the ``quotes`` format) with a session."""
