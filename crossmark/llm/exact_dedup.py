@@ -132,7 +132,7 @@ def exact_dedup(seen: DataFrame, new: DataFrame, key: str = "doc_id", text: str
 
     rows = work.store(facts(seen, False).unionByName(facts(new, True)))
     index = work.store(_groups(rows.where(~F.col("is_new"))))
-    shards = index.count() // SHARD_DIGESTS + 1
+    shards = rows.count() // SHARD_DIGESTS + 1  # of old and new rows alike: a shard's task reads both
     asked = _groups(rows.where("is_new"))
     found = work.store(
         index.withColumn("shard", _shard(F.col("digest"), shards))
