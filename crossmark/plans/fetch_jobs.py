@@ -236,12 +236,11 @@ def compact_alerts_run(
     zone: str = SN.DEFAULT_ZONE,
     period: int = 20,
 ) -> DataFrame:
-    """Write the compact alert file of one run and return its rows.
+    """Write the compact alert file of one run; returns it as it was written.
 
     One row per ticker: its last row in the run's signal order, NEUTRO shown as
     HOLD, the exact mean rounded half up to two decimals, and the period. The
-    file is ``alerts_<stamp>.csv`` with ISO timestamps (``T`` separator); the rows are computed
-    once, into the table ``alerts-table`` beside it, which is returned.
+    file is ``alerts_<stamp>.csv`` with ISO timestamps (``T`` separator).
     """
     if run_id is None:
         run_id = latest_fetched_run(spark, base)
@@ -263,18 +262,13 @@ def compact_alerts_run(
             F.lit(int(period)).alias("periodo_mms"),
         )
     )
-    alerts.write.mode("overwrite").parquet(f"{base_path}/alerts-table")
-    made = spark.read.parquet(f"{base_path}/alerts-table")
-    if not made.isEmpty():
-        stamp = tables.runs(spark, base).filter(F.col("run_id") == run_id).select(stamp_of("started_at", zone)).first()[0]
-        (
-            made.orderBy("ticker")
-            .write.mode("overwrite")
-            .option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
-            .csv(f"{base_path}/alerts_{stamp}.csv")
-        )
-    return made
+    if alerts.isEmpty():
+        return alerts
+    stamp = tables.runs(spark, base).filter(F.col("run_id") == run_id).select(stamp_of("started_at", zone)).first()[0]
+    layout = {"header": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+    file = f"{base_path}/alerts_{stamp}.csv"
+    alerts.orderBy("ticker").write.mode("overwrite").options(**layout).csv(file)
+    return spark.read.schema(alerts.schema).options(**layout).csv(file)
 
 
 def snapshot_backfill(
