@@ -5,14 +5,20 @@ over them: each layer is a random part of the one below, and every vector is
 linked to near vectors that lie in different directions. The graph is a few flat
 arrays of neighbour positions. A search starts in the sparse top layer, moves to
 ever nearer vectors, and ends with a wide beam in the full bottom layer. All
-queries of a block take each step together. The shards' results are merged.
+queries of a batch take each step together. The shards' results are merged.
+
+Every query visits every shard, so shards grow with the square root of the table, up
+to a limit: building and searching then cost about the same. The queries travel to the
+shards as they are, in blocks of bounded size, one block after another.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,8 +29,11 @@ from pyspark.sql import functions as F
 from crossmark.llm.hashing import mix
 from crossmark.llm.storage import Workspace
 
-SHARD_ROWS = 8192
-QUERY_ROWS = 1024
+#: Vectors of a shard: the least in large tables, and the most.
+SHARD_ROWS, MOST_SHARD_ROWS = 8192, 32768
+#: Bytes of the queries that are sent to all shards at once.
+QUERY_BYTES = 16 << 20
+_BATCH = 1024
 #: Links of a vector; the bottom layer has twice as many.
 LINKS = 16
 BEAM = 96
@@ -44,8 +53,9 @@ def _linked(unit: np.ndarray, links: int) -> np.ndarray:
     if n < 2:
         return out
     half, wide = max(links // 2, 1), min(2 * links, n - 1)
-    for lo in range(0, n, _CHUNK):
-        rows = np.arange(lo, min(lo + _CHUNK, n))
+    chunk = max(min(_CHUNK, _CHUNK * SHARD_ROWS // n), 1)  # the table of scores stays as small in large shards
+    for lo in range(0, n, chunk):
+        rows = np.arange(lo, min(lo + chunk, n))
         near = unit[rows] @ unit.T
         near[np.arange(len(rows)), rows] = -np.inf
         found = np.argpartition(-near, wide - 1, axis=1)[:, :wide]
@@ -166,21 +176,23 @@ def _search(k: int, beam: int):
         for batch in batches:
             for stored, asked in zip(batch.column("graph"), batch.column("queries")):
                 graph, vectors, ids, exists = pickle.loads(stored.as_py())
-                query_ids, queries = pickle.loads(asked.as_py())
-                size = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1, keepdims=True))
-                found = graph.search((queries / size).astype(np.float32), max(beam, 2 * k))
-                q, j = np.nonzero(found >= 0)
-                at = found[q, j]
-                score = _cosines(queries[q], vectors[at])
-                other = exists[at] & (ids[at] != query_ids[q][:, None])
-                r, c = np.nonzero(other)
-                q, near, score = q[r], ids[at[r], c], score[r]
-                order = np.lexsort((near, -score, q))
-                q, near, score = q[order], near[order], score[order]
-                best = np.arange(len(q)) - np.searchsorted(q, q) < k
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[q[best]]), pa.array(near[best]), pa.array(score[best])], ["query_id", "id", "score"]
-                )
+                every_id, every_query = pickle.loads(asked.as_py())
+                for at in range(0, len(every_id), _BATCH):
+                    query_ids, queries = every_id[at : at + _BATCH], every_query[at : at + _BATCH]
+                    size = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1, keepdims=True))
+                    found = graph.search((queries / size).astype(np.float32), max(beam, 2 * k))
+                    q, j = np.nonzero(found >= 0)
+                    near = found[q, j]
+                    score = _cosines(queries[q], vectors[near])
+                    other = exists[near] & (ids[near] != query_ids[q][:, None])
+                    r, c = np.nonzero(other)
+                    q, near, score = q[r], ids[near[r], c], score[r]
+                    order = np.lexsort((near, -score, q))
+                    q, near, score = q[order], near[order], score[order]
+                    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(query_ids[q[best]]), pa.array(near[best]), pa.array(score[best])], ["query_id", "id", "score"]
+                    )
 
     return search
 
@@ -202,24 +214,30 @@ def nearest_vectors(
     usable = usable.select(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("dims"), is_query.alias("asks")
     )
-    number = usable.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = number[0] // SHARD_ROWS + 1, (number[1] or 0) // QUERY_ROWS + 1
+    number = usable.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max("dims").alias("dims")).first()
+    shard_rows = min(max(SHARD_ROWS, math.isqrt(1000 * number["all"])), MOST_SHARD_ROWS)
+    shards = number["all"] // shard_rows + 1
+    blocks = number["asking"] * (number["dims"] or 0) * 8 // QUERY_BYTES + 1
     spread = F.xxhash64("id")
     graphs = work.store(
         usable.withColumn("shard", F.pmod(spread, F.lit(shards)).cast("int"))
         .groupBy("dims", "shard")
         .applyInPandas(_build_shard(k), "dims int, shard int, graph binary")
+        .repartition(shards)
     )
-    queries = (
+    queries = work.store(
         usable.where("asks")
         .withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int"))
         .groupBy("dims", "block")
         .applyInPandas(_pack_queries, "dims int, block int, queries binary")
     )
-    every = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = graphs.join(every, ["dims", "shard"]).select("graph", "queries").mapInArrow(
-        _search(k, beam), "query_id long, id long, score double"
-    )
+
+    def search(block: int) -> DataFrame:
+        asked = F.broadcast(queries.where(F.col("block") == block).select("dims", "queries"))
+        pairs = graphs.join(asked, "dims").select("graph", "queries")
+        return work.store(pairs.mapInArrow(_search(k, beam), "query_id long, id long, score double"))
+
+    found = reduce(DataFrame.unionByName, [search(block) for block in range(blocks)])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(key), "score"

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crossmark.llm import byte_bpe
+from crossmark.llm import ann_search, byte_bpe
 from crossmark.llm.ann_search import nearest_vectors
 from crossmark.llm.exact_dedup import exact_dedup
 from crossmark.llm.hashing import shingle_hashes, utf8, word_hashes
@@ -23,6 +23,7 @@ from crossmark.llm.language_id import fit_centroids, identify_language
 from crossmark.llm.line_dedup import dedup_lines, within_edits
 from crossmark.llm.ngram_join import ngram_groups
 from crossmark.llm.packing import pack_documents, read_tokenizer, word_encoder
+from crossmark.llm.storage import Workspace
 from crossmark.llm.token_counts import section_token_counts
 from crossmark.llm.toxicity import score_toxicity
 from crossmark.llm.url_filter import judge_urls
@@ -239,6 +240,30 @@ def test_vector_search_finds_the_nearest(spark):
     assert nearest_vectors(data.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_sends_queries_once_per_block(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(600, 8)).astype(np.float32).astype(float)
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    monkeypatch.setattr(ann_search, "SHARD_ROWS", 100)
+    monkeypatch.setattr(ann_search, "MOST_SHARD_ROWS", 100)
+    monkeypatch.setattr(ann_search, "QUERY_BYTES", 1500)
+    sent, store = [], Workspace.store
+
+    def watched(work, df):
+        stored = store(work, df)
+        if "queries" in df.columns:
+            sent.extend(len(r["queries"]) for r in stored.collect())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    got: dict[int, set] = {}
+    for r in nearest_vectors(data, F.col("vec_id") % 10 == 0).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 600, 10)}
+    assert set(got) == set(near) and sum(len(near[q] & got[q]) for q in near) >= 0.9 * 5 * len(near)
+    assert 1 < len(sent) <= 3 and max(sent) < 3000  # 7 shards, but each query is held once
+
+
 def test_byte_bpe_tree_equals_one_pass(spark, odd_texts):
     ranks = byte_bpe.read_ranks()
     enc = byte_bpe.encoding(ranks)
