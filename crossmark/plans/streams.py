@@ -65,13 +65,18 @@ def stream_payload_signals(
     return run_payload_stream(table_stream(spark, base, "quote_payloads"), path, period)
 
 
+#: Micro-batches in which a backlog of trade files is read, at most. Each one has a fixed cost and lists what the ones before
+#: it staged, so one for every file would let the time grow with the square of the number of files.
+BACKLOG_BATCHES = 8
+
+
 def run_stored_ticks(
     spark: SparkSession, base: str, path: str, lateness: dt.timedelta | None, period: int | None = None
 ) -> TB.TickBarSink:
-    """Stream the stored trade feed; bars, and labels if there is a ``period``, grow with each file read."""
+    """Stream the stored trade feed; bars, and labels if there is a ``period``, grow with each micro-batch of files."""
     file = F.col("_metadata.file_path").alias(TB.Backlog.FILE)
     backlog = TB.Backlog(tables.read_table(spark, base, "ticks").select("received_at", file))
-    prints = table_stream(spark, base, "ticks").select("*", file)
+    prints = table_stream(spark, base, "ticks", -(-len(backlog.first) // BACKLOG_BATCHES) or 1).select("*", file)
     return TB.run_tick_stream(prints, f"{path}/out", f"{path}/checkpoint", lateness, period, backlog=backlog)
 
 

@@ -53,6 +53,14 @@ def test_labels_grow_with_each_file(spark, sf0001, tmp_path, monkeypatch, in_ord
     assert seen == sorted(seen) and (not in_order or 0 < seen[0] < seen[1] < seen[2])
 
 
+def test_many_waiting_files_are_read_in_few_micro_batches(spark, sf0001, tmp_path, monkeypatch):
+    _shuffled_parts(os.path.join(sf0001, "ticks.parquet"), tmp_path / "tables" / "ticks.parquet", 11)
+    monkeypatch.setattr(ST, "BACKLOG_BATCHES", 3)
+    sink = ST.run_stored_ticks(spark, str(tmp_path / "tables"), str(tmp_path / "run"), HOUR)
+    assert sink.last_epoch() == 2 and len(sink.read_files) == 11
+    assert_same(sink.bars(), final_bars(spark, sf0001).toPandas())
+
+
 def test_all_bars_final_before_the_feed_closes(spark, tmp_path):
     day = dt.datetime(2026, 3, 2, 14, tzinfo=dt.timezone.utc)
     prints = [(i, "ABCD3", day + i * HOUR, 10.0 + i, 100, day + i * HOUR) for i in range(3)]
