@@ -172,11 +172,14 @@ class TickBarSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         staged = counted(batch, self.lateness).withColumn("_cell", F.floor(F.col("_deadline") / _CELL_US))
         self._write(staged.sortWithinPartitions("_cell", "_deadline"), "staged", epoch, by=("_cell", "epoch"))
+        # one pass over the micro-batch tells its files and its latest receive time
+        by = [Backlog.FILE] if self.backlog else []
+        latest = batch.groupBy(*by).agg(F.max(F.unix_micros("received_at")).alias("latest")).collect()
         if self.backlog:
-            files = [row[0] for row in batch.select(Backlog.FILE).distinct().collect()]
-            write_text(self.spark, f"{self.path}/files/{epoch:012d}", "\n".join(files))
-            self.read_files |= set(files)
-        self._record("marks", epoch, batch.agg(F.max(F.unix_micros("received_at"))).first()[0])
+            files = {row[Backlog.FILE] for row in latest}
+            write_text(self.spark, f"{self.path}/files/{epoch:012d}", "\n".join(sorted(files)))
+            self.read_files |= files
+        self._record("marks", epoch, max((row["latest"] for row in latest if row["latest"] is not None), default=None))
         if self.backlog:
             self.settle()
 
