@@ -3,8 +3,8 @@
 Lines are compared in a normal form: lower case, digits as 0, no ASCII
 punctuation, single spaces. Equal lines meet by a hash. Similar ones still share
 many runs of 12 bytes, whether a few whole words or single letters were changed.
-Each line is listed under 6 of its runs, the first ones in 6 fixed random
-orders (MinHash). It is listed with its SimHash of three-byte runs: lines that share a key are compared
+Each line is listed under 6 of its runs, those with the lowest hash in each of 6
+classes (MinHash). It is listed with its SimHash of four-byte runs: lines that share a key are compared
 only if these differ in few bits, and are links if their edit
 similarity is high enough. One occurrence of each connected group of lines stays.
 
@@ -34,8 +34,8 @@ from crossmark.llm.storage import Workspace
 RUN = 12
 #: Runs under which a line is listed. More find more of the lines with many scattered changes.
 KEYS = 6
-#: Bits in which the SimHashes of similar lines may differ, of 64.
-PRINT_RADIUS = 20
+#: Bits in which the SimHashes of similar lines may differ, of 128. Unlike lines differ in about 64.
+PRINT_RADIUS = 36
 #: Shares in which pairs meet their texts, one after another: only one share's texts lie on disk at a time.
 PASSES = 4
 _PLACES = 1024
@@ -59,33 +59,51 @@ def _line_id(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
-def run_keys(lines: list[bytes]) -> np.ndarray:
-    """For each line, the first of its runs of ``RUN`` bytes in each of ``KEYS`` orders, as hashes.
+def run_keys(lines: list[bytes], share: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of up to ``KEYS`` runs of ``RUN`` bytes of each line, and which of them exist.
 
-    A shorter line is one run, filled up with zeros.
+    A line's runs are dealt to ``KEYS`` classes by hash, and the lowest hash of each class
+    is a key. A line shorter than a run is one run, filled up with zeros. Long lines have
+    their keys among the lowest ``1 / share`` of all hashes, so the others are looked at
+    only where a class is still empty.
     """
     size = np.array([len(x) for x in lines], np.int64)
     raw = bytes(RUN).join(lines) + bytes(2 * RUN)
-    count = np.maximum(size - RUN + 1, 1)
-    first = np.cumsum(count) - count
     begin = np.cumsum(size + RUN) - size - RUN
-    place = np.arange(count.sum()) + np.repeat(begin - first, count)
     eight = np.ndarray(len(raw) - 7, "<u8", raw, strides=1)
-    runs = mix(mix(eight[place]) ^ eight[place + RUN - 8])
-    orders = mix(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.stack([np.minimum.reduceat(runs * order, first) for order in orders], axis=1)
-    return mix(out ^ orders).view(np.int64)
+    runs = eight[: 8 - RUN] * np.uint64(0x9E3779B97F4A7C15)
+    runs ^= runs >> np.uint64(32)
+    runs += eight[RUN - 8 :]
+    runs *= np.uint64(0xD6E8FEB86659FD93)
+    runs ^= runs >> np.uint64(32)
+    runs *= np.uint64(0xD6E8FEB86659FD93)
+    place = np.flatnonzero(runs <= np.uint64(((1 << 64) - 1) // share))
+    row = np.searchsorted(begin, place, side="right") - 1
+    whole = place - begin[row] < np.maximum(size[row] - RUN + 1, 1)
+    runs, row = runs[place[whole]], row[whole]
+    none = np.uint64((1 << 64) - 1)
+    low = np.full(len(lines) * KEYS, none)
+    np.minimum.at(low, row * KEYS + (runs % np.uint64(KEYS)).astype(np.int64), runs)
+    keys = low.reshape(-1, KEYS)
+    rest = np.flatnonzero((keys == none).any(axis=1)) if share > 1 else []
+    if len(rest):
+        keys[rest] = run_keys([lines[i] for i in rest], 1)[0].view(np.uint64)
+    return keys.view(np.int64), keys != none
 
 
 def line_prints(lines: list[bytes]) -> np.ndarray:
-    """A 64-bit SimHash of each line's different runs of three bytes."""
-    sides = np.unpackbits(mix(np.arange(1, _PLACES + 1, dtype=np.uint64)).view(np.uint8).reshape(-1, 8), axis=1)
-    raw = np.frombuffer(b"\0\0".join(lines) + bytes(4), np.uint8).astype(np.uint32)
-    row = np.repeat(np.arange(len(lines)), [len(x) + 2 for x in lines])
-    runs = (raw[:-2] | raw[1:-1] << 8 | raw[2:] << 16) * np.uint32(2654435761) >> np.uint32(22)
+    """A SimHash of 128 bits of each line's different runs of four bytes, as two integers.
+
+    Each run counts for or against its place, so that runs which meet in a place by chance
+    don't make long lines look alike.
+    """
+    sides = np.unpackbits(mix(np.arange(1, 2 * _PLACES + 1, dtype=np.uint64)).view(np.uint8)).reshape(_PLACES, 128)
+    raw = b"\0\0\0".join([b"", *lines]) + bytes(3)  # each line has three zeros on either side
+    row = np.repeat(np.arange(len(lines)), [len(x) + 3 for x in lines])
+    runs = np.ndarray(len(row), "<u4", raw, strides=1) * np.uint32(2654435761)
     found = np.zeros((len(lines), _PLACES), np.float32)
-    found[row, runs[: len(row)]] = 1
-    return np.packbits(found @ (2 * sides.astype(np.float32) - 1) > 0, axis=1).view("<i8").ravel()
+    found[row, runs >> np.uint32(22)] = (runs >> np.uint32(20) & np.uint32(2)).astype(np.float32) - 1
+    return np.packbits(found @ (2 * sides.astype(np.float32) - 1) > 0, axis=1).view("<i8")
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -141,13 +159,13 @@ def _scan_lines(least_words: int):
                             where.append(len(ids) - 1)
                             fresh.append(line)
                 sizes = np.zeros(len(ids), np.int32)
-                prints, count = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int32)
-                keys = np.zeros((0, KEYS), np.int64)
+                prints, count = np.zeros((len(ids), 2), np.int64), np.zeros(len(ids), np.int32)
+                keys = np.zeros(0, np.int64)
                 if fresh:
                     sizes[where] = [len(x.decode()) for x in fresh]
-                    count[where] = KEYS
-                    keys = run_keys(fresh)
-                    prints[where] = np.concatenate([line_prints(fresh[i : i + 1000]) for i in range(0, len(fresh), 1000)])
+                    keys, exist = run_keys(fresh)
+                    keys, count[where] = keys[exist], exist.sum(axis=1)
+                    prints[where] = np.concatenate([line_prints(fresh[i : i + 500]) for i in range(0, len(fresh), 500)])
                 ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(count, dtype=np.int32)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -155,8 +173,8 @@ def _scan_lines(least_words: int):
                         pa.array(numbers, pa.int32()),
                         pa.array(ids, pa.int64()),
                         pa.array(sizes),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
-                        pa.array(prints),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys)),
+                        pa.StructArray.from_arrays([pa.array(x) for x in prints.T.copy()], ["high", "low"]),
                     ],
                     ["key", "line", "id", "size", "keys", "sketch"],
                 )
@@ -238,7 +256,7 @@ def repeated_lines(
         F.col(key).cast("long").alias("key"), F.col(text).alias("text")
     )
     lines = work.store(
-        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, keys array<long>, sketch long")
+        rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, keys array<long>, sketch struct<high: long, low: long>")
     )
     different = lines.where("size > 0").dropDuplicates(["id"])
     index = different.select(F.explode("keys").alias("key"), "id", "size", F.lit(0).alias("pos"), "sketch")
@@ -256,7 +274,8 @@ def repeated_lines(
         return reduce(DataFrame.unionByName, alike)
 
     def may_link(one: Column, other: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(other)) <= PRINT_RADIUS
+        apart = (F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("high", "low"))
+        return reduce(Column.__add__, apart) <= PRINT_RADIUS
 
     groups = linked_groups(work, index, percent, check, may_link)
     placed = lines.select("key", "line", "id").join(groups, "id", "left")

@@ -20,7 +20,7 @@ from crossmark.llm.ann_search import nearest_vectors
 from crossmark.llm.exact_dedup import exact_dedup
 from crossmark.llm.hashing import shingle_hashes, utf8, word_hashes
 from crossmark.llm.language_id import fit_centroids, identify_language
-from crossmark.llm.line_dedup import dedup_lines, within_edits
+from crossmark.llm.line_dedup import PRINT_RADIUS, dedup_lines, line_prints, run_keys, within_edits
 from crossmark.llm.ngram_join import ngram_groups
 from crossmark.llm.packing import pack_documents, read_tokenizer, word_encoder
 from crossmark.llm.storage import Workspace
@@ -156,6 +156,27 @@ def test_lines_with_changed_words_are_found(spark):
     assert len(gone) >= 0.98 * similar
 
 
+def test_only_similar_lines_have_close_prints():
+    rng = random.Random(8)
+    lines = [words(i, 120, 200) for i in range(200)]
+    changed = [[w if rng.random() > 0.06 else "other" for w in line] for line in lines]
+    one, two = (line_prints([" ".join(x).encode() for x in side]).view(np.uint64) for side in (lines, changed))
+    assert (np.bitwise_count(one ^ two).sum(axis=1) <= PRINT_RADIUS).all()
+    unlike = np.bitwise_count(one[:, None] ^ one[None]).sum(axis=2)[np.triu_indices(len(lines), 1)]
+    assert (unlike <= PRINT_RADIUS).mean() < 0.01
+
+
+def test_keys_and_print_of_a_line_do_not_depend_on_the_lines_beside_it():
+    lines = [" ".join(words(i, n)).encode() for i, n in enumerate([1, 3, 9, 40, 400] * 8)]
+    keys, exist = run_keys(lines)
+    assert exist.any(axis=1).all() and exist[4::5].all()
+    prints = line_prints(lines)
+    for i, line in enumerate(lines):
+        assert (line_prints([line])[0] == prints[i]).all()
+        for share in (1, 8):
+            assert (run_keys([line], share)[0] == keys[i]).all()
+
+
 def test_urls_follow_the_longest_site_rule_and_then_the_globs(spark):
     cases = {
         "http://A.Example.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
