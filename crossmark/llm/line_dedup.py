@@ -36,7 +36,7 @@ RUN = 12
 KEYS = 6
 #: Bits in which the SimHashes of similar lines may differ, of 128. Unlike lines differ in about 64.
 PRINT_RADIUS = 36
-#: Shares in which pairs meet their texts, one after another: only one share's texts lie on disk at a time.
+#: Shares in which lines meet by their keys, and pairs their texts, one after another: only one share is shuffled at a time.
 PASSES = 4
 _PLACES = 1024
 #: Lines with fewer words and fewer letters are common phrases rather than copied passages, and always stay.
@@ -258,7 +258,9 @@ def repeated_lines(
     lines = work.store(
         rows.mapInArrow(_scan_lines(least_words), "key long, line int, id long, size int, keys array<long>, sketch struct<high: long, low: long>")
     )
-    different = lines.where("size > 0").dropDuplicates(["id"])
+    places = work.store(lines.select("key", "line", "id"))
+    different = work.store(lines.where("size > 0").drop("key", "line").dropDuplicates(["id"]))
+    work.drop(lines)
     index = different.select(F.explode("keys").alias("key"), "id", "size", F.lit(0).alias("pos"), "sketch")
     checked: list[DataFrame] = []
 
@@ -277,8 +279,8 @@ def repeated_lines(
         apart = (F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("high", "low"))
         return reduce(Column.__add__, apart) <= PRINT_RADIUS
 
-    groups = linked_groups(work, index, percent, check, may_link)
-    placed = lines.select("key", "line", "id").join(groups, "id", "left")
+    groups = linked_groups(work, index, percent, check, may_link, PASSES)
+    placed = places.join(groups, "id", "left")
     placed = placed.select(F.struct("key", "line").alias("place"), F.coalesce("component", "id").alias("group"))
     stays = placed.groupBy("group").agg(F.min("place").alias("place"))
     # they meet by place, not by group: a very common line would put all its places in one task

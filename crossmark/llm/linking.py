@@ -18,6 +18,7 @@ groups are exactly the connected components of all links.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -77,6 +78,7 @@ def linked_groups(
     percent: int,
     check: Callable[[DataFrame], DataFrame],
     may_link: Callable[[Column, Column], Column] | None = None,
+    shares: int = 1,
 ) -> DataFrame:
     """``id, component`` for every item that has a link.
 
@@ -85,6 +87,8 @@ def linked_groups(
     ``percent`` similarity can be reached. ``check`` takes candidate pairs
     ``(a, b)`` and returns those that are links. ``may_link`` is a cheap test of two
     values of an additional column ``sketch``; pairs that fail it never reach ``check``.
+    The lists are made and worked off in ``shares``, one after another: only one share is
+    shuffled at a time. ``index`` is read once per share.
     """
     ordered = Window.partitionBy("key").orderBy("pos", "id")
     item = F.struct("id", "size", "pos", *(["sketch"] if may_link else []))
@@ -96,61 +100,73 @@ def linked_groups(
     is_head = F.col("head.id") == F.col("item.id")
     # a list of two has one pair, so it is done with once that pair has been checked
     done = F.when(is_head, F.col("second").isNull()).otherwise((F.col("before") == F.col("head.id")) & F.col("after").isNull())
-    lists = work.store(
-        index.withColumns(
-            {
-                "head": F.first(item).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-                "before": F.lag("id").over(ordered),
-                "after": F.lead("id").over(ordered),
-                "second": F.lead("id", 2).over(ordered),
-                "item": item,
-            }
+
+    def listed(share: DataFrame) -> DataFrame:
+        return work.store(
+            share.withColumns(
+                {
+                    "head": F.first(item).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+                    "before": F.lag("id").over(ordered),
+                    "after": F.lead("id").over(ordered),
+                    "second": F.lead("id", 2).over(ordered),
+                    "item": item,
+                }
+            )
+            .where(F.col("before").isNull() | (F.col("before") != F.col("id")))  # copies of a set fill one place
+            .where(~is_head | (F.col("after") != F.col("id")))
+            .select("key", "item", F.col("head.id").alias("head_id"), (~is_head & possible("item", "head")).alias("try"), done.alias("done"))
+            .where("try OR NOT done")
         )
-        .where(F.col("before").isNull() | (F.col("before") != F.col("id")))  # copies of a set fill one place
-        .where(~is_head | (F.col("after") != F.col("id")))
-        .select("key", "item", F.col("head.id").alias("head_id"), (~is_head & possible("item", "head")).alias("try"), done.alias("done"))
-        .where("try OR NOT done")
-    )
-    to_head = lists.where("try")
+
+    share_of_key = F.pmod(F.xxhash64("key"), F.lit(shares))
+    lists = [listed(index.where(share_of_key == i) if shares > 1 else index) for i in range(shares)]
+    to_head = reduce(DataFrame.unionByName, lists).where("try")
     tried = to_head.select(F.least("item.id", "head_id").alias("a"), F.greatest("item.id", "head_id").alias("b")).distinct()
     links = work.store(check(tried))
     groups = connected_components(work, links)
 
     of_item = groups.select(F.col("id").alias("item_id"), F.col("component").alias("item_group"))
     of_head = groups.select(F.col("id").alias("head_id"), F.col("component").alias("head_group"))
-    grouped = (
-        lists.where("NOT done")
-        .join(of_item, F.col("item.id") == F.col("item_id"), "left")
-        .join(of_head, "head_id", "left")
-        .select(
-            "key",
-            "item",
-            "head_id",
-            F.coalesce("item_group", "item.id").alias("group"),
-            F.coalesce("head_group", "head_id").alias("head_group"),
+
+    def pairs_apart(share: DataFrame) -> DataFrame:
+        """Possible pairs of one list whose groups differ."""
+        grouped = (
+            share.where("NOT done")
+            .join(of_item, F.col("item.id") == F.col("item_id"), "left")
+            .join(of_head, "head_id", "left")
+            .select(
+                "key",
+                "item",
+                "head_id",
+                F.coalesce("item_group", "item.id").alias("group"),
+                F.coalesce("head_group", "head_id").alias("head_group"),
+            )
         )
-    )
-    grouped = work.store(grouped)
-    work.drop(lists)
-    apart = grouped.where("group <> head_group")
-    size, pos = F.col("item.size").cast("double"), F.col("item.pos")
-    least = size * (percent / 100 - 1e-9)
-    most = (size - pos) * ((100 + percent) / percent + 1e-9) - size
-    asking = apart.select(
-        "key", F.col("item").alias("one"), F.col("group").alias("one_group"), "head_id",
-        F.explode(F.when(most >= least, F.sequence(_block(least), F.greatest(_block(most), _block(least))))).alias("block"),
-    )
-    blocks = grouped.select("key", F.col("item").alias("other"), F.col("group").alias("other_group"), _block(F.col("item.size")).alias("block"))
-    pairs = (
-        asking.join(blocks, ["key", "block"])
-        .where(F.col("one_group") != F.col("other_group"))
-        .where(F.col("other.id") != F.col("head_id"))
-        .where(possible("one", "other"))
-        .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
-        .distinct()
-    )
-    more = work.store(check(pairs))
-    work.drop(grouped)
+        grouped = work.store(grouped)
+        work.drop(share)
+        apart = grouped.where("group <> head_group")
+        size, pos = F.col("item.size").cast("double"), F.col("item.pos")
+        least = size * (percent / 100 - 1e-9)
+        most = (size - pos) * ((100 + percent) / percent + 1e-9) - size
+        asking = apart.select(
+            "key", F.col("item").alias("one"), F.col("group").alias("one_group"), "head_id",
+            F.explode(F.when(most >= least, F.sequence(_block(least), F.greatest(_block(most), _block(least))))).alias("block"),
+        )
+        blocks = grouped.select("key", F.col("item").alias("other"), F.col("group").alias("other_group"), _block(F.col("item.size")).alias("block"))
+        pairs = work.store(
+            asking.join(blocks, ["key", "block"])
+            .where(F.col("one_group") != F.col("other_group"))
+            .where(F.col("other.id") != F.col("head_id"))
+            .where(possible("one", "other"))
+            .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+            .distinct()
+        )
+        work.drop(grouped)
+        return pairs
+
+    pairs = [pairs_apart(share) for share in lists]
+    more = work.store(check(reduce(DataFrame.unionByName, pairs).distinct()))
+    work.drop(*pairs)
     if more.isEmpty():
         return groups
     return connected_components(work, links.unionByName(more))

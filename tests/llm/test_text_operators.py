@@ -21,6 +21,7 @@ from crossmark.llm.exact_dedup import exact_dedup
 from crossmark.llm.hashing import shingle_hashes, utf8, word_hashes
 from crossmark.llm.language_id import fit_centroids, identify_language
 from crossmark.llm.line_dedup import PRINT_RADIUS, dedup_lines, line_prints, run_keys, within_edits
+from crossmark.llm.linking import linked_groups
 from crossmark.llm.ngram_join import ngram_groups
 from crossmark.llm.packing import pack_documents, read_tokenizer, word_encoder
 from crossmark.llm.storage import Workspace
@@ -99,6 +100,32 @@ def test_ngram_groups_follow_chains_of_near_copies(spark):
     assert got == components(texts, 3, 90)
 
 
+def test_lists_are_worked_off_in_shares(spark):
+    """Numbers that share a key are linked if they are neighbours; no written share holds most of the lists."""
+    rng = random.Random(4)
+    rows = [(key, i, 10, 0) for key in range(60) for i in sorted(rng.sample(range(200), 12))]
+    root = list(range(200))
+    for key in range(60):
+        members = {i for k, i, *_ in rows if k == key}
+        for i in sorted(members):
+            if i + 1 in members:
+                low, high = sorted((root[i], root[i + 1]))
+                root = [low if x == high else x for x in root]
+    sizes = []
+
+    class Counted(Workspace):
+        def store(self, df):
+            stored = super().store(df)
+            if "item" in df.columns:
+                sizes.append(stored.count())
+            return stored
+
+    index = spark.createDataFrame(rows, "key long, id long, size int, pos int")
+    groups = linked_groups(Counted(spark, "shares"), index, 90, lambda pairs: pairs.where("b - a = 1"), shares=4)
+    assert {r["id"]: r["component"] for r in groups.collect()} == {i: x for i, x in enumerate(root) if root.count(x) > 1}
+    assert len(sizes) == 8 and max(sizes) < len(rows) / 2
+
+
 def test_exact_dedup_keeps_the_longest_of_equal_texts(spark, odd_texts):
     texts = [*odd_texts, "o ne", "on e  "]
     docs = table(spark, texts)
