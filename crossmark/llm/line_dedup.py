@@ -39,6 +39,10 @@ PRINT_RADIUS = 36
 #: Shares in which lines meet by their keys, and pairs their texts, one after another: only one share is shuffled at a time.
 PASSES = 4
 _PLACES = 1024
+#: Characters from which on a pair of lines is compared by itself, as few others have its length.
+_LONG = 2000
+#: Most words of 64 characters, times different characters, of the pairs that are compared at once.
+_CELLS = 1 << 22
 #: Lines with fewer words and fewer letters are common phrases rather than copied passages, and always stay.
 #: Letters count because some scripts have no spaces; digits don't, as lines of figures look alike in normal form.
 LEAST_WORDS, LEAST_LETTERS = 5, 12
@@ -141,6 +145,69 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return True
 
 
+def edits_within(a: list[str], b: list[str], most: np.ndarray) -> np.ndarray:
+    """:func:`within_edits` for many pairs at once, quickest if all texts are of similar length.
+
+    A column of each pair's distance table is held in words of 64 differences between
+    neighbouring cells. Cells further from the diagonal than the largest number of edits
+    can't be part of a short way, so words that hold only such cells are left out.
+    """
+    size_a, size_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
+    order = np.argsort(-size_b, kind="stable")  # pairs whose last column is done are at the end
+    size_a, size_b = size_a[order], size_b[order]
+    chars = [np.frombuffer("".join([side[i] for i in order]).encode("utf-32-le"), np.uint32) for side in (a, b)]
+    code = np.zeros(int(max(x.max(initial=0) for x in chars)) + 1, np.int64)
+    code[chars[0]] = 1  # 0 is any character that is in no ``a``
+    code[code > 0] = np.arange(1, code.sum() + 1)
+    pairs, words, codes = len(a), int(size_a.max(initial=1) + 63) // 64, int(code.max(initial=0)) + 1
+    if pairs > 1 and pairs * words * codes > _CELLS:  # many different characters
+        half = pairs // 2
+        return np.concatenate([edits_within(a[:half], b[:half], most[:half]), edits_within(a[half:], b[half:], most[half:])])
+    row, at = (np.repeat(np.arange(pairs), size_a), np.arange(len(chars[0])) - np.repeat(np.cumsum(size_a) - size_a, size_a))
+    equal = np.zeros((words, codes * pairs), np.uint64)
+    np.add.at(equal.reshape(-1), (at >> 6) * codes * pairs + code[chars[0]] * pairs + row, np.uint64(1) << (at & 63).astype(np.uint64))
+    columns = int(size_b.max(initial=0))
+    text = np.zeros((columns, pairs), np.int64)
+    row, at = (np.repeat(np.arange(pairs), size_b), np.arange(len(chars[1])) - np.repeat(np.cumsum(size_b) - size_b, size_b))
+    text[at, row] = code[chars[1]] * pairs + row
+
+    one, top = np.uint64(1), np.uint64(63)
+    up, down = np.full((words, pairs), ~np.uint64(0)), np.zeros((words, pairs), np.uint64)
+    below = np.repeat(64 * np.arange(1, words + 1)[:, None], pairs, axis=1)  # the distance in each word's last row
+    distance, reach = size_a + size_b, int(most.max(initial=0))
+    left = np.searchsorted(-size_b, -np.arange(columns + 2), side="right")  # pairs with at least so many columns
+    last, rest = (np.maximum(size_a, 1) - 1) >> 6, (-size_a & 63).astype(np.uint64)
+    entered = min(reach >> 6, words - 1)
+    for column in range(1, columns + 1):
+        n = left[column]
+        if entered < min((column + reach) >> 6, words - 1):
+            entered += 1
+            below[entered, :n] = below[entered - 1, :n] + 64
+        more, less = np.ones(n, np.uint64), np.zeros(n, np.uint64)
+        for word in range(min(max(column - reach - 1, 0) >> 6, entered), entered + 1):
+            same, u, d = equal[word].take(text[column - 1, :n]), up[word, :n], down[word, :n]
+            across = same | d
+            same |= less
+            diagonal = (((same & u) + u) ^ u) | same
+            right_up, right_down = d | ~(diagonal | u), u & diagonal
+            more_next, less_next = right_up >> top, right_down >> top
+            right_up, right_down = right_up << one | more, right_down << one | less
+            up[word, :n], down[word, :n] = right_down | ~(across | right_up), right_up & across
+            more, less = more_next, less_next
+            below[word, :n] += more.view(np.int64) - less.view(np.int64)
+        ended = np.arange(left[column + 1], n)
+        if len(ended):
+            word = last[ended]
+            # the differences below a text's last character, which are the highest bits of its last word
+            spare = ~(~np.uint64(0) >> rest[ended])
+            beyond = np.bitwise_count(up[word, ended] & spare).astype(np.int64) - np.bitwise_count(down[word, ended] & spare)
+            distance[ended] = below[word, ended] - beyond
+    distance[size_a == 0] = size_b[size_a == 0]
+    result = np.zeros(pairs, bool)
+    result[order] = (distance <= most[order]) & (np.abs(size_a - size_b) <= most[order])
+    return result
+
+
 def _scan_lines(least_words: int):
     """Every judged line with its id; the first time a task meets an id, also size, keys and SimHash."""
 
@@ -200,34 +267,25 @@ def _forms(least_words: int, asked: IdFilter):
     return scan
 
 
-def trigram_table(texts: list[str]) -> np.ndarray:
-    """Counts of each text's character trigrams in 1,024 hashed places."""
-    wide = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    place = (((wide[:-2] * np.uint32(961)) + wide[1:-1] * np.uint32(31) + wide[2:]) * np.uint32(2654435761)) >> np.uint32(22)
-    whole = row[:-2] == row[2:]
-    cells = row[:-2][whole] * 1024 + place[whole]
-    return np.bincount(cells, minlength=1024 * len(texts)).reshape(-1, 1024)
-
-
 def _alike(percent: int):
-    """Those pairs of lines with enough edit similarity.
-
-    One edited character changes at most three trigrams on either side. Pairs
-    with too many different trigrams are out without a closer look.
-    """
+    """Those pairs of lines with enough edit similarity."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                a, b = part.column("text_a").to_pylist(), part.column("text_b").to_pylist()
-                changed = np.abs(trigram_table(a) - trigram_table(b)).sum(axis=1).tolist()
-                keep = []
-                for x, y, grams in zip(a, b, changed):
-                    edits = (100 - percent) * max(len(x), len(y)) // 100
-                    keep.append(abs(len(x) - len(y)) <= edits and grams <= 6 * edits and within_edits(x, y, edits))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            a, b = (np.array(batch.column(side).to_pylist(), object) for side in ("text_a", "text_b"))
+            sizes = np.array([[len(x), len(y)] for x, y in zip(a, b)], np.int64).reshape(-1, 2)
+            size = sizes.max(axis=1, initial=0)
+            edits = (100 - percent) * size // 100
+            keep = np.abs(sizes[:, 0] - sizes[:, 1]) <= edits
+            order = np.argsort(size, kind="stable")
+            order = order[keep[order]]
+            short = order[size[order] <= _LONG]
+            for i in range(0, len(short), 1000):
+                part = short[i : i + 1000]
+                keep[part] = edits_within(a[part].tolist(), b[part].tolist(), edits[part])
+            for i in order[len(short) :]:
+                keep[i] = within_edits(a[i], b[i], int(edits[i]))
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return scan
 

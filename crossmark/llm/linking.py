@@ -152,10 +152,14 @@ def linked_groups(
             "key", F.col("item").alias("one"), F.col("group").alias("one_group"), "head_id",
             F.explode(F.when(most >= least, F.sequence(_block(least), F.greatest(_block(most), _block(least))))).alias("block"),
         )
-        blocks = grouped.select("key", F.col("item").alias("other"), F.col("group").alias("other_group"), _block(F.col("item.size")).alias("block"))
+        blocks = grouped.select(
+            "key", F.col("item").alias("other"), F.col("group").alias("other_group"),
+            (F.col("group") != F.col("head_group")).alias("other_asks"), _block(F.col("item.size")).alias("block"),
+        )
         pairs = work.store(
             asking.join(blocks, ["key", "block"])
             .where(F.col("one_group") != F.col("other_group"))
+            .where(~F.col("other_asks") | (F.col("one.id") < F.col("other.id")))  # two that ask meet twice
             .where(F.col("other.id") != F.col("head_id"))
             .where(possible("one", "other"))
             .select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))

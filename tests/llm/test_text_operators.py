@@ -20,7 +20,7 @@ from crossmark.llm.ann_search import nearest_vectors
 from crossmark.llm.exact_dedup import exact_dedup
 from crossmark.llm.hashing import shingle_hashes, utf8, word_hashes
 from crossmark.llm.language_id import fit_centroids, identify_language
-from crossmark.llm.line_dedup import PRINT_RADIUS, dedup_lines, line_prints, run_keys, within_edits
+from crossmark.llm.line_dedup import PRINT_RADIUS, dedup_lines, edits_within, line_prints, run_keys, within_edits
 from crossmark.llm.linking import linked_groups
 from crossmark.llm.ngram_join import ngram_groups
 from crossmark.llm.packing import pack_documents, read_tokenizer, word_encoder
@@ -204,6 +204,26 @@ def test_keys_and_print_of_a_line_do_not_depend_on_the_lines_beside_it():
             assert (run_keys([line], share)[0] == keys[i]).all()
 
 
+def test_edit_limits_of_many_pairs_match_those_of_single_pairs(monkeypatch):
+    rng = random.Random(12)
+    a, b, most = [], [], []
+    for size in [*range(9), 63, 64, 65, 127, 128, 129, 200, 400] * 12:
+        one = [rng.choice("abcé漢𝄞") for _ in range(size)]
+        other = [*one]
+        most.append(rng.randrange(size // 8 + 3))
+        for _ in range(most[-1] + rng.randrange(-1, 4)):
+            at = rng.randrange(len(other) + 1)
+            other[at : at + rng.randrange(2)] = rng.choice(["", "x", "a"])
+        a.append("".join(one))
+        b.append("".join(other))
+    expected = [within_edits(x, y, k) for x, y, k in zip(a, b, most)]
+    assert 0.3 < np.mean(expected) < 0.95
+    assert edits_within(a, b, np.array(most)).tolist() == expected
+    monkeypatch.setattr("crossmark.llm.line_dedup._CELLS", 100)
+    assert edits_within(a, b, np.array(most)).tolist() == expected
+    assert edits_within([], [], np.array([], np.int64)).tolist() == []
+
+
 def test_urls_follow_the_longest_site_rule_and_then_the_globs(spark):
     cases = {
         "http://A.Example.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
